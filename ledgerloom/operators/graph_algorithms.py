@@ -28,44 +28,61 @@ def edge_multiplicity(edges: DataFrame) -> DataFrame:
 
 
 def pagerank(vertices: DataFrame, edges: DataFrame, reset: float = 0.15,
-             tol: float = 1e-10, max_iter: int = 300, check_every: int = 5) -> DataFrame:
+             tol: float = 1e-9, max_iter: int = 400, check_every: int = 10) -> DataFrame:
     """PageRank with dangling mass spread evenly; scores sum to 1.
 
-    p(v) = reset/N + (1-reset) * (sum_{u->v} p(u) k(u,v)/out(u) + D/N), with D
-    the score of vertices without out-edges. Iterates until the L1 change of
-    one iteration is below ``tol`` (checked every ``check_every`` steps).
+    The fixed point of p(v) = reset/N + d * (sum_{u->v} p(u) k(u,v)/out(u)
+    + D/N), d = 1 - reset and D the score of vertices without out-edges, has
+    the same uniform term c = reset/N + d*D/N for every vertex, so
+    p = c * (I - dM)^-1 1. The vector a = (I - dM)^-1 1 is the limit of
+    a <- 1 + d*M*a, an iteration that uses the previous state once (a linear
+    plan, one join and one grouped sum per step); p is a / sum(a), which
+    fixes c. Iteration stops when the relative L1 change of one step is
+    below ``tol``; lineage is cut every ``check_every`` steps.
     """
-    n = vertices.count()
-    if n == 0:
+    if vertices.limit(1).count() == 0:
         return vertices.select("id", F.lit(None).cast("double").alias("pagerank"))
+    spark = vertices.sparkSession
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    damp = 1.0 - reset
     mult = edge_multiplicity(edges)
     out = mult.groupBy("src").agg(F.sum("k").alias("_out"))
+    # Edge weights are stored hash-partitioned on the source, the side of the
+    # per-step join that does not change; the step's one shuffle is the
+    # grouped sum on the target.
     weights = _cut(mult.join(out, "src")
-                   .select("src", "dst", (F.col("k") / F.col("_out")).alias("w"))
-                   .repartition("src"))
-    has_out = out.select(F.col("src").alias("id"), F.lit(False).alias("_dangling"))
-    state = _cut(vertices.select("id").join(has_out, "id", "left")
-                 .select("id", F.coalesce("_dangling", F.lit(True)).alias("dangling"),
-                         F.lit(1.0 / n).alias("pr")))
-    damp = 1.0 - reset
-    for it in range(1, max_iter + 1):
-        contrib = (weights.join(state.select(F.col("id").alias("src"), "pr"), "src")
-                   .groupBy("dst").agg(F.sum(F.col("pr") * F.col("w")).alias("_c")))
-        dangling = state.where("dangling").agg(
-            F.coalesce(F.sum("pr"), F.lit(0.0)).alias("_D"))
-        new_pr = reset / n + damp * (F.coalesce("_c", F.lit(0.0)) + F.col("_D") / n)
-        nxt = (state.join(contrib, state["id"] == contrib["dst"], "left")
-               .crossJoin(F.broadcast(dangling))
-               .select("id", "dangling", new_pr.alias("pr"), F.col("pr").alias("_prev")))
-        if it % check_every == 0 or it == max_iter:
-            nxt = _cut(nxt)
-            delta = nxt.agg(F.sum(F.abs(F.col("pr") - F.col("_prev")))).first()[0]
-            state = nxt.drop("_prev")
-            if delta is not None and delta < tol:
-                break
-        else:
-            state = nxt.drop("_prev")
-    return state.select("id", F.col("pr").alias("pagerank"))
+                   .select("src", "dst", (damp * F.col("k") / F.col("_out")).alias("w"))
+                   .repartition(parts, "src"))
+    ids = _cut(vertices.select("id"))
+    a = _cut(ids.select("id", F.lit(1.0).alias("a")))
+
+    def step(state: DataFrame) -> DataFrame:
+        inflow = (weights.join(state.select(F.col("id").alias("src"), "a"), "src")
+                  .groupBy("dst").agg(F.sum(F.col("a") * F.col("w")).alias("_in")))
+        return (ids.join(inflow, ids["id"] == inflow["dst"], "left")
+                .select("id", (1.0 + F.coalesce("_in", F.lit(0.0))).alias("a")))
+
+    a = _iterate(a, step, max_iter, check_every, tol)
+    total = a.agg(F.sum("a").alias("_total"))
+    return a.crossJoin(F.broadcast(total)).select(
+        "id", (F.col("a") / F.col("_total")).alias("pagerank"))
+
+
+def _iterate(a: DataFrame, step, max_iter: int, check_every: int, tol: float) -> DataFrame:
+    """Apply ``step`` until the relative L1 change of one step is below tol."""
+    done = 0
+    while done < max_iter:
+        for _ in range(check_every - 1):
+            a = step(a)
+        prev = _cut(a)
+        a = _cut(step(prev))
+        done += check_every
+        change = (a.join(prev.select("id", F.col("a").alias("_prev")), "id")
+                  .agg((F.sum(F.abs(F.col("a") - F.col("_prev"))) / F.sum("a")).alias("r"))
+                  .first()["r"])
+        if change is not None and change < tol:
+            break
+    return a
 
 
 def label_propagation(vertices: DataFrame, edges: DataFrame, rounds: int = 5) -> DataFrame:
@@ -109,7 +126,12 @@ def community_members(labels: DataFrame) -> DataFrame:
 
 def eigenvector_centrality(vertices: DataFrame, edges: DataFrame, max_iter: int = 20,
                            tol: float = 1e-7) -> DataFrame:
-    """x <- (x + A^T x) / ||x + A^T x||_2 from x = 1/N; (id, score)."""
+    """x <- (x + A^T x) / ||x + A^T x||_2 from x = 1/N; (id, score).
+
+    Stops after ``max_iter`` steps or after the first step in which no score
+    changes by more than ``tol``. Each step is checkpointed, so the state it
+    reads twice (propagation and previous value) is a stored leaf.
+    """
     n = vertices.count()
     if n == 0:
         return vertices.select("id", F.lit(None).cast("double").alias("score"))
