@@ -118,9 +118,13 @@ def _node_rows(edges: DataFrame) -> DataFrame:
                  .when(t.isin("ASSET_CONFIGURATION", "ASSET_FREEZE"), "Asset")
                  .when(t == "APPLICATION_CALL", "Application"))
     live = edges.where((F.col("cdc_op") != "d") & (t != "NONE"))
+    transferred = F.when(t == "ASSET_TRANSFER",
+                         F.get_json_object("properties", "$.assetId"))
     nodes = live.select(F.explode(F.array(
         F.struct(F.lit("Account").alias("label"), F.col("src").alias("id")),
-        F.struct(dst_label.alias("label"), F.col("dst").alias("id")))).alias("n"), "cdc_lsn")
+        F.struct(dst_label.alias("label"), F.col("dst").alias("id")),
+        F.struct(F.lit("Asset").alias("label"), transferred.alias("id")))).alias("n"),
+        "cdc_lsn")
     return (nodes.where(F.col("n.id").isNotNull())
             .select("n.label", "n.id", "cdc_lsn"))
 
