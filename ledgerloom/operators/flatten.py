@@ -7,7 +7,7 @@ runs unchanged.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.payload import (
@@ -18,13 +18,24 @@ from ledgerloom.functions.payload import (
 from ledgerloom.schemas import FLAT_TXN_COLUMNS
 
 
+def parsed_once(parsed: Column, name: str) -> Column:
+    """The parsed payload as a generated column, evaluated once per row.
+
+    A one-element ``inline_outer`` is a generator: filters on the payload's
+    fields stay above it, so the optimizer cannot copy the parse into a
+    pushed-down filter and run it twice. Filters on plain columns (such as
+    the type number) still go below it, so only matching rows are parsed.
+    """
+    return F.inline_outer(F.array(F.struct(parsed.alias(name))))
+
+
 def flatten_txn(txns: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Raw transactions -> the 52-column flat transaction table.
 
     ``keep`` names extra input columns (such as cdc_lsn) to carry along in
     front of the flat columns.
     """
-    parsed = txns.withColumn("_payload", parse_txn_payload("txn"))
+    parsed = txns.select("*", parsed_once(parse_txn_payload("txn"), "_payload"))
     return parsed.select(
         *keep,
         "round", "txid", F.col("intra").cast("bigint").alias("intra"),
@@ -35,7 +46,7 @@ def flatten_txn(txns: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
 
 def flatten_block_header(blocks: DataFrame) -> DataFrame:
     """Raw block headers -> round, realtime, rewardslevel + header fields."""
-    parsed = blocks.withColumn("_header", parse_block_header("header"))
+    parsed = blocks.select("*", parsed_once(parse_block_header("header"), "_header"))
     return parsed.select(
         "round", "realtime", "rewardslevel",
         *[F.col(f"_header.{n}").alias(n) for n, _ in BLOCK_HEADER_FIELDS])
@@ -43,7 +54,7 @@ def flatten_block_header(blocks: DataFrame) -> DataFrame:
 
 def flatten_asset(assets: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Raw assets -> pass-through columns + typed params (t as DECIMAL(38,0))."""
-    parsed = assets.withColumn("_params", parse_asset_params("params"))
+    parsed = assets.select("*", parsed_once(parse_asset_params("params"), "_params"))
     return parsed.select(
         "index", "creator_addr", "deleted", "created_at", "closed_at", *keep,
         *asset_param_columns("_params"))

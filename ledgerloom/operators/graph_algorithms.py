@@ -53,18 +53,21 @@ def pagerank(vertices: DataFrame, edges: DataFrame, reset: float = 0.15,
     weights = _cut(mult.join(out, "src")
                    .select("src", "dst", (damp * F.col("k") / F.col("_out")).alias("w"))
                    .repartition(parts, "src"))
-    ids = _cut(vertices.select("id"))
-    a = _cut(ids.select("id", F.lit(1.0).alias("a")))
+    ids = vertices.select("id")
+    # State holds a(v) of vertices with in-edges only; any other vertex has
+    # a = 1 in every step, so the step needs no join with the vertex list.
+    a = _cut(weights.select(F.col("dst").alias("id"), F.lit(1.0).alias("a")).limit(0))
 
     def step(state: DataFrame) -> DataFrame:
-        inflow = (weights.join(state.select(F.col("id").alias("src"), "a"), "src")
-                  .groupBy("dst").agg(F.sum(F.col("a") * F.col("w")).alias("_in")))
-        return (ids.join(inflow, ids["id"] == inflow["dst"], "left")
-                .select("id", (1.0 + F.coalesce("_in", F.lit(0.0))).alias("a")))
+        return (weights.join(state.select(F.col("id").alias("src"), "a"), "src", "left")
+                .groupBy(F.col("dst").alias("id"))
+                .agg((1.0 + F.sum(F.col("w") * F.coalesce("a", F.lit(1.0)))).alias("a")))
 
     a = _iterate(a, step, max_iter, check_every, tol)
-    total = a.agg(F.sum("a").alias("_total"))
-    return a.crossJoin(F.broadcast(total)).select(
+    full = (ids.join(a, "id", "left")
+            .select("id", F.coalesce("a", F.lit(1.0)).alias("a")))
+    total = full.agg(F.sum("a").alias("_total"))
+    return full.crossJoin(F.broadcast(total)).select(
         "id", (F.col("a") / F.col("_total")).alias("pagerank"))
 
 
@@ -77,8 +80,9 @@ def _iterate(a: DataFrame, step, max_iter: int, check_every: int, tol: float) ->
         prev = _cut(a)
         a = _cut(step(prev))
         done += check_every
-        change = (a.join(prev.select("id", F.col("a").alias("_prev")), "id")
-                  .agg((F.sum(F.abs(F.col("a") - F.col("_prev"))) / F.sum("a")).alias("r"))
+        prev_a = F.coalesce("_prev", F.lit(1.0))
+        change = (a.join(prev.select("id", F.col("a").alias("_prev")), "id", "left")
+                  .agg((F.sum(F.abs(F.col("a") - prev_a)) / F.sum("a")).alias("r"))
                   .first()["r"])
         if change is not None and change < tol:
             break
