@@ -58,11 +58,11 @@ def duplicate_keys(df: DataFrame, keys: Sequence[str]) -> DataFrame:
 def change_counts(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Per key: distinct changes and distinct deletes, copies counted once.
 
-    Copies are removed by a grouped distinct on (key, lsn, op) that Spark
-    combines map-side before the shuffle.
+    Copies share their change sequence number and are identical, so a
+    distinct on (key, lsn, op), combined map-side, leaves one row per change;
+    the per-key counts are then plain counts.
     """
     changes = df.select(*keys, "cdc_lsn", "cdc_op").distinct()
     return (changes.groupBy(*keys)
-            .agg(F.countDistinct("cdc_lsn").alias("n_changes"),
-                 F.countDistinct(F.when(F.col("cdc_op") == "d", F.col("cdc_lsn")))
-                 .alias("n_deletes")))
+            .agg(F.count(F.lit(1)).alias("n_changes"),
+                 F.count_if(F.col("cdc_op") == "d").alias("n_deletes")))

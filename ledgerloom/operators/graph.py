@@ -252,3 +252,13 @@ def simple_graph(payments: DataFrame) -> DataFrame:
     return (payments.groupBy("src", "dst").agg(last.alias("_last"))
             .select("src", "dst", F.col("_last.amount").alias("weight"),
                     F.lit("sent").alias("relationship")))
+
+
+def nodes_by_label(nodes: DataFrame, label: str) -> DataFrame:
+    """One node label as a table of ids."""
+    return nodes.where(F.col("label") == label).select("id")
+
+
+def edges_of_type(edges: DataFrame, edge_type: str) -> DataFrame:
+    """One relationship type of a tagged edge table."""
+    return edges.where(F.col("edge_type") == edge_type)

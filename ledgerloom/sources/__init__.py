@@ -1,9 +1,11 @@
 """Batch and streaming sources of the ledger change logs and lake tables."""
 
+from ledgerloom.sources.envelope import decode_payload, unwrap_change_records
 from ledgerloom.sources.tables import (
-    read_change_log, read_change_stream, read_lake_table, read_topic,
-    read_topic_batch, table_path,
+    read_change_log, read_change_stream, read_entity, read_jdbc, read_lake_stream,
+    read_lake_table, read_topic, read_topic_batch, table_path,
 )
 
-__all__ = ["read_change_log", "read_change_stream", "read_lake_table",
-           "read_topic", "read_topic_batch", "table_path"]
+__all__ = ["decode_payload", "unwrap_change_records", "read_change_log",
+           "read_change_stream", "read_entity", "read_jdbc", "read_lake_stream",
+           "read_lake_table", "read_topic", "read_topic_batch", "table_path"]

@@ -75,3 +75,36 @@ def read_topic_batch(spark: SparkSession, topic: str, servers: str,
 def read_lake_table(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
     """Batch scan of a lake table folder (partition columns discovered)."""
     return spark.read.format(fmt).load(path)
+
+
+def read_lake_stream(spark: SparkSession, path: str, schema, fmt: str = "parquet") -> DataFrame:
+    """A lake table folder as a stream of newly added files."""
+    return spark.readStream.format(fmt).schema(schema).load(path)
+
+
+def read_entity(spark: SparkSession, path: str, schema=None, fmt: str = "parquet",
+                options: dict[str, str] | None = None) -> DataFrame:
+    """Batch read of one entity from any data source, with a declared schema.
+
+    The format and options name the store (a document store connector, a
+    lake folder); declaring the schema avoids an inference pass.
+    """
+    reader = spark.read.format(fmt).options(**(options or {}))
+    if schema is not None:
+        reader = reader.schema(schema)
+    return reader.load(path) if path else reader.load()
+
+
+def read_jdbc(spark: SparkSession, url: str, table: str, properties: dict[str, str] | None = None,
+              partition_column: str | None = None, lower: int | None = None,
+              upper: int | None = None, num_partitions: int | None = None) -> DataFrame:
+    """Scan a database table; with a numeric partition column the scan is
+    split into ``num_partitions`` range queries read in parallel."""
+    reader = spark.read.format("jdbc").option("url", url).option("dbtable", table)
+    for k, v in (properties or {}).items():
+        reader = reader.option(k, v)
+    if partition_column:
+        reader = (reader.option("partitionColumn", partition_column)
+                  .option("lowerBound", lower).option("upperBound", upper)
+                  .option("numPartitions", num_partitions))
+    return reader.load()
