@@ -1,8 +1,11 @@
-"""Build the dashboard tables: every report written to its result table.
+"""Build the dashboard tables: silver tables once, then every report.
 
-History reports append one stamped snapshot per run; current reports
-replace their table. Edge kinds are appended to one edge store partitioned
-by type and nodes are merged into a keyed node table.
+The change logs are reduced to current state once per run and written as
+silver tables (the flat transaction table partitioned by type number, so
+each edge kind reads only its own partition). Every gold report is then an
+operator over those tables: history reports append one stamped snapshot per
+run, current reports replace their table. Edge kinds are appended to one
+edge store partitioned by type and nodes are merged into a keyed node table.
 
 Run as ``python -m ledgerloom.plans.reports <base_dir> <out_dir>``.
 """
@@ -11,65 +14,98 @@ from __future__ import annotations
 
 import sys
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from ledgerloom.operators import accounts as A
+from ledgerloom.operators import assets as S
 from ledgerloom.operators import graph as G
-from ledgerloom.plans import assets, balances, graph, staking, usage
-from ledgerloom.plans.inputs import accounts, flat_txns
+from ledgerloom.operators import graph_algorithms as GA
+from ledgerloom.operators import patterns as P
+from ledgerloom.operators import staking as K
+from ledgerloom.operators import usage as U
+from ledgerloom.plans import inputs as I
 from ledgerloom.sinks.keyed import KeyedTable
 from ledgerloom.sinks.tables import append_edges, append_history, overwrite_current, write_table
 
-# Report name -> (plan, mode).
-HISTORY = {
-    "total_balance": balances.total_balance, "staker_count": balances.staker_count,
-    "top_stakers": balances.top_stakers, "candidate_count": staking.candidate_count,
-    "staker_tx_count": staking.staker_tx_count, "app_count": usage.app_count,
-    "app_call_by_use_case": usage.app_call_by_use_case,
-    "tx_by_use_case": usage.tx_by_use_case, "asset_overview": assets.asset_overview,
-}
-CURRENT = {
-    "balance_snapshot": balances.balance_snapshot, "top_holders": balances.top_holders,
-    "staker_rewards": balances.staker_rewards,
-    "large_payment_chain": graph.large_payment_chain,
-    "many_asset_transfers": graph.many_asset_transfers,
-    "asset_creators": graph.asset_creators, "shared_updaters": graph.shared_updaters,
-    "small_payment_pairs": graph.small_payment_pairs,
-    "degree_centrality": graph.degree_centrality,
-    "eigenvector_centrality": graph.eigenvector_centrality,
-}
-
-
-def build_reports(spark: SparkSession, base: str, out: str) -> None:
-    for name, plan in HISTORY.items():
-        append_history(plan(spark, base), f"{out}/history/{name}")
-    for name, plan in CURRENT.items():
-        overwrite_current(plan(spark, base), f"{out}/current/{name}")
-    times = assets.token_creation_times(spark, base)
-    for kind in ("NFT", "FT"):
-        overwrite_current(times.where(times["kind"] == kind), f"{out}/current/{kind}_creation_times")
-    acc = accounts(spark, base)
-    overwrite_current(A.active_miners(acc), f"{out}/current/active_miners")
-    overwrite_current(A.active_users(acc), f"{out}/current/active_users")
-
-
-def build_graph(spark: SparkSession, base: str, out: str, version: int) -> None:
+SILVER_PARTITIONS = {"flat_txns": ["typeenum"]}
+
+
+def build_silver(spark: SparkSession, base: str, out: str) -> dict[str, DataFrame]:
+    """Write the current-state tables and return them as fresh scans."""
+    frames = {
+        "accounts": I.accounts(spark, base), "blocks": I.blocks(spark, base),
+        "apps": I.apps(spark, base), "flat_assets": I.flat_assets(spark, base),
+        "flat_txns": I.flat_txns(spark, base),
+    }
+    silver = {}
+    for name, df in frames.items():
+        path = f"{out}/silver/{name}"
+        write_table(df, path, "overwrite", SILVER_PARTITIONS.get(name, ()))
+        silver[name] = spark.read.parquet(path)
+    return silver
+
+
+def gold_reports(s: dict[str, DataFrame]) -> tuple[dict, dict]:
+    """(history reports, current reports) computed from silver tables."""
+    acc, flat = s["accounts"], s["flat_txns"]
+    timed = K.keyreg_with_time(flat, s["blocks"])
+    pay = G.payment_edges(flat)
+    nodes = G.graph_nodes(flat).where("label = 'Account'").select("id")
+    history = {
+        "total_balance": A.total_balance(acc), "staker_count": A.staker_count(acc),
+        "top_stakers": A.top_stakers(acc), "candidate_count": K.candidate_count(timed),
+        "staker_tx_count": K.staker_tx_count(timed), "app_count": U.app_count(s["apps"]),
+        "app_call_by_use_case": U.app_call_by_use_case(flat, s["apps"]),
+        "tx_by_use_case": U.tx_by_use_case(flat),
+        "asset_overview": S.asset_overview(s["flat_assets"]),
+    }
+    times = S.token_creation_times(s["flat_assets"], s["blocks"])
+    current = {
+        "balance_snapshot": A.balance_snapshot(acc), "top_holders": A.top_holders(acc),
+        "staker_rewards": A.staker_rewards(acc),
+        "active_miners": A.active_miners(acc), "active_users": A.active_users(acc),
+        "NFT_creation_times": times.where("kind = 'NFT'"),
+        "FT_creation_times": times.where("kind = 'FT'"),
+        "tx_by_type": U.tx_by_type(flat),
+        "large_payment_chain": P.large_payment_chain(pay),
+        "many_asset_transfers": P.many_asset_transfers(G.asset_transfer_edges(flat)),
+        "asset_creators": P.asset_creators(G.asset_config_edges(flat)),
+        "shared_updaters": P.shared_updaters(G.application_call_edges(flat)),
+        "small_payment_pairs": P.small_payment_pairs(pay),
+        "degree_centrality": P.degree_centrality(nodes, pay),
+    }
+    return history, current
+
+
+def build_reports(spark: SparkSession, base: str, out: str) -> dict[str, DataFrame]:
+    silver = build_silver(spark, base, out)
+    history, current = gold_reports(silver)
+    for name, df in history.items():
+        append_history(df, f"{out}/history/{name}")
+    for name, df in current.items():
+        overwrite_current(df, f"{out}/current/{name}")
+    flat = silver["flat_txns"]
+    nodes = G.graph_nodes(flat).where("label = 'Account'").select("id")
+    scores = GA.eigenvector_centrality(nodes, G.payment_edges(flat))
+    overwrite_current(scores.orderBy(scores["score"].desc(), scores["id"]).limit(10),
+                      f"{out}/current/eigenvector_centrality")
+    return silver
+
+
+def build_graph(spark: SparkSession, flat: DataFrame, out: str, version: int) -> None:
     """Append the six edge kinds and merge the nodes they touch."""
-    flat = flat_txns(spark, base).cache()
     for edge_type, build in G.EDGE_BUILDERS.items():
         append_edges(build(flat), f"{out}/graph/edges", edge_type)
-    nodes = G.graph_nodes(flat)
     KeyedTable(spark, f"{out}/graph/nodes", ["label", "id"], order_col="label") \
-        .merge(nodes, version)
-    flat.unpersist()
+        .merge(G.graph_nodes(flat), version)
 
 
 def main(argv: list[str]) -> None:
     from ledgerloom.session import build_session
     base, out = argv[1], argv[2]
     spark = build_session("ledgerloom-reports")
-    build_reports(spark, base, out)
-    write_table(usage.tx_by_type(spark, base), f"{out}/current/tx_by_type")
+    silver = build_reports(spark, base, out)
+    build_graph(spark, silver["flat_txns"], out, 0)
     spark.stop()
 
 

@@ -64,10 +64,10 @@ def test_reports_write_history_and_current(spark, data_dir):
     out = tempfile.mkdtemp(prefix="reports-")
     base = f"{data_dir}/sf0.001"
     build_reports(spark, base, out)
-    build_reports(spark, base, out)
+    silver = build_reports(spark, base, out)
     assert spark.read.parquet(f"{out}/history/total_balance").count() == 2
     assert spark.read.parquet(f"{out}/current/top_holders").count() <= 10
-    build_graph(spark, base, out, 0)
+    build_graph(spark, silver["flat_txns"], out, 0)
     kinds = {r["edge_type"] for r in spark.read.parquet(f"{out}/graph/edges")
              .select("edge_type").distinct().collect()}
     assert "PAYMENT" in kinds
