@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerloom.operators import graph as G
-from ledgerloom.operators.changelog import current_table
+from ledgerloom.operators.changelog import current_rows, current_table
 from ledgerloom.operators.flatten import flatten_asset, flatten_txn
 from ledgerloom.sources.tables import read_change_log
 
@@ -31,7 +31,17 @@ def txns(spark: SparkSession, base: str) -> DataFrame:
 
 
 def flat_txns(spark: SparkSession, base: str) -> DataFrame:
-    return flatten_txn(txns(spark, base))
+    """The flat table of current transactions.
+
+    Payloads are parsed map-side, before the shuffle that picks each key's
+    newest version, so the shuffle carries only the typed columns a query
+    uses instead of the JSON text. Filters on payload fields stay above the
+    version pick (they do not touch the key), so the result is that of
+    flattening the current rows.
+    """
+    log = read_change_log(spark, base, "ledger_txn")
+    flat = flatten_txn(log, keep=("cdc_lsn", "cdc_op"))
+    return current_rows(flat, ["round", "intra"]).drop("cdc_lsn", "cdc_op")
 
 
 def flat_assets(spark: SparkSession, base: str) -> DataFrame:
