@@ -37,6 +37,11 @@ def build_silver(spark: SparkSession, base: str, out: str) -> dict[str, DataFram
         "apps": I.apps(spark, base), "flat_assets": I.flat_assets(spark, base),
         "flat_txns": I.flat_txns(spark, base),
     }
+    # Unreadable payloads are set aside in their own table; the flat table
+    # keeps those rows with null payload columns, and the edges (which need a
+    # sender) leave them out.
+    from ledgerloom.operators.flatten import payload_problems
+    write_table(payload_problems(I.txns(spark, base)), f"{out}/silver/txn_quarantine")
     silver = {}
     for name, df in frames.items():
         path = f"{out}/silver/{name}"
