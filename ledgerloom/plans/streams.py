@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.operators import graph as G
+from ledgerloom.functions.units import round_bucket
 from ledgerloom.operators.flatten import flatten_asset
 from ledgerloom.schemas import FLAT_TXN_COLUMNS, business_key, log_schema
 from ledgerloom.session import work_path
@@ -39,10 +40,17 @@ def _stream(spark: SparkSession, base: str, table: str) -> DataFrame:
     return read_change_stream(spark, base, table, MAX_FILES_PER_TRIGGER)
 
 
+def keyed_table(spark: SparkSession, table: str, path: str) -> KeyedTable:
+    """The keyed table of one change log; round-keyed tables bucket by round."""
+    keys = business_key(table)
+    bucket = round_bucket("round") if keys[0] == "round" else None
+    return KeyedTable(spark, path, keys, bucket=bucket)
+
+
 def upsert_table(spark: SparkSession, base: str, table: str, path: str,
                  checkpoint: str, trigger: dict | None = None) -> KeyedTable:
     """Run (or resume) the keyed upsert of one change log; wait for it."""
-    keyed = KeyedTable(spark, path, business_key(table))
+    keyed = keyed_table(spark, table, path)
     cols = UPSERT_COLUMNS[table] + ["cdc_lsn", "cdc_op"]
     q = J.run_upsert(_stream(spark, base, table), keyed, cols, checkpoint, trigger,
                      name=f"upsert_{table}")
@@ -136,7 +144,7 @@ def graph_stream(spark: SparkSession, base: str, builders=None,
                  intra_col: str = "intraBlockTxNumber", name: str = "transaction_graph"):
     work = work_path(spark, name)
     edges = KeyedTable(spark, f"{work}/edges", ["round", "intra"],
-                       partition_by=["edge_type"])
+                       partition_by=["edge_type"], bucket=round_bucket("round"))
     nodes = KeyedTable(spark, f"{work}/nodes", ["label", "id"])
     q = J.run_graph_stream(_stream(spark, base, "ledger_txn"), edges, nodes,
                            f"{work}/checkpoint", builders, intra_col, name=name)

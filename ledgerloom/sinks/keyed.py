@@ -2,58 +2,93 @@
 
 A keyed table keeps, per business key, the newest version seen so far,
 delete markers included: a delete that arrived before an older, late
-version of the same key must keep hiding it. Each merge writes a complete
-new version folder ``v=<n>`` next to the old ones and never rewrites a
-folder that is being read; a version counts once Spark's commit marker
-``_COMMITTED`` is in it (written after the data and the key check). Version numbers are streaming epoch ids, so a
-replayed epoch rewrites its own folder from the same predecessor and the
-merge is idempotent.
+version of the same key must keep hiding it.
+
+Rows are grouped into buckets (by default a hash of the key; for tables keyed
+by round, the round bucket, so new changes land in the newest buckets). A
+merge reads only the buckets the batch touches, re-picks the newest version
+per key there, and writes those buckets into a new version folder
+``v=<n>``. The version's manifest names, for every bucket, the folder that
+holds its current rows, so untouched buckets are neither read nor copied:
+the cost of a merge follows the batch, not the table. A version counts once
+its ``_COMMITTED`` marker is written (after the data, the manifest and the
+key check). Version numbers are streaming epoch ids, so a replayed epoch
+rewrites its own folder from the same predecessor: the merge is idempotent.
+Folders are never rewritten while readable, and old versions stay until
+removed by whoever owns the table.
 
 Where a transactional table format with MERGE is available it can replace
-this class; the semantics (latest per key by change sequence number,
-deletes kept as markers) stay the same.
+this class; the semantics (newest version per key by change sequence
+number, deletes kept as markers) stay the same.
 """
 
 from __future__ import annotations
 
+import json
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ledgerloom.operators.changelog import duplicate_keys, latest_versions, live_rows
-from ledgerloom.sinks.storage import is_committed, list_dirs, mark_committed
+from ledgerloom.sinks.storage import (
+    exists, is_committed, list_dirs, mark_committed, read_text, write_text,
+)
 
 _PREFIX = "v="
+_BUCKET = "_bucket"
+_MANIFEST = "_MANIFEST.json"
+DEFAULT_BUCKETS = 64
+
+
+def hash_bucket(keys: Sequence[str], buckets: int = DEFAULT_BUCKETS) -> Column:
+    return F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets)).cast("int")
 
 
 class KeyedTable:
     def __init__(self, spark: SparkSession, path: str, keys: Sequence[str],
                  order_col: str = "cdc_lsn", partition_by: Sequence[str] = (),
-                 check_unique: bool = True):
+                 check_unique: bool = True, bucket: Column | None = None):
         self.spark = spark
         self.path = path.rstrip("/")
         self.keys = list(keys)
         self.order_col = order_col
         self.partition_by = list(partition_by)
         self.check_unique = check_unique
+        self.bucket = bucket if bucket is not None else hash_bucket(self.keys)
 
     def versions(self) -> list[int]:
         out = []
         for name in list_dirs(self.spark, self.path):
-            if name.startswith(_PREFIX) and is_committed(
-                    self.spark, f"{self.path}/{name}"):
+            if name.startswith(_PREFIX) and is_committed(self.spark, f"{self.path}/{name}"):
                 out.append(int(name[len(_PREFIX):]))
         return sorted(out)
 
     def _version_path(self, version: int) -> str:
         return f"{self.path}/{_PREFIX}{version:012d}"
 
+    def _manifest(self, version: int) -> dict[str, str]:
+        return json.loads(read_text(self.spark, f"{self._version_path(version)}/{_MANIFEST}"))
+
+    def _read_paths(self, paths: list[str]) -> DataFrame:
+        """Union of bucket folders, read per version folder (their root)."""
+        by_root: dict[str, list[str]] = {}
+        for p in paths:
+            by_root.setdefault(p.rsplit(f"/{_BUCKET}=", 1)[0], []).append(p)
+        frames = [self.spark.read.option("basePath", root).parquet(*ps).drop(_BUCKET)
+                  for root, ps in sorted(by_root.items())]
+        out = frames[0]
+        for f in frames[1:]:
+            out = out.unionByName(f)
+        return out
+
     def read(self, before: int | None = None) -> DataFrame | None:
-        """Newest committed version (older than ``before`` if given)."""
+        """Current rows of the newest committed version (older than ``before``)."""
         vs = [v for v in self.versions() if before is None or v < before]
         if not vs:
             return None
-        return self.spark.read.parquet(self._version_path(vs[-1]))
+        paths = sorted(set(self._manifest(vs[-1]).values()))
+        return self._read_paths(paths) if paths else None
 
     def read_live(self) -> DataFrame | None:
         df = self.read()
@@ -61,19 +96,29 @@ class KeyedTable:
 
     def merge(self, changes: DataFrame, version: int) -> None:
         """Merge a batch of change rows and commit it as ``version``."""
-        new = latest_versions(changes, self.keys, self.order_col)
-        prev = self.read(before=version)
-        merged = new if prev is None else latest_versions(
-            prev.unionByName(new.select(*prev.columns)), self.keys, self.order_col)
-        writer = merged.write.mode("overwrite").option("partitionOverwriteMode", "static")
-        if self.partition_by:
-            writer = writer.partitionBy(*self.partition_by)
-        writer.parquet(self._version_path(version))
-        if self.check_unique:
-            written = self.spark.read.parquet(self._version_path(version))
+        new = latest_versions(changes, self.keys, self.order_col).withColumn(_BUCKET, self.bucket)
+        touched = sorted(r[0] for r in new.select(_BUCKET).distinct().collect())
+        earlier = [v for v in self.versions() if v < version]
+        manifest = self._manifest(earlier[-1]) if earlier else {}
+        old_paths = sorted({manifest[str(b)] for b in touched if str(b) in manifest})
+        merged = new
+        if old_paths:
+            old = self._read_paths(old_paths).withColumn(_BUCKET, self.bucket)
+            merged = latest_versions(old.unionByName(new.select(*old.columns)),
+                                     self.keys, self.order_col)
+        out = self._version_path(version)
+        (merged.write.mode("overwrite").option("partitionOverwriteMode", "static")
+         .partitionBy(_BUCKET, *self.partition_by).parquet(out))
+        for b in touched:
+            manifest[str(b)] = f"{out}/{_BUCKET}={b}"
+        if self.check_unique and touched:
+            written = self._read_paths([f"{out}/{_BUCKET}={b}" for b in touched])
             if duplicate_keys(written, self.keys).limit(1).count():
                 raise RuntimeError(f"duplicate keys after merge into {self.path}")
-        mark_committed(self.spark, self._version_path(version))
+        if not exists(self.spark, out):
+            self.spark.createDataFrame([], merged.schema).write.mode("overwrite").parquet(out)
+        write_text(self.spark, f"{out}/{_MANIFEST}", json.dumps(manifest, sort_keys=True))
+        mark_committed(self.spark, out)
 
     def merge_batch(self, columns: Sequence[str]):
         """A ``foreachBatch`` function merging the given columns."""

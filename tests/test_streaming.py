@@ -3,6 +3,7 @@ and a restart from the checkpoint neither loses nor repeats changes."""
 
 from __future__ import annotations
 
+import os
 import tempfile
 
 from pyspark.sql import functions as F
@@ -11,7 +12,7 @@ from compare import same_rows
 from ledgerloom.operators import graph as G
 from ledgerloom.operators.changelog import current_rows
 from ledgerloom.operators.flatten import flatten_txn
-from ledgerloom.plans.streams import UPSERT_COLUMNS
+from ledgerloom.plans.streams import UPSERT_COLUMNS, keyed_table
 from ledgerloom.schemas import log_schema
 from ledgerloom.sinks.keyed import KeyedTable, read_epochs
 from ledgerloom.sources.tables import read_change_log, read_change_stream
@@ -28,8 +29,7 @@ def split_copy(spark, data_dir, table, pieces=5, seed=7):
 
 
 def run_upsert(spark, base, table, work):
-    keyed = KeyedTable(spark, f"{work}/table", ["round", "intra"] if table == "ledger_txn" else
-                       ["addr"])
+    keyed = keyed_table(spark, table, f"{work}/table")
     cols = UPSERT_COLUMNS[table] + ["cdc_lsn", "cdc_op"]
     stream = read_change_stream(spark, base, table, max_files_per_trigger=1)
     J.run_upsert(stream, keyed, cols, f"{work}/checkpoint").awaitTermination()
@@ -110,3 +110,16 @@ def test_graph_stream_equals_batch_edges(spark, data_dir):
     got_nodes = nodes.read().select("label", "id")
     want_nodes = G.graph_nodes(flat)
     assert same_rows(got_nodes.collect(), want_nodes.collect())[0]
+
+
+def test_merge_rewrites_only_touched_buckets(spark):
+    path = tempfile.mkdtemp(prefix="keyed-") + "/t"
+    schema = "round bigint, intra int, v string, cdc_lsn bigint, cdc_op string"
+    keyed = KeyedTable(spark, path, ["round", "intra"], bucket=F.col("round").cast("int"))
+    first = [(r, i, "a", 10 * r + i, "c") for r in range(4) for i in range(3)]
+    keyed.merge(spark.createDataFrame(first, schema), 0)
+    keyed.merge(spark.createDataFrame([(2, 1, "b", 100, "u"), (2, 2, None, 101, "d")], schema), 1)
+    v1 = path.replace("file:", "") + "/v=000000000001"
+    assert sorted(d for d in os.listdir(v1) if d.startswith("_bucket=")) == ["_bucket=2"]
+    live = {(r["round"], r["intra"]): r["v"] for r in keyed.read_live().collect()}
+    assert len(live) == 11 and live[(2, 1)] == "b" and (2, 2) not in live
