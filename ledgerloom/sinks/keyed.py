@@ -12,7 +12,9 @@ per key there, and writes those buckets into a new version folder
 holds its current rows, so untouched buckets are neither read nor copied:
 the cost of a merge follows the batch, not the table. A version counts once
 its ``_COMMITTED`` marker is written (after the data, the manifest and the
-key check). Version numbers are streaming epoch ids, so a replayed epoch
+key check). When the manifest would point into more than ``max_roots``
+version folders, the merge folds all buckets into its own version, so a read
+stays a union of a few scans. Version numbers are streaming epoch ids, so a replayed epoch
 rewrites its own folder from the same predecessor: the merge is idempotent.
 Folders are never rewritten while readable, and old versions stay until
 removed by whoever owns the table.
@@ -48,7 +50,8 @@ def hash_bucket(keys: Sequence[str], buckets: int = DEFAULT_BUCKETS) -> Column:
 class KeyedTable:
     def __init__(self, spark: SparkSession, path: str, keys: Sequence[str],
                  order_col: str = "cdc_lsn", partition_by: Sequence[str] = (),
-                 check_unique: bool = True, bucket: Column | None = None):
+                 check_unique: bool = True, bucket: Column | None = None,
+                 max_roots: int = 32):
         self.spark = spark
         self.path = path.rstrip("/")
         self.keys = list(keys)
@@ -56,6 +59,7 @@ class KeyedTable:
         self.partition_by = list(partition_by)
         self.check_unique = check_unique
         self.bucket = bucket if bucket is not None else hash_bucket(self.keys)
+        self.max_roots = max_roots
 
     def versions(self) -> list[int]:
         out = []
@@ -100,6 +104,11 @@ class KeyedTable:
         touched = sorted(r[0] for r in new.select(_BUCKET).distinct().collect())
         earlier = [v for v in self.versions() if v < version]
         manifest = self._manifest(earlier[-1]) if earlier else {}
+        untouched_roots = {p.rsplit(f"/{_BUCKET}=", 1)[0] for b, p in manifest.items()
+                           if int(b) not in touched}
+        if len(untouched_roots) + 1 > self.max_roots:
+            # Fold every bucket into this version so reads stay a few scans.
+            touched = sorted(set(touched) | {int(b) for b in manifest})
         old_paths = sorted({manifest[str(b)] for b in touched if str(b) in manifest})
         merged = new
         if old_paths:
