@@ -135,3 +135,16 @@ def test_merge_folds_buckets_when_spread_over_many_versions(spark):
     roots = {p.rsplit("/_bucket=", 1)[0] for p in keyed._manifest(4).values()}
     assert len(roots) <= 3
     assert sorted(r["round"] for r in keyed.read_live().collect()) == [0, 1, 2, 3, 4]
+
+
+def test_connector_edge_streams_equal_batch_rules(spark, data_dir):
+    from ledgerloom.plans import streams
+    base = f"{data_dir}/sf0.001"
+    flat = flatten_txn(current_rows(read_change_log(spark, base, "ledger_txn"), ["round", "intra"]))
+    cases = [(streams.key_registration_edges_stream, G.key_registration_edges_connector),
+             (streams.asset_freeze_edges_stream, G.asset_freeze_edges_connector),
+             (streams.application_call_edges_stream, G.application_call_edges_connector)]
+    for plan, rule in cases:
+        got = plan(spark, base)
+        want = rule(flat).select(*got.columns)
+        assert same_rows(got.collect(), want.collect())[0], plan.__name__
