@@ -9,20 +9,25 @@ from ledgerloom.plans.inputs import blocks, flat_assets
 
 
 def asset_overview(spark: SparkSession, base: str) -> DataFrame:
+    """Unique tokens, fungible tokens and destroyed assets, with the newest creation round."""
     return S.asset_overview(flat_assets(spark, base))
 
 
 def token_creation_times(spark: SparkSession, base: str) -> DataFrame:
+    """Unique and fungible tokens with the block time of their creation round."""
     return S.token_creation_times(flat_assets(spark, base), blocks(spark, base))
 
 
 def token_round_range(spark: SparkSession, base: str) -> DataFrame:
+    """First and last creation round of unique tokens, fungible tokens and all assets."""
     return S.token_round_range(flat_assets(spark, base))
 
 
 def nft_vs_ft_hist(spark: SparkSession, base: str) -> DataFrame:
+    """Creation rounds of unique and fungible tokens, 50 bins each."""
     return S.nft_vs_ft_hist(flat_assets(spark, base))
 
 
 def asset_created_vs_deleted_hist(spark: SparkSession, base: str) -> DataFrame:
+    """Creation and destruction rounds of assets, 50 bins each."""
     return S.asset_created_vs_deleted_hist(flat_assets(spark, base))

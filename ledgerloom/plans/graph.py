@@ -12,59 +12,73 @@ from ledgerloom.plans.inputs import account_nodes, flat_txns, payments, txns
 
 
 def payment_edges(spark: SparkSession, base: str) -> DataFrame:
+    """PAYMENT edges: one per payment with sender and receiver."""
     return payments(spark, base)
 
 
 def payment_edges_close(spark: SparkSession, base: str) -> DataFrame:
+    """Payment edges where close-outs without receiver point at the close account."""
     return G.payment_edges_close(flat_txns(spark, base))
 
 
 def key_registration_edges(spark: SparkSession, base: str) -> DataFrame:
+    """KEY_REGISTRATION edges to the participation node, online or offline."""
     return G.key_registration_edges(flat_txns(spark, base))
 
 
 def asset_config_edges(spark: SparkSession, base: str) -> DataFrame:
+    """ASSET_CONFIGURATION edges labelled creation, configuration or destruction."""
     return G.asset_config_edges(flat_txns(spark, base))
 
 
 def asset_transfer_edges(spark: SparkSession, base: str) -> DataFrame:
+    """ASSET_TRANSFER edges labelled transfer, opt-in or revoke."""
     return G.asset_transfer_edges(flat_txns(spark, base))
 
 
 def asset_freeze_edges(spark: SparkSession, base: str) -> DataFrame:
+    """ASSET_FREEZE edges labelled freeze or unfreeze."""
     return G.asset_freeze_edges(flat_txns(spark, base))
 
 
 def application_call_edges(spark: SparkSession, base: str) -> DataFrame:
+    """APPLICATION_CALL edges labelled by call type."""
     return G.application_call_edges(flat_txns(spark, base))
 
 
 def graph_nodes(spark: SparkSession, base: str) -> DataFrame:
+    """Distinct nodes of the transaction graph by label."""
     return G.graph_nodes(flat_txns(spark, base))
 
 
 def edge_type_counts(spark: SparkSession, base: str) -> DataFrame:
+    """Number of edges per relationship type."""
     return G.edge_type_counts(flat_txns(spark, base))
 
 
 def transfer_endpoints(spark: SparkSession, base: str) -> DataFrame:
+    """Accounts that send or receive a payment."""
     return G.endpoints(payments(spark, base))
 
 
 def vertex_degrees(spark: SparkSession, base: str) -> DataFrame:
+    """In-, out- and total degree of every account in the payment graph."""
     return G.vertex_degrees(payments(spark, base))
 
 
 def simple_payment_graph(spark: SparkSession, base: str) -> DataFrame:
+    """One edge per sender-receiver pair, weighted by the last payment."""
     return G.simple_graph(payments(spark, base))
 
 
 def large_amount_senders(spark: SparkSession, base: str,
                          min_coins: int = 10_000_000) -> DataFrame:
+    """Senders of very large payments with their latest such amount."""
     return P.large_amount_senders(payments(spark, base), min_coins)
 
 
 def max_payment(spark: SparkSession, base: str) -> DataFrame:
+    """The largest payment."""
     return P.max_payment(payments(spark, base))
 
 
@@ -80,41 +94,50 @@ def transfers_from_json(spark: SparkSession, base: str) -> DataFrame:
 
 def large_payment_chain(spark: SparkSession, base: str,
                         min_amount: int = 100_000_000_000) -> DataFrame:
+    """Senders of large payments whose receiver passes a large payment on."""
     return P.large_payment_chain(payments(spark, base), min_amount)
 
 
 def many_asset_transfers(spark: SparkSession, base: str) -> DataFrame:
+    """Asset transfers between distinct accounts per sender."""
     return P.many_asset_transfers(G.asset_transfer_edges(flat_txns(spark, base)))
 
 
 def asset_creators(spark: SparkSession, base: str) -> DataFrame:
+    """Asset creations per account."""
     return P.asset_creators(G.asset_config_edges(flat_txns(spark, base)))
 
 
 def shared_updaters(spark: SparkSession, base: str) -> DataFrame:
+    """Applications updated by more than one account, with those accounts."""
     return P.shared_updaters(G.application_call_edges(flat_txns(spark, base)))
 
 
 def small_payment_pairs(spark: SparkSession, base: str, max_amount: int = 100_000,
                         min_count: int = 100) -> DataFrame:
+    """Sender-receiver pairs with many small payments."""
     return P.small_payment_pairs(payments(spark, base), max_amount, min_count)
 
 
 def pair_transfer_count(spark: SparkSession, base: str) -> DataFrame:
+    """Every payment with the number of payments of its pair."""
     return P.pair_transfer_count(payments(spark, base))
 
 
 def payment_projection_counts(spark: SparkSession, base: str) -> DataFrame:
+    """Account nodes and payment relationships of the payment graph."""
     flat = flat_txns(spark, base)
     return P.payment_projection_counts(account_nodes(flat), G.payment_edges(flat))
 
 
 def degree_centrality(spark: SparkSession, base: str, top: int = 50) -> DataFrame:
+    """The 50 accounts with the most outgoing payments."""
     flat = flat_txns(spark, base)
     return P.degree_centrality(account_nodes(flat), G.payment_edges(flat), top)
 
 
 def eigenvector_centrality(spark: SparkSession, base: str, top: int = 10) -> DataFrame:
+    """The 10 accounts with the highest eigenvector centrality."""
     flat = flat_txns(spark, base)
     scores = GA.eigenvector_centrality(account_nodes(flat), G.payment_edges(flat))
     return (scores.orderBy(F.col("score").desc(), F.col("id")).limit(top)
@@ -122,18 +145,22 @@ def eigenvector_centrality(spark: SparkSession, base: str, top: int = 10) -> Dat
 
 
 def pagerank(spark: SparkSession, base: str) -> DataFrame:
+    """PageRank of accounts in the payment graph."""
     edges = payments(spark, base)
     return GA.pagerank(G.endpoints(edges), edges)
 
 
 def label_propagation(spark: SparkSession, base: str) -> DataFrame:
+    """Account communities after five rounds of label propagation."""
     edges = payments(spark, base)
     return GA.label_propagation(G.endpoints(edges), edges)
 
 
 def community_sizes(spark: SparkSession, base: str) -> DataFrame:
+    """Size of each community."""
     return GA.community_sizes(label_propagation(spark, base))
 
 
 def community_members(spark: SparkSession, base: str) -> DataFrame:
+    """Sorted member list of each community."""
     return GA.community_members(label_propagation(spark, base))

@@ -9,8 +9,10 @@ from ledgerloom.plans.inputs import current
 
 
 def asset_holder_stats(spark: SparkSession, base: str) -> DataFrame:
+    """Holders, amount held, largest holding and frozen holdings per asset."""
     return H.asset_holder_stats(current(spark, base, "ledger_holding"))
 
 
 def app_optin_counts(spark: SparkSession, base: str) -> DataFrame:
+    """Current and closed opt-ins per application."""
     return H.app_optin_counts(current(spark, base, "ledger_app_optin"))

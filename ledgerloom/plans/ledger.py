@@ -15,35 +15,43 @@ from ledgerloom.sources.tables import read_change_log
 
 
 def flatten_txn(spark: SparkSession, base: str) -> DataFrame:
+    """The 52-column flat table of current transactions."""
     return flat_txns(spark, base)
 
 
 def flatten_block_header(spark: SparkSession, base: str) -> DataFrame:
+    """Typed header fields of current blocks."""
     return FL.flatten_block_header(blocks(spark, base))
 
 
 def flatten_asset(spark: SparkSession, base: str) -> DataFrame:
+    """Typed parameters of current assets (totals exact to 38 digits)."""
     return FL.flatten_asset(current(spark, base, "ledger_asset"))
 
 
 def compact_txn_records(spark: SparkSession, base: str) -> DataFrame:
+    """Each current transaction as a JSON record without empty fields."""
     return FL.compact_records(flat_txns(spark, base))
 
 
 def txn_payload_quarantine(spark: SparkSession, base: str) -> DataFrame:
+    """Current transactions whose payload cannot be read, with the reason."""
     return FL.payload_problems(txns(spark, base))
 
 
 def change_key_report(spark: SparkSession, base: str) -> DataFrame:
+    """Business keys changed more than once, per change log."""
     parts = [Q.changed_keys(read_change_log(spark, base, t), t) for t in CHANGE_LOGS]
     return reduce(DataFrame.unionByName, parts)
 
 
 def block_rows_per_round(spark: SparkSession, base: str, min_n: int = 1) -> DataFrame:
+    """Stored block records per round."""
     return Q.rows_per_round(read_change_log(spark, base, "ledger_block"), min_n)
 
 
 def round_summary(spark: SparkSession, base: str) -> DataFrame:
+    """Count and last round of current blocks; sum of current transaction rounds."""
     return Q.round_summary(blocks(spark, base), txns(spark, base))
 
 

@@ -69,30 +69,37 @@ def _upsert_plan(spark: SparkSession, base: str, table: str) -> DataFrame:
 
 
 def txn_upsert(spark: SparkSession, base: str) -> DataFrame:
+    """Keyed table of current transactions, maintained from the change stream."""
     return _upsert_plan(spark, base, "ledger_txn")
 
 
 def account_upsert(spark: SparkSession, base: str) -> DataFrame:
+    """Keyed table of current accounts, maintained from the change stream."""
     return _upsert_plan(spark, base, "ledger_account")
 
 
 def asset_upsert(spark: SparkSession, base: str) -> DataFrame:
+    """Keyed table of current assets, maintained from the change stream."""
     return _upsert_plan(spark, base, "ledger_asset")
 
 
 def holding_upsert(spark: SparkSession, base: str) -> DataFrame:
+    """Keyed table of current holdings, maintained from the change stream."""
     return _upsert_plan(spark, base, "ledger_holding")
 
 
 def app_upsert(spark: SparkSession, base: str) -> DataFrame:
+    """Keyed table of current applications, maintained from the change stream."""
     return _upsert_plan(spark, base, "ledger_app")
 
 
 def app_optin_upsert(spark: SparkSession, base: str) -> DataFrame:
+    """Keyed table of current opt-ins, maintained from the change stream."""
     return _upsert_plan(spark, base, "ledger_app_optin")
 
 
 def block_upsert(spark: SparkSession, base: str) -> DataFrame:
+    """Keyed table of current blocks, maintained from the change stream."""
     return _upsert_plan(spark, base, "ledger_block")
 
 
@@ -116,22 +123,27 @@ def _bronze_plan(spark: SparkSession, base: str, table: str) -> DataFrame:
 
 
 def bronze_txn(spark: SparkSession, base: str) -> DataFrame:
+    """Transaction changes landed unchanged, partitioned by round bucket."""
     return _bronze_plan(spark, base, "ledger_txn")
 
 
 def bronze_block(spark: SparkSession, base: str) -> DataFrame:
+    """Block changes landed unchanged, partitioned by round bucket."""
     return _bronze_plan(spark, base, "ledger_block")
 
 
 def bronze_account(spark: SparkSession, base: str) -> DataFrame:
+    """Account changes landed unchanged, partitioned by creation-round bucket."""
     return _bronze_plan(spark, base, "ledger_account")
 
 
 def bronze_asset(spark: SparkSession, base: str) -> DataFrame:
+    """Asset changes with typed parameters, partitioned by creation-round bucket."""
     return _bronze_plan(spark, base, "ledger_asset")
 
 
 def bronze_holding(spark: SparkSession, base: str) -> DataFrame:
+    """Holding changes landed unchanged, partitioned by creation-round bucket."""
     return _bronze_plan(spark, base, "ledger_holding")
 
 
@@ -153,6 +165,7 @@ def graph_stream(spark: SparkSession, base: str, builders=None,
 
 
 def transaction_graph_stream(spark: SparkSession, base: str) -> DataFrame:
+    """All six edge kinds maintained from the transaction change stream."""
     edges, _ = graph_stream(spark, base)
     live = J.live_edges(edges)
     return live.select("edge_type", "src", "dst", F.col("round").alias("blockNumber"),
@@ -185,6 +198,7 @@ def _connector_plan(spark: SparkSession, base: str, edge_type: str, builder,
 
 
 def key_registration_edges_stream(spark: SparkSession, base: str) -> DataFrame:
+    """Key-registration edges from the stream, online exactly with a selection key."""
     return _connector_plan(spark, base, G.KEY_REGISTRATION,
                            G.key_registration_edges_connector,
                            [("src", "string"), ("participationNodeId", "bigint"),
@@ -193,6 +207,7 @@ def key_registration_edges_stream(spark: SparkSession, base: str) -> DataFrame:
 
 
 def asset_freeze_edges_stream(spark: SparkSession, base: str) -> DataFrame:
+    """Freeze edges from the stream, freeze whenever the flag is present."""
     return _connector_plan(spark, base, G.ASSET_FREEZE, G.asset_freeze_edges_connector,
                            [("src", "string"), ("dst", "bigint"), ("txid", "string"),
                             ("fee", "bigint"), ("blockNumber", "bigint"),
@@ -202,6 +217,7 @@ def asset_freeze_edges_stream(spark: SparkSession, base: str) -> DataFrame:
 
 
 def application_call_edges_stream(spark: SparkSession, base: str) -> DataFrame:
+    """Application-call edges from the stream, create without code and id."""
     return _connector_plan(spark, base, G.APPLICATION_CALL,
                            G.application_call_edges_connector,
                            [("src", "string"), ("dst", "bigint"), ("txid", "string"),
@@ -214,6 +230,7 @@ def application_call_edges_stream(spark: SparkSession, base: str) -> DataFrame:
 # Flat stream and monitors ---------------------------------------------------
 
 def stream_flatten_txn(spark: SparkSession, base: str) -> DataFrame:
+    """Flat record of every distinct non-delete transaction change, from the stream."""
     work = work_path(spark, "flat_txn_stream")
     q = J.run_flat_stream(_stream(spark, base, "ledger_txn"), f"{work}/table",
                           f"{work}/checkpoint", name="flat_txn_stream")
@@ -223,6 +240,7 @@ def stream_flatten_txn(spark: SparkSession, base: str) -> DataFrame:
 
 
 def stream_round_counts(spark: SparkSession, base: str) -> DataFrame:
+    """Running count of block records per round."""
     work = work_path(spark, "round_counts")
     q = J.run_update_monitor(J.round_counts(_stream(spark, base, "ledger_block")),
                              f"{work}/out", f"{work}/checkpoint", "round_counts")
@@ -231,6 +249,7 @@ def stream_round_counts(spark: SparkSession, base: str) -> DataFrame:
 
 
 def stream_max_round(spark: SparkSession, base: str) -> DataFrame:
+    """Highest block round seen so far."""
     work = work_path(spark, "max_round")
     q = J.run_update_monitor(J.max_round(_stream(spark, base, "ledger_block")),
                              f"{work}/out", f"{work}/checkpoint", "max_round")
@@ -240,6 +259,7 @@ def stream_max_round(spark: SparkSession, base: str) -> DataFrame:
 
 
 def stream_rounds_above(spark: SparkSession, base: str, r: int = 6_000_000) -> DataFrame:
+    """Block records above a round threshold, passed through."""
     work = work_path(spark, "rounds_above")
     q = J.run_append(J.rounds_above(_stream(spark, base, "ledger_block"), r),
                      f"{work}/table", f"{work}/checkpoint", name="rounds_above")
@@ -248,6 +268,7 @@ def stream_rounds_above(spark: SparkSession, base: str, r: int = 6_000_000) -> D
 
 
 def account_day_segments(spark: SparkSession, base: str) -> DataFrame:
+    """Account changes as day-partitioned segments with a constant event time."""
     work = work_path(spark, "account_segments")
     q = J.run_append(J.account_day_rows(_stream(spark, base, "ledger_account")),
                      f"{work}/table", f"{work}/checkpoint", partition_by=["day"],
