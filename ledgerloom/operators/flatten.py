@@ -44,11 +44,11 @@ def flatten_txn(txns: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     )
 
 
-def flatten_block_header(blocks: DataFrame) -> DataFrame:
+def flatten_block_header(blocks: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Raw block headers -> round, realtime, rewardslevel + header fields."""
     parsed = blocks.select("*", parsed_once(parse_block_header("header"), "_header"))
     return parsed.select(
-        "round", "realtime", "rewardslevel",
+        *keep, "round", "realtime", "rewardslevel",
         *[F.col(f"_header.{n}").alias(n) for n, _ in BLOCK_HEADER_FIELDS])
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.operators import graph as G
 from ledgerloom.functions.units import round_bucket
-from ledgerloom.operators.flatten import flatten_asset
+from ledgerloom.operators.flatten import flatten_asset, flatten_block_header
 from ledgerloom.schemas import FLAT_TXN_COLUMNS, business_key, log_schema
 from ledgerloom.session import work_path
 from ledgerloom.sinks.keyed import KeyedTable, latest_by_epoch, read_epochs
@@ -239,6 +239,28 @@ def stream_flatten_txn(spark: SparkSession, base: str) -> DataFrame:
     return out.select("cdc_lsn", "cdc_op", *FLAT_TXN_COLUMNS)
 
 
+def stream_flatten_block_header(spark: SparkSession, base: str) -> DataFrame:
+    """Flat header record of every distinct non-delete block change, from the stream."""
+    work = work_path(spark, "flat_block_stream")
+    q = J.run_flat_stream(_stream(spark, base, "ledger_block"), f"{work}/table",
+                          f"{work}/checkpoint", name="flat_block_stream",
+                          flatten=lambda df: flatten_block_header(df, keep=("cdc_lsn", "cdc_op")))
+    q.awaitTermination()
+    return read_epochs(spark, f"{work}/table").drop("epoch")
+
+
+def stream_flatten_asset(spark: SparkSession, base: str) -> DataFrame:
+    """Typed parameters of every distinct non-delete asset change, from the stream."""
+    work = work_path(spark, "flat_asset_stream")
+    q = J.run_flat_stream(_stream(spark, base, "ledger_asset"), f"{work}/table",
+                          f"{work}/checkpoint", name="flat_asset_stream",
+                          flatten=lambda df: flatten_asset(df, keep=("cdc_lsn", "cdc_op")))
+    q.awaitTermination()
+    out = read_epochs(spark, f"{work}/table").drop("epoch")
+    return out.select("cdc_lsn", "cdc_op", *[c for c in out.columns
+                                            if c not in ("cdc_lsn", "cdc_op")])
+
+
 def stream_round_counts(spark: SparkSession, base: str) -> DataFrame:
     """Running count of block records per round."""
     work = work_path(spark, "round_counts")

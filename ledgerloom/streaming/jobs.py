@@ -70,10 +70,17 @@ def flat_changes(changes: DataFrame) -> DataFrame:
 
 
 def run_flat_stream(stream: DataFrame, path: str, checkpoint: str,
-                    trigger: dict | None = None, name: str | None = None) -> StreamingQuery:
-    """One flat record per distinct non-delete change (copies once)."""
+                    trigger: dict | None = None, name: str | None = None,
+                    flatten: Callable[[DataFrame], DataFrame] | None = None) -> StreamingQuery:
+    """One flat record per distinct non-delete change (copies once).
+
+    ``flatten`` turns change rows into flat rows that keep cdc_lsn and
+    cdc_op; it defaults to the transaction flattening.
+    """
+    flatten = flatten or flat_changes
+
     def _batch(batch: DataFrame, epoch_id: int) -> None:
-        rows = flat_changes(batch.where(F.col("cdc_op") != "d"))
+        rows = flatten(batch.where(F.col("cdc_op") != "d"))
         epoch_append(batch.sparkSession, path, rows, epoch_id, dedupe_on=("cdc_lsn",))
     return _start(stream.writeStream.foreachBatch(_batch), checkpoint, trigger, name)
 
