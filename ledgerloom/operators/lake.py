@@ -39,11 +39,13 @@ def table_detail(spark: SparkSession, path: str) -> DataFrame:
 def compact_table(spark: SparkSession, src: str, dst: str,
                   partition_by: Sequence[str] = ("spark_partition",),
                   files_per_partition: int = 1) -> DataFrame:
-    """Rewrite a partitioned table to ``dst`` with at most n files per partition.
+    """Rewrite a partitioned table to a new location ``dst`` with at most n
+    files per partition.
 
     Rows are shuffled on the partition columns (plus a hash salt in
     0..n-1 when n > 1), so every partition value, or every (value, salt)
-    slice, is written by exactly one task. Returns the new table.
+    slice, is written by exactly one task. ``dst`` must not exist yet: the
+    source stays as it is and nothing is replaced. Returns the new table.
     """
     df = spark.read.parquet(src)
     cols = [F.col(c) for c in partition_by]
@@ -52,8 +54,7 @@ def compact_table(spark: SparkSession, src: str, dst: str,
         df = df.withColumn("_salt", salt).repartition(*cols, F.col("_salt")).drop("_salt")
     else:
         df = df.repartition(*cols)
-    df.write.mode("overwrite").option("partitionOverwriteMode", "static") \
-        .partitionBy(*partition_by).parquet(dst)
+    df.write.mode("errorifexists").partitionBy(*partition_by).parquet(dst)
     return spark.read.parquet(dst)
 
 
