@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.operators import graph as G
-from ledgerloom.functions.units import round_bucket
+from ledgerloom.functions.units import round_range
 from ledgerloom.operators.flatten import flatten_asset, flatten_block_header
 from ledgerloom.schemas import FLAT_TXN_COLUMNS, business_key, log_schema
 from ledgerloom.session import work_path
@@ -43,7 +43,7 @@ def _stream(spark: SparkSession, base: str, table: str) -> DataFrame:
 def keyed_table(spark: SparkSession, table: str, path: str) -> KeyedTable:
     """The keyed table of one change log; round-keyed tables bucket by round."""
     keys = business_key(table)
-    bucket = round_bucket("round") if keys[0] == "round" else None
+    bucket = round_range("round") if keys[0] == "round" else None
     return KeyedTable(spark, path, keys, bucket=bucket)
 
 
@@ -156,7 +156,7 @@ def graph_stream(spark: SparkSession, base: str, builders=None,
                  intra_col: str = "intraBlockTxNumber", name: str = "transaction_graph"):
     work = work_path(spark, name)
     edges = KeyedTable(spark, f"{work}/edges", ["round", "intra"],
-                       partition_by=["edge_type"], bucket=round_bucket("round"))
+                       partition_by=["edge_type"], bucket=round_range("round"))
     nodes = KeyedTable(spark, f"{work}/nodes", ["label", "id"])
     q = J.run_graph_stream(_stream(spark, base, "ledger_txn"), edges, nodes,
                            f"{work}/checkpoint", builders, intra_col, name=name)

@@ -100,7 +100,16 @@ class KeyedTable:
 
     def merge(self, changes: DataFrame, version: int) -> None:
         """Merge a batch of change rows and commit it as ``version``."""
-        new = latest_versions(changes, self.keys, self.order_col).withColumn(_BUCKET, self.bucket)
+        # The batch's newest versions are used three times (touched buckets,
+        # merge, write); they are batch-sized, so they are kept in memory.
+        new = (latest_versions(changes, self.keys, self.order_col)
+               .withColumn(_BUCKET, self.bucket).persist())
+        try:
+            self._merge(new, version)
+        finally:
+            new.unpersist()
+
+    def _merge(self, new: DataFrame, version: int) -> None:
         touched = sorted(r[0] for r in new.select(_BUCKET).distinct().collect())
         earlier = [v for v in self.versions() if v < version]
         manifest = self._manifest(earlier[-1]) if earlier else {}
@@ -116,7 +125,10 @@ class KeyedTable:
             merged = latest_versions(old.unionByName(new.select(*old.columns)),
                                      self.keys, self.order_col)
         out = self._version_path(version)
-        (merged.write.mode("overwrite").option("partitionOverwriteMode", "static")
+        # Rebalancing on the bucket gathers each bucket into few files; adaptive
+        # execution still splits a hot bucket (the newest rounds) over tasks.
+        (merged.hint("rebalance", _BUCKET)
+         .write.mode("overwrite").option("partitionOverwriteMode", "static")
          .partitionBy(_BUCKET, *self.partition_by).parquet(out))
         for b in touched:
             manifest[str(b)] = f"{out}/{_BUCKET}={b}"

@@ -88,16 +88,15 @@ def run_flat_stream(stream: DataFrame, path: str, checkpoint: str,
 EdgeBuilder = Callable[[DataFrame], DataFrame]
 
 
-def _edge_versions(batch: DataFrame, builders: dict[str, EdgeBuilder],
+def _edge_versions(flat: DataFrame, builders: dict[str, EdgeBuilder],
                    intra_col: str) -> DataFrame:
-    """Newest version per transaction of a batch and the edge it gives.
+    """The edge each transaction version gives, from flat version rows.
 
-    Versions that give no edge (other type, missing endpoint, delete) keep
-    a row with a null edge_type, which removes an earlier edge of that
-    transaction on merge.
+    ``flat`` holds the newest version per transaction of a batch, flattened,
+    with cdc_lsn and cdc_op. Versions that give no edge (other type, missing
+    endpoint, delete) keep a row with edge_type 'NONE', which removes an
+    earlier edge of that transaction on merge.
     """
-    versions = latest_versions(batch, ["round", "intra"])
-    flat = flat_changes(versions)
     edges = None
     for edge_type, build in builders.items():
         e = build(flat)
@@ -108,8 +107,7 @@ def _edge_versions(batch: DataFrame, builders: dict[str, EdgeBuilder],
                      F.col(intra_col).alias("_intra"), "fee",
                      F.to_json(F.struct(*props)).alias("properties"))
         edges = e if edges is None else edges.unionByName(e)
-    keys = versions.select("round", F.col("intra").cast("bigint").alias("intra"),
-                           "cdc_lsn", "cdc_op")
+    keys = flat.select("round", "intra", "cdc_lsn", "cdc_op")
     joined = keys.join(edges, (keys["round"] == edges["blockNumber"])
                        & (keys["intra"] == edges["_intra"]), "left")
     return joined.select("round", "intra", "cdc_lsn", "cdc_op",
@@ -149,9 +147,16 @@ def run_graph_stream(stream: DataFrame, edges: KeyedTable, nodes: KeyedTable,
     builders = builders or G.EDGE_BUILDERS
 
     def _batch(batch: DataFrame, epoch_id: int) -> None:
-        rows = _edge_versions(batch, builders, intra_col)
-        edges.merge(rows, epoch_id)
-        nodes.merge(_node_rows(rows), epoch_id)
+        # The batch's flat versions feed six edge builders and the delete
+        # markers; they are batch-sized and parsed once, then kept in memory.
+        flat = flat_changes(latest_versions(batch, ["round", "intra"])).persist()
+        rows = _edge_versions(flat, builders, intra_col).persist()
+        try:
+            edges.merge(rows, epoch_id)
+            nodes.merge(_node_rows(rows), epoch_id)
+        finally:
+            rows.unpersist()
+            flat.unpersist()
     return _start(stream.writeStream.foreachBatch(_batch), checkpoint, trigger, name)
 
 
