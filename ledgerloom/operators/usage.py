@@ -53,3 +53,29 @@ def app_call_round_stats(flat: DataFrame) -> DataFrame:
 
 def app_call_hist(flat: DataFrame, bins: int = 50) -> DataFrame:
     return linear_histogram(app_calls(flat), "round", bins)
+
+
+def account_activity(flat: DataFrame, blocks: DataFrame) -> DataFrame:
+    """Transactions sent and received per account and UTC day.
+
+    The day is that of the block's time (epoch seconds, counted in whole
+    UTC days, so no session time zone is involved). An account sends the
+    transactions it signs as sender and receives the payments and asset
+    transfers naming it as receiver; a transaction to oneself counts both
+    ways. Transactions of rounds without a block row have no time and drop
+    out. Each transaction becomes one row per role, and the grouped count
+    on (account, day) is combined map-side, so a very busy account is
+    counted in parts before its shuffle.
+    """
+    day = F.date_from_unix_date(F.floor(F.col("realtime") / 86400).cast("int"))
+    times = blocks.select("round", day.alias("day"))
+    roles = F.filter(F.array(
+        F.struct(F.col("txn_snd").alias("account"), F.lit(True).alias("sent")),
+        F.struct(F.coalesce("txn_rcv", "txn_arcv").alias("account"), F.lit(False).alias("sent"))),
+        lambda r: r["account"].isNotNull())
+    parts = (flat.select("round", F.explode(roles).alias("r"))
+             .join(times, "round")
+             .select("r.account", "day", "r.sent"))
+    return parts.groupBy("account", "day").agg(
+        F.count_if(F.col("sent")).alias("sent"),
+        F.count_if(~F.col("sent")).alias("received"))

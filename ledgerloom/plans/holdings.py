@@ -16,3 +16,8 @@ def asset_holder_stats(spark: SparkSession, base: str) -> DataFrame:
 def app_optin_counts(spark: SparkSession, base: str) -> DataFrame:
     """Current and closed opt-ins per application."""
     return H.app_optin_counts(current(spark, base, "ledger_app_optin"))
+
+
+def holder_concentration(spark: SparkSession, base: str) -> DataFrame:
+    """Share of each asset's held amount that its ten largest holders hold."""
+    return H.holder_concentration(current(spark, base, "ledger_holding"))

@@ -78,6 +78,7 @@ def gold_reports(s: dict[str, DataFrame]) -> tuple[dict, dict]:
         "shared_updaters": P.shared_updaters(G.application_call_edges(flat)),
         "small_payment_pairs": P.small_payment_pairs(pay),
         "degree_centrality": P.degree_centrality(nodes, pay),
+        "account_activity": U.account_activity(flat, s["blocks"]),
     }
     return history, current
 

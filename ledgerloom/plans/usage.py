@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerloom.operators import usage as U
-from ledgerloom.plans.inputs import apps, flat_txns, txns
+from ledgerloom.plans.inputs import apps, blocks, flat_txns, txns
 
 
 def tx_by_use_case(spark: SparkSession, base: str) -> DataFrame:
@@ -36,3 +36,8 @@ def app_call_round_stats(spark: SparkSession, base: str) -> DataFrame:
 def app_call_hist(spark: SparkSession, base: str) -> DataFrame:
     """Application calls over rounds, 50 bins."""
     return U.app_call_hist(flat_txns(spark, base))
+
+
+def account_activity(spark: SparkSession, base: str) -> DataFrame:
+    """Transactions sent and received per account and UTC day of block time."""
+    return U.account_activity(flat_txns(spark, base), blocks(spark, base))
