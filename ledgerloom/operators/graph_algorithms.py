@@ -3,18 +3,22 @@
 State is one narrow row per vertex; edges are collapsed once to weighted
 (src, dst) pairs, so parallel edges cost one row. Each iteration is a join
 of edges with vertex state on the edge source and a grouped sum on the edge
-target (combined map-side, so hubs are pre-aggregated). Lineage is cut with
-a reliable ``checkpoint()`` into the shared checkpoint folder, so a lost
+target (combined map-side, so hubs are pre-aggregated). The edge table is
+written once, bucketed on the join column, so the steps read it in place
+and only vertex state and the per-target sums move. Lineage is cut with a
+reliable ``checkpoint()`` into the shared checkpoint folder, so a lost
 executor never forces a replay of earlier iterations. Only scalars (vertex
 count, convergence measure) reach the driver.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerloom.session import checkpoint_root
+from ledgerloom.session import checkpoint_root, work_path
 
 
 def _cut(df: DataFrame) -> DataFrame:
@@ -22,6 +26,24 @@ def _cut(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def _stored_on(df: DataFrame, col: str, name: str) -> DataFrame:
+    """Write ``df`` under the shared work folder as a table bucketed on ``col``.
+
+    A bucketed scan reports hash partitioning on ``col`` with as many buckets
+    as shuffle partitions, which is also how a grouped result keyed on the
+    same values is laid out, so a join of the two on ``col`` moves neither
+    side; a checkpointed frame does not keep its partitioning, and the edge
+    side would be shuffled again in every step.
+    """
+    spark = df.sparkSession
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    table = f"ledgerloom_{name}_{uuid.uuid4().hex}"
+    # Rows are first laid out by bucket, so each write task writes one file.
+    (df.repartition(parts, col).write.bucketBy(parts, col)
+     .option("path", work_path(spark, name)).saveAsTable(table))
+    return spark.table(table)
+
+
 def edge_multiplicity(edges: DataFrame) -> DataFrame:
     """(src, dst, k): number of parallel edges per ordered pair."""
     return edges.groupBy("src", "dst").agg(F.count(F.lit(1)).alias("k"))
@@ -37,56 +59,64 @@ def pagerank(vertices: DataFrame, edges: DataFrame, reset: float = 0.15,
     p = c * (I - dM)^-1 1. The vector a = (I - dM)^-1 1 is the limit of
     a <- 1 + d*M*a, an iteration that uses the previous state once (a linear
     plan, one join and one grouped sum per step); p is a / sum(a), which
-    fixes c. Iteration stops when the relative L1 change of one step is
-    below ``tol``; lineage is cut every ``check_every`` steps.
+    fixes c.
+
+    Every step only raises a (the weights are not negative and a starts at
+    1), so the L1 change of a step is the growth of sum(a), and the growth
+    from a checkpointed state a_k is sum over edges of w * a_k(src) plus the
+    number of in-edge vertices, minus sum(a_k). Edge weights and state are
+    laid out by the source, so that check is a join that moves only the
+    state, and one scalar sum, without a second stored state. Iteration
+    stops when the relative change of one step is below ``tol``; lineage is
+    cut every ``check_every`` steps.
     """
     if vertices.limit(1).count() == 0:
         return vertices.select("id", F.lit(None).cast("double").alias("pagerank"))
-    spark = vertices.sparkSession
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     damp = 1.0 - reset
     mult = edge_multiplicity(edges)
     out = mult.groupBy("src").agg(F.sum("k").alias("_out"))
-    # Edge weights are stored hash-partitioned on the source, the side of the
+    # Edge weights are stored bucketed on the source, the side of the
     # per-step join that does not change; the step's one shuffle is the
     # grouped sum on the target.
-    weights = _cut(mult.join(out, "src")
-                   .select("src", "dst", (damp * F.col("k") / F.col("_out")).alias("w"))
-                   .repartition(parts, "src"))
+    weights = _stored_on(mult.join(out, "src")
+                         .select("src", "dst", (damp * F.col("k") / F.col("_out")).alias("w")),
+                         "src", "pagerank_weights")
     ids = vertices.select("id")
-    # State holds a(v) of vertices with in-edges only; any other vertex has
-    # a = 1 in every step, so the step needs no join with the vertex list.
-    a = _cut(weights.select(F.col("dst").alias("id"), F.lit(1.0).alias("a")).limit(0))
+    targets = weights.select("dst").distinct().count()
+
+    def as_source(state: DataFrame) -> DataFrame:
+        return state.select(F.col("id").alias("src"), "a")
 
     def step(state: DataFrame) -> DataFrame:
-        return (weights.join(state.select(F.col("id").alias("src"), "a"), "src", "left")
+        return (weights.join(as_source(state), "src", "left")
                 .groupBy(F.col("dst").alias("id"))
                 .agg((1.0 + F.sum(F.col("w") * F.coalesce("a", F.lit(1.0)))).alias("a")))
 
-    a = _iterate(a, step, max_iter, check_every, tol)
-    full = (ids.join(a, "id", "left")
-            .select("id", F.coalesce("a", F.lit(1.0)).alias("a")))
-    total = full.agg(F.sum("a").alias("_total"))
-    return full.crossJoin(F.broadcast(total)).select(
-        "id", (F.col("a") / F.col("_total")).alias("pagerank"))
+    def next_total(state: DataFrame) -> float:
+        inflow = (weights.join(as_source(state), "src", "left")
+                  .agg(F.sum(F.col("w") * F.coalesce("a", F.lit(1.0)))).first()[0])
+        return targets + (inflow or 0.0)
 
-
-def _iterate(a: DataFrame, step, max_iter: int, check_every: int, tol: float) -> DataFrame:
-    """Apply ``step`` until the relative L1 change of one step is below tol."""
+    # State holds a(v) of vertices with in-edges only; any other vertex has
+    # a = 1 in every step, so the step needs no join with the vertex list.
+    a = weights.select(F.col("dst").alias("id"), F.lit(1.0).alias("a")).limit(0)
     done = 0
     while done < max_iter:
         for _ in range(check_every - 1):
             a = step(a)
         prev = _cut(a)
-        a = _cut(step(prev))
+        a = step(prev)
         done += check_every
-        prev_a = F.coalesce("_prev", F.lit(1.0))
-        change = (a.join(prev.select("id", F.col("a").alias("_prev")), "id", "left")
-                  .agg((F.sum(F.abs(F.col("a") - prev_a)) / F.sum("a")).alias("r"))
-                  .first()["r"])
-        if change is not None and change < tol:
+        before = prev.agg(F.sum("a")).first()[0] or 0.0
+        after = next_total(prev)
+        if after == 0 or abs(after - before) / after < tol:
             break
-    return a
+    a = _cut(a)
+    full = (ids.join(a, "id", "left")
+            .select("id", F.coalesce("a", F.lit(1.0)).alias("a")))
+    total = full.agg(F.sum("a").alias("_total"))
+    return full.crossJoin(F.broadcast(total)).select(
+        "id", (F.col("a") / F.col("_total")).alias("pagerank"))
 
 
 def label_propagation(vertices: DataFrame, edges: DataFrame, rounds: int = 5) -> DataFrame:
@@ -99,8 +129,8 @@ def label_propagation(vertices: DataFrame, edges: DataFrame, rounds: int = 5) ->
     both = edges.where(F.col("src") != F.col("dst")).select(F.explode(F.array(
         F.struct(F.col("src").alias("a"), F.col("dst").alias("b")),
         F.struct(F.col("dst").alias("a"), F.col("src").alias("b")))).alias("e"))
-    nbrs = _cut(both.groupBy("e.a", "e.b").agg(F.count(F.lit(1)).alias("k"))
-                .repartition("b"))
+    nbrs = _stored_on(both.groupBy("e.a", "e.b").agg(F.count(F.lit(1)).alias("k")),
+                      "b", "label_neighbours")
     labels = _cut(vertices.select("id", F.col("id").alias("label")))
     for _ in range(rounds):
         votes = (nbrs.join(labels.select(F.col("id").alias("b"), "label"), "b")
@@ -139,7 +169,7 @@ def eigenvector_centrality(vertices: DataFrame, edges: DataFrame, max_iter: int
     n = vertices.count()
     if n == 0:
         return vertices.select("id", F.lit(None).cast("double").alias("score"))
-    mult = _cut(edge_multiplicity(edges).repartition("src"))
+    mult = _stored_on(edge_multiplicity(edges), "src", "eigenvector_edges")
     x = _cut(vertices.select("id", F.lit(1.0 / n).alias("x")))
     for _ in range(max_iter):
         inflow = (mult.join(x.select(F.col("id").alias("src"), "x"), "src")
