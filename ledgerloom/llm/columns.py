@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, functions as F
@@ -17,9 +18,14 @@ def filled(text: Column | str) -> Column:
     return F.coalesce(F.col(text) if isinstance(text, str) else text, F.lit(""))
 
 
+def without(text: Column, characters: str) -> Column:
+    """The text after deleting every one of the given characters."""
+    return reduce(lambda t, c: F.replace(t, F.lit(c), F.lit("")), characters, text)
+
+
 def without_space(text: Column) -> Column:
     """The text after deleting every ASCII white-space character."""
-    return reduce(lambda t, c: F.replace(t, F.lit(c), F.lit("")), _SPACE_CHARS, text)
+    return without(text, _SPACE_CHARS)
 
 
 def words(text: Column) -> Column:
@@ -27,6 +33,14 @@ def words(text: Column) -> Column:
     return F.array_remove(F.split(text, SPACE + "+"), "")
 
 
+def let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with the value computed once, however often ``use`` names it.
+
+    A lambda inside ``use`` would otherwise compute the value for each element.
+    """
+    return F.transform(F.array(value), use)[0]
+
+
 def stored(df: DataFrame, name: str) -> DataFrame:
     """``df`` written once to the shared work folder and read back.
 

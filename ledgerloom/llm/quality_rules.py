@@ -9,55 +9,209 @@ Short texts give noisy histograms, so each comparison has a least length.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
-from ledgerloom.llm.columns import SPACE, filled, without_space, words
+from ledgerloom.llm.columns import filled, let, without, without_space, words
 
-# Character classes, by the characters that belong to them.
+SYMBOLS = "#*$%&|<>"
+
+# Characters by class; what is left of a word's characters counts as letters.
 CLASSES = {
-    "lower": r"\p{Ll}",
-    "upper": r"\p{Lu}",
-    "digit": r"\p{Nd}",
-    "stop": r"[.,;:?'\x22()-]",
+    "upper": r"\P{Lu}+",
+    "digit": r"\P{Nd}+",
+    "stop": r"[^.,;:?'\x22()-]+",
+    "other": r"[\p{L}\p{M}\p{Nd}\x20\x09-\x0D.,;:?'\x22()-]+",
 }
 
 
 @dataclass(frozen=True)
 class Limits:
-    """Thresholds; distances lie between 0 and 1."""
+    """Thresholds. Distances lie between 0 and 1."""
 
     min_words: int = 50
     max_repeat_percent: int = 50
-    common_words: int = 20
-    class_distance: float = 0.25
+    class_distance: float = 0.33
     class_min_chars: int = 200
-    word_distance: float = 0.6
-    word_min_words: int = 100
+    common_words: int = 20
+    word_distance: float = 0.75
+    word_min_words: int = 80
+    # Languages with a reference of their own, the largest first; documents in
+    # any other language are compared with the reference over all documents.
+    languages: int = 200
+
+
+def duplicate_lines(text: Column) -> Column:
+    """Lines with a word that equal an earlier line."""
+    lines = F.filter(F.split(text, "\n"), lambda line: without_space(line) != "")
+    return let(lines, lambda x: F.size(x) - F.size(F.array_distinct(x)))
 
 
 def repeated_words(tokens: Column) -> Column:
     """Words inside three-word windows that occur twice or more in the text."""
-    windows = F.transform(F.sequence(F.lit(0), F.greatest(F.size(tokens) - 3, F.lit(0))),
-                          lambda i: F.xxhash64(F.get(tokens, i), F.get(tokens, i + 1),
-                                               F.get(tokens, i + 2)))
-    return F.when(F.size(tokens) >= 3, windows).otherwise(F.array().cast("array<bigint>"))
-
-
-def _covered(windows: Column) -> Column:
-    """Positions covered by repeated windows: a window covers three words, less
-    those that the next repeated window covers too."""
-    placed = F.sort_array(F.transform(windows, lambda h, i: F.struct(h.alias("h"), i.alias("i"))))
-    repeated = F.sort_array(F.transform(
-        F.filter(F.transform(placed, lambda x, k: F.struct(
-            x["i"].alias("i"),
-            (F.coalesce(F.get(placed, k - 1)["h"] == x["h"], F.lit(False))
-             | F.coalesce(F.get(placed, k + 1)["h"] == x["h"], F.lit(False))).alias("again"))),
-            lambda x: x["again"]), lambda x: x["i"]))
+    def windows(t: Column) -> Column:
+        return F.slice(F.transform(t, lambda w, i: F.xxhash64(w, F.get(t, i + 1), F.get(t, i + 2))),
+                       1, F.greatest(F.size(t) - 2, F.lit(0)))
+
+    def repeats(hashes: Column) -> Column:
+        return F.when(F.size(F.array_distinct(hashes)) == F.size(hashes), 0).otherwise(
+            let(F.array_sort(F.transform(hashes, lambda h, i: F.struct(h.alias("h"), i.alias("i")))),
+                _covered))
+
+    return let(tokens, lambda t: let(windows(t), repeats))
+
+
+def _covered(placed: Column) -> Column:
+    """Words under repeated windows, given all windows in order of their hash.
+
+    A window covers three words, less those that the one before it covers."""
+    def same(x: Column, at: Column) -> Column:
+        return F.coalesce(F.get(placed, at)["h"] == x["h"], F.lit(False))
+
+    starts = F.array_sort(F.transform(
+        F.filter(placed, lambda x, k: same(x, k - 1) | same(x, k + 1)), lambda x: x["i"]))
     return F.aggregate(
-        repeated, F.struct(F.lit(0).alias("n"), F.lit(-3).alias("last")),
+        starts, F.struct(F.lit(0).alias("n"), F.lit(-3).alias("last")),
         lambda s, i: F.struct((s["n"] + F.least(F.lit(3), i - s["last"])).alias("n"),
                               i.alias("last")),
         lambda s: s["n"])
+
+
+def class_counts(text: Column) -> Column:
+    """Characters in each class, letters first; white space is left out."""
+    counts = [F.char_length(F.regexp_replace(text, rest, "")) for rest in CLASSES.values()]
+    letters = F.char_length(without_space(text)) - sum(counts[1:], counts[0])
+    return F.array(*[c.cast("double") for c in (letters, *counts)])
+
+
+def _shares(counts: Column) -> Column:
+    return let(F.aggregate(counts, F.lit(0.0), lambda a, x: a + x),
+               lambda n: F.transform(counts, lambda x: F.when(n > 0, x / n).otherwise(0.0)))
+
+
+def distance(p: Column, q: Column) -> Column:
+    """Jensen-Shannon distance (square root of the divergence in bits) of two shares."""
+    def part(x: Column, y: Column) -> Column:
+        return F.when(x > 0, x * F.log2(2 * x / (x + y))).otherwise(0.0)
+
+    terms = F.zip_with(p, q, lambda x, y: (part(x, y) + part(y, x)) / 2)
+    return F.sqrt(F.greatest(F.aggregate(terms, F.lit(0.0), lambda a, x: a + x), F.lit(0.0)))
+
+
+def _plain_words(text: Column) -> Column:
+    """Lower-case words without the stops around them."""
+    return words(F.lower(F.regexp_replace(text, r"[.,;:?'\x22()]+", " ")))
+
+
+def references(docs: DataFrame, lang_col: str, text_col: str, limits: Limits) -> DataFrame:
+    """One row: ``known``, a map from language to its class shares, common
+    words and their shares. The key "" holds the reference over all documents.
+
+    It has at most ``languages + 1`` entries of ``common_words`` words.
+    """
+    text, lang = filled(text_col), F.coalesce(F.col(lang_col).cast("string"), F.lit(""))
+    classes = (docs.select(lang.alias("lang"), class_counts(text).alias("c"))
+               .groupBy("lang")
+               .agg(F.count("*").alias("docs"),
+                    *[F.sum(F.col("c")[i]).alias(f"c{i}") for i in range(len(CLASSES) + 1)]))
+    spoken = (docs.select(lang.alias("lang"), F.explode(_plain_words(text)).alias("word"))
+              .groupBy("lang", "word").agg(F.count("*").alias("n")))
+
+    def with_total(counts: DataFrame, keys: list[str], values: list[str]) -> DataFrame:
+        total = counts.where("lang != ''") if not keys else counts
+        sums = [F.sum(v).alias(v) for v in values]
+        everything = total.groupBy(*keys).agg(*sums) if keys else total.agg(*sums)
+        return (counts.where("lang != ''").select("lang", *keys, *values)
+                .unionByName(everything.select(F.lit("").alias("lang"), *keys, *values)))
+
+    names = [f"c{i}" for i in range(len(CLASSES) + 1)]
+    largest = classes.where("lang != ''").orderBy(F.desc("docs"), "lang").limit(limits.languages)
+    totals = classes.agg(*[F.coalesce(F.sum(c), F.lit(0.0)).alias(c) for c in names])
+    shares = (largest.select("lang", *names)
+              .unionByName(totals.select(F.lit("").alias("lang"), *names))
+              .select("lang", _shares(F.array(*names)).alias("classes")))
+    place = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("n"), "word"))
+    common = (with_total(spoken, ["word"], ["n"])
+              .withColumn("place", place).where(F.col("place") <= limits.common_words)
+              .groupBy("lang")
+              .agg(F.array_sort(F.collect_list(F.struct("place", "word", "n"))).alias("top"))
+              .select("lang", F.col("top.word").alias("common"),
+                      _shares(F.transform("top.n", lambda n: n.cast("double"))).alias("usual")))
+    return (shares.join(common, "lang", "left")
+            .agg(F.map_from_entries(F.collect_list(
+                F.struct("lang", F.struct("classes", "common", "usual")))).alias("known")))
+
+
+def _judged(docs: DataFrame, carried: Column, text_col: str, lang_col: str,
+            limits: Limits) -> DataFrame:
+    """``carried`` of every row, with its counts, distances and verdict."""
+    known = F.broadcast(references(docs, lang_col, text_col, limits))
+    lang = F.coalesce(F.col(lang_col).cast("string"), F.lit(""))
+    text = F.col("text")
+    measured = (
+        docs.select(carried.alias("carried"), filled(text_col).alias("text"), lang.alias("lang"))
+        .crossJoin(known)
+        .select("carried", F.coalesce(F.try_element_at("known", F.col("lang")),
+                                      F.try_element_at("known", F.lit(""))).alias("usual"),
+                let(words(text), lambda t: F.struct(
+                    F.size(t).cast("long").alias("n_words"),
+                    repeated_words(t).cast("long").alias("n_repeat_words"))).alias("w"),
+                F.char_length(without_space(text)).cast("long").alias("word_chars"),
+                (F.char_length(text) - F.char_length(without(text, SYMBOLS)))
+                .cast("long").alias("n_symbols"),
+                duplicate_lines(text).cast("long").alias("n_dup_lines"),
+                class_counts(text).alias("classes"), _plain_words(text).alias("plain")))
+    compared = measured.select(
+        "carried", "w.n_words", "word_chars", "n_symbols", "n_dup_lines", "w.n_repeat_words",
+        F.when(F.col("word_chars") >= limits.class_min_chars,
+               distance(_shares(F.col("classes")), F.col("usual.classes"))).alias("class_distance"),
+        F.when(F.col("w.n_words") >= limits.word_min_words,
+               _word_distance(F.col("plain"), F.col("usual"))).alias("word_distance"))
+    base_failed = ((F.col("n_words") < limits.min_words)
+                   | (100 * F.col("n_repeat_words")
+                      > limits.max_repeat_percent * F.col("n_words")))
+    usual = (F.coalesce(F.col("class_distance") <= limits.class_distance, F.lit(True))
+             & F.coalesce(F.col("word_distance") <= limits.word_distance, F.lit(True)))
+    return (compared.withColumn("base_failed", base_failed)
+            .withColumn("kept", ~F.col("base_failed") & usual))
+
+
+def quality(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
+            lang_col: str = "lang", limits: Limits = Limits()) -> DataFrame:
+    """One row per document: its counts, distances and verdict.
+
+    base_failed: fewer than ``min_words`` words, or more than
+    ``max_repeat_percent`` percent of them in repeated windows. kept: neither
+    that nor a distance above its limit. A distance is null for a text below
+    its least length, and then never rejects. A null text has no words; a
+    document without a language is compared with all documents.
+    """
+    return (_judged(docs, F.col(id_col), text_col, lang_col, limits)
+            .withColumnRenamed("carried", "doc_id"))
+
+
+def drop_low_quality(docs: DataFrame, text_col: str = "text", lang_col: str = "lang",
+                     limits: Limits = Limits()) -> DataFrame:
+    """The documents that the rules keep, with all their columns."""
+    return (_judged(docs, F.struct("*"), text_col, lang_col, limits)
+            .where("kept").select("carried.*"))
+
+
+def _word_distance(plain: Column, usual: Column) -> Column:
+    """Distance of the common words' shares in a text from the usual shares;
+    1 for a text without any of them."""
+    def compare(u: Column) -> Column:
+        hits = F.filter(plain, lambda w: F.array_contains(u["common"], w))
+        return let(hits, lambda h: F.when(F.size(h) == 0, 1.0).otherwise(distance(
+            _shares(F.transform(u["common"], lambda c: F.size(F.filter(h, lambda w: w == c))
+                                .cast("double"))), u["usual"])))
+
+    return let(usual, compare)
+
+
+def drop_low_quality(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
+                     lang_col: str = "lang", limits: Limits = Limits()) -> DataFrame:
+    """The documents that the rules keep, with all their columns."""
+    kept = quality(docs, id_col, text_col, lang_col, limits).where("kept").select("doc_id")
+    return docs.join(kept.distinct(), docs[id_col].eqNullSafe(kept["doc_id"]), "left_semi")
