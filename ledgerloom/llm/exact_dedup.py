@@ -8,32 +8,35 @@ of records; copies are combined before the shuffle, however many there are.
 The records are stored as an index. Its directory has 2**16 slots, addressed
 by the first bits of the key. A bucket starts with all slots and doubles its
 depth, which halves its slots, until it holds at most ``bucket_rows`` records.
-One task owns a bucket, that is, one range of keys, and writes it sorted.
+A bucket is a range of keys. One task owns it and writes it sorted.
 Documents then look up their record by key and digest.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window, functions as F
+from decimal import Decimal
+
+from pyspark.sql import Column, DataFrame, functions as F
 
 from ledgerloom.llm.columns import filled, stored, without_space
 
 DIRECTORY_BITS = 16
-BUCKET_ROWS = 1_000_000
+BUCKET_ROWS = 4096
 
-# A row's rank among equal texts in one number, so that a hash aggregate can
+# A row's rank among equal texts is one number, so that a hash aggregate can
 # keep the best: code points first, then the smaller id.
-_ID_SPAN = F.lit(2**64).cast("decimal(20,0)")
-_MAX_ID = F.lit(2**63 - 1)
+_ID_SPAN = Decimal(2**64)
+_MAX_ID = Decimal(2**63 - 1)
 
 
 def _rank(chars: Column, doc_id: Column) -> Column:
-    return (chars.cast("decimal(10,0)") * _ID_SPAN
-            + (_MAX_ID.cast("decimal(20,0)") - doc_id.cast("decimal(20,0)")))
+    return (chars.cast("decimal(10,0)") * F.lit(_ID_SPAN)
+            + F.coalesce(F.lit(_MAX_ID) - doc_id.cast("decimal(20,0)") + 1, F.lit(Decimal(0))))
 
 
 def _ranked_id(rank: Column) -> Column:
-    return (_MAX_ID.cast("decimal(20,0)") - rank % _ID_SPAN).cast("long")
+    below = rank % F.lit(_ID_SPAN)
+    return F.when(below > 0, (F.lit(_MAX_ID) + 1 - below).cast("long"))
 
 
 def _slot(key: Column) -> Column:
@@ -47,15 +50,14 @@ def directory(records: DataFrame, bucket_rows: int = BUCKET_ROWS) -> DataFrame:
     more than ``bucket_rows`` records; a single slot is never split further.
     """
     slots = records.groupBy(_slot(F.col("key")).alias("slot")).agg(F.count("*").alias("n"))
-    depth = F.lit(DIRECTORY_BITS)
-    for bits in range(DIRECTORY_BITS - 1, -1, -1):
-        prefix = F.shiftright("slot", DIRECTORY_BITS - bits)
-        held = F.sum("n").over(Window.partitionBy(prefix))
-        depth = F.when(held <= bucket_rows, bits).otherwise(depth)
-    return (slots.withColumn("depth", depth)
-            .select("slot", "depth",
-                    F.expr(f"shiftleft(shiftright(slot, {DIRECTORY_BITS} - depth),"
-                           f" {DIRECTORY_BITS} - depth)").alias("bucket")))
+    depths = F.explode(F.sequence(F.lit(0), F.lit(DIRECTORY_BITS))).alias("depth")
+    first = F.expr(f"shiftleft(shiftright(slot, {DIRECTORY_BITS} - depth), {DIRECTORY_BITS} - depth)")
+    doubled = slots.select("slot", "n", depths).withColumn("bucket", first)
+    fitting = (doubled.groupBy("depth", "bucket").agg(F.sum("n").alias("held"))
+               .where((F.col("held") <= bucket_rows) | (F.col("depth") == DIRECTORY_BITS)))
+    return (doubled.join(fitting, ["depth", "bucket"])
+            .groupBy("slot").agg(F.min(F.struct("depth", "bucket")).alias("owner"))
+            .select("slot", "owner.depth", "owner.bucket"))
 
 
 def build_index(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -72,7 +74,7 @@ def build_index(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     records = stored(records, "text-records")
     owners = F.broadcast(directory(records, bucket_rows))
     return stored(records.join(owners, _slot(F.col("key")) == F.col("slot"))
-                  .repartition("bucket").sortWithinPartitions("bucket", "key")
+                  .repartitionByRange("bucket").sortWithinPartitions("bucket", "key")
                   .select("bucket", "key", "digest", "keep_id", "group_size"), "text-index")
 
 
@@ -98,7 +100,7 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
 
 def drop_exact_duplicates(docs: DataFrame, id_col: str = "doc_id",
                           text_col: str = "text") -> DataFrame:
-    """The documents that stay, with all their columns; a repeated id stays once."""
+    """The documents that stay, with all their columns. Rows that repeat
+    an id all stay or all go."""
     staying = exact_duplicates(docs, id_col, text_col).where("kept").select("doc_id").distinct()
-    return (docs.join(staying, docs[id_col].eqNullSafe(staying["doc_id"]), "left_semi")
-            .dropDuplicates([id_col]))
+    return docs.join(staying, docs[id_col].eqNullSafe(staying["doc_id"]), "left_semi")
