@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, functions as F
 from ledgerloom.session import work_path
 
 SPACE = r"[\x20\x09-\x0D]"
-_SPACE_CHARS = " \t\n\x0b\x0c\r"
+SPACES = " \t\n\x0b\x0c\r"
 
 
 def filled(text: Column | str) -> Column:
@@ -25,7 +25,7 @@ def without(text: Column, characters: str) -> Column:
 
 def without_space(text: Column) -> Column:
     """The text after deleting every ASCII white-space character."""
-    return without(text, _SPACE_CHARS)
+    return without(text, SPACES)
 
 
 def words(text: Column) -> Column:

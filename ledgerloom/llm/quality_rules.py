@@ -13,16 +13,15 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
-from ledgerloom.llm.columns import filled, let, without, without_space, words
+from ledgerloom.llm.columns import SPACES, filled, let, stored, without, without_space, words
 
 SYMBOLS = "#*$%&|<>"
 
-# Characters by class; what is left of a word's characters counts as letters.
+# Everything but lower-case letters and white space, by class.
 CLASSES = {
     "upper": r"\P{Lu}+",
     "digit": r"\P{Nd}+",
     "stop": r"[^.,;:?'\x22()-]+",
-    "other": r"[\p{L}\p{M}\p{Nd}\x20\x09-\x0D.,;:?'\x22()-]+",
 }
 
 
@@ -35,7 +34,7 @@ class Limits:
     class_distance: float = 0.33
     class_min_chars: int = 200
     common_words: int = 20
-    word_distance: float = 0.75
+    word_distance: float = 0.8
     word_min_words: int = 80
     # Languages with a reference of their own, the largest first; documents in
     # any other language are compared with the reference over all documents.
@@ -44,7 +43,7 @@ class Limits:
 
 def duplicate_lines(text: Column) -> Column:
     """Lines with a word that equal an earlier line."""
-    lines = F.filter(F.split(text, "\n"), lambda line: without_space(line) != "")
+    lines = F.filter(F.split(text, "\n"), lambda line: F.btrim(line, F.lit(SPACES)) != "")
     return let(lines, lambda x: F.size(x) - F.size(F.array_distinct(x)))
 
 
@@ -78,11 +77,17 @@ def _covered(placed: Column) -> Column:
         lambda s: s["n"])
 
 
-def class_counts(text: Column) -> Column:
-    """Characters in each class, letters first; white space is left out."""
-    counts = [F.char_length(F.regexp_replace(text, rest, "")) for rest in CLASSES.values()]
-    letters = F.char_length(without_space(text)) - sum(counts[1:], counts[0])
-    return F.array(*[c.cast("double") for c in (letters, *counts)])
+def marked(text: Column) -> Column:
+    """The text without its lower-case letters and white space: a small part."""
+    return F.regexp_replace(text, r"[\p{Ll}\x20\x09-\x0D]+", "")
+
+
+def class_counts(word_chars: Column, marks: Column) -> Column:
+    """Characters outside white space by class: lower-case, the classes, the rest."""
+    counts = [F.char_length(F.regexp_replace(marks, rest, "")) for rest in CLASSES.values()]
+    held = F.char_length(marks)
+    return F.array(*[c.cast("double") for c in
+                     (word_chars - held, *counts, held - sum(counts[1:], counts[0]))])
 
 
 def _shares(counts: Column) -> Column:
@@ -99,42 +104,34 @@ def distance(p: Column, q: Column) -> Column:
     return F.sqrt(F.greatest(F.aggregate(terms, F.lit(0.0), lambda a, x: a + x), F.lit(0.0)))
 
 
-def _plain_words(text: Column) -> Column:
-    """Lower-case words without the stops around them."""
-    return words(F.lower(F.regexp_replace(text, r"[.,;:?'\x22()]+", " ")))
-
-
 def references(docs: DataFrame, lang_col: str, text_col: str, limits: Limits) -> DataFrame:
     """One row: ``known``, a map from language to its class shares, common
-    words and their shares. The key "" holds the reference over all documents.
+    words and their shares. The key "" holds the reference for all languages.
 
     It has at most ``languages + 1`` entries of ``common_words`` words.
     """
     text, lang = filled(text_col), F.coalesce(F.col(lang_col).cast("string"), F.lit(""))
-    classes = (docs.select(lang.alias("lang"), class_counts(text).alias("c"))
-               .groupBy("lang")
-               .agg(F.count("*").alias("docs"),
-                    *[F.sum(F.col("c")[i]).alias(f"c{i}") for i in range(len(CLASSES) + 1)]))
-    spoken = (docs.select(lang.alias("lang"), F.explode(_plain_words(text)).alias("word"))
-              .groupBy("lang", "word").agg(F.count("*").alias("n")))
-
-    def with_total(counts: DataFrame, keys: list[str], values: list[str]) -> DataFrame:
-        total = counts.where("lang != ''") if not keys else counts
-        sums = [F.sum(v).alias(v) for v in values]
-        everything = total.groupBy(*keys).agg(*sums) if keys else total.agg(*sums)
-        return (counts.where("lang != ''").select("lang", *keys, *values)
-                .unionByName(everything.select(F.lit("").alias("lang"), *keys, *values)))
-
-    names = [f"c{i}" for i in range(len(CLASSES) + 1)]
-    largest = classes.where("lang != ''").orderBy(F.desc("docs"), "lang").limit(limits.languages)
-    totals = classes.agg(*[F.coalesce(F.sum(c), F.lit(0.0)).alias(c) for c in names])
-    shares = (largest.select("lang", *names)
-              .unionByName(totals.select(F.lit("").alias("lang"), *names))
-              .select("lang", _shares(F.array(*names)).alias("classes")))
-    place = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("n"), "word"))
-    common = (with_total(spoken, ["word"], ["n"])
-              .withColumn("place", place).where(F.col("place") <= limits.common_words)
-              .groupBy("lang")
+    names = [f"c{i}" for i in range(len(CLASSES) + 2)]
+    counts = let(marked(text), lambda m: class_counts(F.char_length(without_space(text)), m))
+    classes = stored(docs.select(lang.alias("lang"), counts.alias("c")).groupBy("lang")
+                     .agg(F.count("*").alias("docs"),
+                          *[F.sum(F.col("c")[i]).alias(c) for i, c in enumerate(names)]),
+                     "classes")
+    shares = _with_all(
+        classes.where("lang != ''").orderBy(F.desc("docs"), "lang").limit(limits.languages),
+        classes.agg(*[F.coalesce(F.sum(c), F.lit(0.0)).alias(c) for c in names]), names
+    ).select("lang", _shares(F.array(*names)).alias("classes"))
+
+    def top(words: DataFrame) -> DataFrame:
+        place = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("n"), "word"))
+        return words.withColumn("place", place).where(F.col("place") <= limits.common_words)
+
+    spoken = stored(top(docs.select(lang.alias("lang"), F.explode(words(text)).alias("word"))
+                        .groupBy("lang", "word").agg(F.count("*").alias("n"))), "common-words")
+    # The common words of all languages are among those of each.
+    either = _with_all(spoken.where("lang != ''"),
+                       spoken.groupBy("word").agg(F.sum("n").alias("n")), ["word", "n"])
+    common = (top(either).groupBy("lang")
               .agg(F.array_sort(F.collect_list(F.struct("place", "word", "n"))).alias("top"))
               .select("lang", F.col("top.word").alias("common"),
                       _shares(F.transform("top.n", lambda n: n.cast("double"))).alias("usual")))
@@ -143,6 +140,23 @@ def references(docs: DataFrame, lang_col: str, text_col: str, limits: Limits) ->
                 F.struct("lang", F.struct("classes", "common", "usual")))).alias("known")))
 
 
+def _with_all(by_language: DataFrame, together: DataFrame, columns: list[str]) -> DataFrame:
+    return (by_language.select("lang", *columns)
+            .unionByName(together.select(F.lit("").alias("lang"), *columns)))
+
+
+def _word_distance(tokens: Column, usual: Column) -> Column:
+    """Distance of the common words' shares in a text from the usual shares;
+    1 for a text without any of them."""
+    def compare(u: Column) -> Column:
+        counts = F.transform(u["common"], lambda word: (
+            F.size(tokens) - F.size(F.array_remove(tokens, word))).cast("double"))
+        return let(counts, lambda n: F.when(F.forall(n, lambda x: x == 0), 1.0)
+                   .otherwise(distance(_shares(n), u["usual"])))
+
+    return let(usual, compare)
+
+
 def _judged(docs: DataFrame, carried: Column, text_col: str, lang_col: str,
             limits: Limits) -> DataFrame:
     """``carried`` of every row, with its counts, distances and verdict."""
@@ -152,22 +166,29 @@ def _judged(docs: DataFrame, carried: Column, text_col: str, lang_col: str,
     measured = (
         docs.select(carried.alias("carried"), filled(text_col).alias("text"), lang.alias("lang"))
         .crossJoin(known)
-        .select("carried", F.coalesce(F.try_element_at("known", F.col("lang")),
-                                      F.try_element_at("known", F.lit(""))).alias("usual"),
+        .withColumn("usual", F.coalesce(F.try_element_at("known", F.col("lang")),
+                                        F.try_element_at("known", F.lit(""))))
+        .select("carried", "usual",
                 let(words(text), lambda t: F.struct(
                     F.size(t).cast("long").alias("n_words"),
-                    repeated_words(t).cast("long").alias("n_repeat_words"))).alias("w"),
-                F.char_length(without_space(text)).cast("long").alias("word_chars"),
-                (F.char_length(text) - F.char_length(without(text, SYMBOLS)))
-                .cast("long").alias("n_symbols"),
-                duplicate_lines(text).cast("long").alias("n_dup_lines"),
-                class_counts(text).alias("classes"), _plain_words(text).alias("plain")))
-    compared = measured.select(
-        "carried", "w.n_words", "word_chars", "n_symbols", "n_dup_lines", "w.n_repeat_words",
-        F.when(F.col("word_chars") >= limits.class_min_chars,
-               distance(_shares(F.col("classes")), F.col("usual.classes"))).alias("class_distance"),
-        F.when(F.col("w.n_words") >= limits.word_min_words,
-               _word_distance(F.col("plain"), F.col("usual"))).alias("word_distance"))
+                    repeated_words(t).cast("long").alias("n_repeat_words"),
+                    F.when(F.size(t) >= limits.word_min_words, _word_distance(t, F.col("usual")))
+                    .alias("distance"))).alias("w"),
+                let(marked(text), lambda m: F.struct(
+                    (F.char_length(m) - F.char_length(without(m, SYMBOLS)))
+                    .cast("long").alias("n_symbols"),
+                    class_counts(F.char_length(without_space(text)), m).alias("classes"))
+                    ).alias("m"),
+                duplicate_lines(text).cast("long").alias("n_dup_lines")))
+    word_chars = F.aggregate("m.classes", F.lit(0.0), lambda a, x: a + x).cast("long")
+    compared = (
+        measured.withColumn("word_chars", word_chars)
+        .select("carried", "w.n_words", "word_chars", "m.n_symbols", "n_dup_lines",
+                "w.n_repeat_words",
+                F.when(F.col("word_chars") >= limits.class_min_chars,
+                       distance(_shares(F.col("m.classes")), F.col("usual.classes")))
+                .alias("class_distance"),
+                F.col("w.distance").alias("word_distance")))
     base_failed = ((F.col("n_words") < limits.min_words)
                    | (100 * F.col("n_repeat_words")
                       > limits.max_repeat_percent * F.col("n_words")))
@@ -196,22 +217,3 @@ def drop_low_quality(docs: DataFrame, text_col: str = "text", lang_col: str = "l
     """The documents that the rules keep, with all their columns."""
     return (_judged(docs, F.struct("*"), text_col, lang_col, limits)
             .where("kept").select("carried.*"))
-
-
-def _word_distance(plain: Column, usual: Column) -> Column:
-    """Distance of the common words' shares in a text from the usual shares;
-    1 for a text without any of them."""
-    def compare(u: Column) -> Column:
-        hits = F.filter(plain, lambda w: F.array_contains(u["common"], w))
-        return let(hits, lambda h: F.when(F.size(h) == 0, 1.0).otherwise(distance(
-            _shares(F.transform(u["common"], lambda c: F.size(F.filter(h, lambda w: w == c))
-                                .cast("double"))), u["usual"])))
-
-    return let(usual, compare)
-
-
-def drop_low_quality(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                     lang_col: str = "lang", limits: Limits = Limits()) -> DataFrame:
-    """The documents that the rules keep, with all their columns."""
-    kept = quality(docs, id_col, text_col, lang_col, limits).where("kept").select("doc_id")
-    return docs.join(kept.distinct(), docs[id_col].eqNullSafe(kept["doc_id"]), "left_semi")
