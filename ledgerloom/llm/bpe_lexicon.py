@@ -16,26 +16,31 @@ from itertools import chain
 import numpy as np
 import pyarrow as pa
 from pyspark import SparkFiles
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, StructType
 
 from ledgerloom.llm.byte_bpe import Splitter, Vocabulary, merge
-from ledgerloom.llm.columns import filled
+from ledgerloom.llm.columns import filled, stored
 from ledgerloom.session import work_path
 
 LEXICON_WORDS = 50_000
-# Words that a task remembers before it starts anew, and characters that it
-# encodes at a time.
-REMEMBERED = 300_000
-CHUNK_CHARS = 1_000_000
+# Words that a task remembers before it starts anew, and rows and characters that
+# it works on at a time.
+REMEMBERED = 250_000
+CHUNK_ROWS = 256
+CHUNK_CHARS = 500_000
 
 
 def frequent_words(docs: DataFrame, text_col: str = "text", limit: int = LEXICON_WORDS) -> list[str]:
-    """The most frequent words of letters, with the space before them, in order."""
-    counts = (docs.select(F.explode(F.regexp_extract_all(text_col, F.lit(r" ?\p{L}+"), 0))
-                          .alias("word"))
-              .groupBy("word").agg(F.count("*").alias("n")))
-    return [r["word"] for r in counts.orderBy(F.desc("n"), "word").limit(limit).collect()]
+    """The most frequent words of letters, with the space before them: at most
+    ``limit``, and all that are as frequent as the last of them."""
+    words = F.explode(F.regexp_extract_all(text_col, F.lit(r" ?\p{L}+"), 0)).alias("word")
+    counts = stored(docs.select(words).groupBy("word").agg(F.count("*").alias("n"))
+                    .where("n > 1"), "word-counts")
+    more = F.sum("words").over(Window.orderBy(F.desc("n")))
+    least = (counts.groupBy("n").agg(F.count("*").alias("words")).withColumn("held", more)
+             .where(F.col("held") <= limit).agg(F.min("n")).first()[0])
+    return [] if least is None else [r["word"] for r in counts.where(F.col("n") >= least).collect()]
 
 
 class Lexicon:
@@ -154,6 +159,12 @@ class Encoder:
         return [np.fromiter(chain.from_iterable(map(get, w)), np.int32) for w in words]
 
 
+def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for start in range(0, batch.num_rows, CHUNK_ROWS):
+            yield batch.slice(start, CHUNK_ROWS)
+
+
 def _chunks(texts: list[str]) -> Iterator[slice]:
     """Slices of about CHUNK_CHARS characters, of one text at least."""
     start = size = 0
@@ -179,7 +190,7 @@ def encode_texts(docs: DataFrame, vocabulary: Vocabulary, id_col: str = "doc_id"
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = Encoder(shared.value, Lexicon(np.memmap(SparkFiles.get(name), "<i8", "r")))
-        for batch in batches:
+        for batch in _slices(batches):
             texts = batch.column(1).to_pylist()
             for part in _chunks(texts):
                 ids = encoder.encode(texts[part])
@@ -201,7 +212,7 @@ def decode_ids(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         piece = shared.value.__getitem__
-        for batch in batches:
+        for batch in _slices(batches):
             ids = batch.column(batch.schema.get_field_index("ids"))
             texts = [b"".join(map(piece, i.values.to_numpy().tolist())).decode("utf-8", "replace")
                      if i.is_valid else None for i in ids]
