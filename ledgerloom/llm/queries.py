@@ -75,7 +75,8 @@ def classified_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     its text, its source and the language section of its source. Documents that
     are more likely bad or toxic than not aren't kept."""
     docs = _table(spark, base_dir, "documents")
-    labelled = docs.join(_table(spark, base_dir, "labels"), "doc_id")
+    labelled = site_quality.training_sample(docs.select("doc_id", "text"),
+                                            _table(spark, base_dir, "labels"))
     good, toxic = (
         site_quality.classify(docs, site_quality.train(labelled, "text", label),
                               ["source", "lang"])

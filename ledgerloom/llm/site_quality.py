@@ -26,8 +26,9 @@ from ledgerloom.llm.columns import stored
 
 ALWAYS = "always\n"
 MARKS = re.compile(r"[^\w\s]+")
-# Features that the classifier uses.
+# Features that the classifier uses, and labelled documents that it learns from.
 FEATURES = 4000
+TRAINING_ROWS = 50_000
 # Different features that a task counts before it passes them on.
 COUNTED = 200_000
 
@@ -47,6 +48,14 @@ def features(text: str | None) -> set[str]:
     return found
 
 
+def training_sample(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id",
+                    limit: int = TRAINING_ROWS) -> DataFrame:
+    """Documents with their labels, stored: all labelled ones, or if there are more
+    than ``limit``, so many of them at random. The labels joined are no more either."""
+    chosen = labels.orderBy(F.xxhash64(id_col), id_col).limit(limit)
+    return stored(docs.join(F.broadcast(chosen), id_col), "training-sample")
+
+
 def train(labelled: DataFrame, text_col: str, label_col: str,
           limit: int = FEATURES) -> dict[str, float]:
     """Log-odds weight of each telling feature; "" has the log odds of the base rate.
