@@ -31,8 +31,8 @@ def base_counts(text):
 
 
 def prose(rng, n):
-    return " ".join(rng.choices(["the", "of", "and", "a", "to", "".join(rng.choices(
-        "abcdefghij", k=7)), "".join(rng.choices("klmnop", k=5)) + ","], k=n))
+    return " ".join(rng.choice(["the", "of", "and", "a", "to"]) if rng.random() < 0.4
+                    else "".join(rng.choices("abcdefghij", k=7)) for _ in range(n))
 
 
 def test_counts_and_verdicts(documents):
