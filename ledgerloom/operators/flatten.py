@@ -79,7 +79,7 @@ def payload_problems(current_txns: DataFrame) -> DataFrame:
     top = current_txns.withColumn("_top", json_object_or_null("txn"))
     inner = F.col("_top").getItem("txn")
     reason = (F.when(F.col("_top").isNull(), "invalid_json")
-              .when(inner.isNull() | ~F.ltrim(inner).startswith("{"), "missing_txn"))
+              .when(json_object_or_null(inner).isNull(), "missing_txn"))
     return (top.withColumn("reason", reason)
             .where(F.col("reason").isNotNull())
             .select("round", "intra", "txid", "cdc_lsn", "txn", "reason"))
@@ -89,7 +89,7 @@ def valid_payloads(current_txns: DataFrame) -> DataFrame:
     """The complement of ``payload_problems``: rows safe to flatten."""
     top = json_object_or_null("txn")
     inner = top.getItem("txn")
-    return current_txns.where(top.isNotNull() & F.ltrim(inner).startswith("{"))
+    return current_txns.where(json_object_or_null(inner).isNotNull())
 
 
 __all__ = ["flatten_txn", "flatten_block_header", "flatten_asset",

@@ -111,6 +111,8 @@ def pagerank(vertices: DataFrame, edges: DataFrame, reset: float = 0.15,
         after = next_total(prev)
         if after == 0 or abs(after - before) / after < tol:
             break
+    else:
+        raise RuntimeError(f"PageRank has not converged after {max_iter} steps")
     a = _cut(a)
     full = (ids.join(a, "id", "left")
             .select("id", F.coalesce("a", F.lit(1.0)).alias("a")))

@@ -88,13 +88,13 @@ def log_histogram(values: DataFrame, col: str, n_edges: int,
                   mean_as: str | None = None) -> DataFrame:
     """n_edges log-spaced edges from min to max + hi_offset (n_edges-1 bins).
 
-    When min equals max the edges run from min-0.5 to min+0.5 in equal
+    When min equals max + hi_offset the edges run from min-0.5 to min+0.5 in equal
     steps. Values must be positive.
     """
     m = n_edges - 1
     v = _prepare(values, col, series).where(F.col("_x") > 0)
     extra_aggs = [F.avg("_x").alias(mean_as)] if mean_as else []
-    degenerate = F.col("_min") == F.col("_max")
+    degenerate = F.col("_min") == F.col("_max") + hi_offset
     a = F.log10(F.col("_min"))
     b = F.log10(F.col("_max") + hi_offset)
     stats = (_stats(v, extra_aggs).withColumn("_deg", degenerate)

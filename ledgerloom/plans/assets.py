@@ -6,13 +6,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerloom.operators import assets as S
 from ledgerloom.plans.inputs import blocks, flat_assets
+from ledgerloom.sinks.tables import recorded
 
 
+@recorded
 def asset_overview(spark: SparkSession, base: str) -> DataFrame:
     """Unique tokens, fungible tokens and destroyed assets, with the newest creation round."""
     return S.asset_overview(flat_assets(spark, base))
 
 
+@recorded
 def token_creation_times(spark: SparkSession, base: str) -> DataFrame:
     """Unique and fungible tokens with the block time of their creation round."""
     return S.token_creation_times(flat_assets(spark, base), blocks(spark, base))

@@ -6,13 +6,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerloom.operators import accounts as A
 from ledgerloom.plans.inputs import accounts
+from ledgerloom.sinks.tables import recorded
 
 
+@recorded
 def total_balance(spark: SparkSession, base: str) -> DataFrame:
     """Sum of all current balances (exact and in coins), account count and newest creation round."""
     return A.total_balance(accounts(spark, base))
 
 
+@recorded
 def balance_snapshot(spark: SparkSession, base: str) -> DataFrame:
     """Current balance of every account, zero balances included."""
     return A.balance_snapshot(accounts(spark, base))
@@ -28,6 +31,7 @@ def balance_hist_nonzero(spark: SparkSession, base: str) -> DataFrame:
     return A.balance_hist_nonzero(accounts(spark, base))
 
 
+@recorded
 def top_holders(spark: SparkSession, base: str) -> DataFrame:
     """The ten largest balances and their share of all coins."""
     return A.top_holders(accounts(spark, base))
@@ -53,11 +57,13 @@ def top_reward_accounts(spark: SparkSession, base: str) -> DataFrame:
     return A.top_reward_accounts(accounts(spark, base))
 
 
+@recorded
 def staker_count(spark: SparkSession, base: str) -> DataFrame:
     """Number of accounts that ever earned rewards, with their newest creation round."""
     return A.staker_count(accounts(spark, base))
 
 
+@recorded
 def staker_rewards(spark: SparkSession, base: str) -> DataFrame:
     """Every staker with its total rewards."""
     return A.staker_rewards(accounts(spark, base))
@@ -68,6 +74,7 @@ def reward_hist(spark: SparkSession, base: str) -> DataFrame:
     return A.reward_hist(accounts(spark, base))
 
 
+@recorded
 def top_stakers(spark: SparkSession, base: str) -> DataFrame:
     """The ten largest stakers with their share of all rewards."""
     return A.top_stakers(accounts(spark, base))

@@ -9,6 +9,7 @@ from ledgerloom.operators import graph as G
 from ledgerloom.operators import graph_algorithms as GA
 from ledgerloom.operators import patterns as P
 from ledgerloom.plans.inputs import account_nodes, flat_txns, payments, txns
+from ledgerloom.sinks.tables import recorded
 
 
 def payment_edges(spark: SparkSession, base: str) -> DataFrame:
@@ -92,27 +93,32 @@ def transfers_from_json(spark: SparkSession, base: str) -> DataFrame:
                     F.col("_p.txn.rcv").alias("rcv"), F.col("_p.txn.amt").alias("amt")))
 
 
+@recorded
 def large_payment_chain(spark: SparkSession, base: str,
                         min_amount: int = 100_000_000_000) -> DataFrame:
     """Senders of large payments whose receiver passes a large payment on."""
     return P.large_payment_chain(payments(spark, base), min_amount)
 
 
+@recorded
 def many_asset_transfers(spark: SparkSession, base: str) -> DataFrame:
     """Asset transfers between distinct accounts per sender."""
     return P.many_asset_transfers(G.asset_transfer_edges(flat_txns(spark, base)))
 
 
+@recorded
 def asset_creators(spark: SparkSession, base: str) -> DataFrame:
     """Asset creations per account."""
     return P.asset_creators(G.asset_config_edges(flat_txns(spark, base)))
 
 
+@recorded
 def shared_updaters(spark: SparkSession, base: str) -> DataFrame:
     """Applications updated by more than one account, with those accounts."""
     return P.shared_updaters(G.application_call_edges(flat_txns(spark, base)))
 
 
+@recorded
 def small_payment_pairs(spark: SparkSession, base: str, max_amount: int = 100_000,
                         min_count: int = 100) -> DataFrame:
     """Sender-receiver pairs with many small payments."""
@@ -130,12 +136,14 @@ def payment_projection_counts(spark: SparkSession, base: str) -> DataFrame:
     return P.payment_projection_counts(account_nodes(flat), G.payment_edges(flat))
 
 
+@recorded
 def degree_centrality(spark: SparkSession, base: str, top: int = 50) -> DataFrame:
     """The 50 accounts with the most outgoing payments."""
     flat = flat_txns(spark, base)
     return P.degree_centrality(account_nodes(flat), G.payment_edges(flat), top)
 
 
+@recorded
 def eigenvector_centrality(spark: SparkSession, base: str, top: int = 10) -> DataFrame:
     """The 10 accounts with the highest eigenvector centrality."""
     flat = flat_txns(spark, base)

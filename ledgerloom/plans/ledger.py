@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from ledgerloom.operators import flatten as FL
 from ledgerloom.operators import quality as Q
 from ledgerloom.plans.inputs import blocks, current, flat_txns, txns
+from ledgerloom.sinks.tables import recorded
 from ledgerloom.schemas import CHANGE_LOGS
 from ledgerloom.sources.tables import read_change_log
 
@@ -34,6 +35,7 @@ def compact_txn_records(spark: SparkSession, base: str) -> DataFrame:
     return FL.compact_records(flat_txns(spark, base))
 
 
+@recorded
 def txn_payload_quarantine(spark: SparkSession, base: str) -> DataFrame:
     """Current transactions whose payload cannot be read, with the reason."""
     return FL.payload_problems(txns(spark, base))

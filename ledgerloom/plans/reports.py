@@ -25,7 +25,7 @@ from ledgerloom.operators import staking as K
 from ledgerloom.operators import usage as U
 from ledgerloom.plans import inputs as I
 from ledgerloom.sinks.keyed import KeyedTable
-from ledgerloom.sinks.tables import append_edges, append_history, overwrite_current, write_table
+from ledgerloom.sinks.tables import write_edges, append_history, overwrite_current, write_table
 
 SILVER_PARTITIONS = {"flat_txns": ["typeenum"]}
 
@@ -101,7 +101,7 @@ def build_reports(spark: SparkSession, base: str, out: str) -> dict[str, DataFra
 def build_graph(spark: SparkSession, flat: DataFrame, out: str, version: int) -> None:
     """Append the six edge kinds and merge the nodes they touch."""
     for edge_type, build in G.EDGE_BUILDERS.items():
-        append_edges(build(flat), f"{out}/graph/edges", edge_type)
+        write_edges(build(flat), f"{out}/graph/edges", edge_type)
     KeyedTable(spark, f"{out}/graph/nodes", ["label", "id"], order_col="label") \
         .merge(G.graph_nodes(flat), version)
 

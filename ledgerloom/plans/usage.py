@@ -6,8 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerloom.operators import usage as U
 from ledgerloom.plans.inputs import apps, blocks, flat_txns, txns
+from ledgerloom.sinks.tables import recorded
 
 
+@recorded
 def tx_by_use_case(spark: SparkSession, base: str) -> DataFrame:
     """Current transactions per use case, with the newest round."""
     return U.tx_by_use_case(txns(spark, base))
@@ -18,11 +20,13 @@ def tx_by_type(spark: SparkSession, base: str) -> DataFrame:
     return U.tx_by_type(flat_txns(spark, base))
 
 
+@recorded
 def app_count(spark: SparkSession, base: str) -> DataFrame:
     """Number of applications, with the newest creation round."""
     return U.app_count(apps(spark, base))
 
 
+@recorded
 def app_call_by_use_case(spark: SparkSession, base: str) -> DataFrame:
     """Application calls per call use case, with the newest application round."""
     return U.app_call_by_use_case(flat_txns(spark, base), apps(spark, base))

@@ -12,9 +12,8 @@ per key there, and writes those buckets into a new version folder
 holds its current rows, so untouched buckets are neither read nor copied:
 the cost of a merge follows the batch, not the table. A version counts once
 its ``_COMMITTED`` marker is written (after the data, the manifest and the
-key check). When the manifest would point into more than ``max_roots``
-version folders, the merge folds all buckets into its own version, so a read
-stays a union of a few scans. Version numbers are streaming epoch ids, so a replayed epoch
+key check). ``compact`` is a job of its own that gathers all buckets in one
+version, so that reads stay a union of a few scans. Version numbers are streaming epoch ids, so a replayed epoch
 rewrites its own folder from the same predecessor: the merge is idempotent.
 Folders are never rewritten while readable, and old versions stay until
 removed by whoever owns the table.
@@ -50,8 +49,7 @@ def hash_bucket(keys: Sequence[str], buckets: int = DEFAULT_BUCKETS) -> Column:
 class KeyedTable:
     def __init__(self, spark: SparkSession, path: str, keys: Sequence[str],
                  order_col: str = "cdc_lsn", partition_by: Sequence[str] = (),
-                 check_unique: bool = True, bucket: Column | None = None,
-                 max_roots: int = 32):
+                 check_unique: bool = True, bucket: Column | None = None):
         self.spark = spark
         self.path = path.rstrip("/")
         self.keys = list(keys)
@@ -59,7 +57,6 @@ class KeyedTable:
         self.partition_by = list(partition_by)
         self.check_unique = check_unique
         self.bucket = bucket if bucket is not None else hash_bucket(self.keys)
-        self.max_roots = max_roots
 
     def versions(self) -> list[int]:
         out = []
@@ -113,23 +110,24 @@ class KeyedTable:
         touched = sorted(r[0] for r in new.select(_BUCKET).distinct().collect())
         earlier = [v for v in self.versions() if v < version]
         manifest = self._manifest(earlier[-1]) if earlier else {}
-        untouched_roots = {p.rsplit(f"/{_BUCKET}=", 1)[0] for b, p in manifest.items()
-                           if int(b) not in touched}
-        if len(untouched_roots) + 1 > self.max_roots:
-            # Fold every bucket into this version so reads stay a few scans.
-            touched = sorted(set(touched) | {int(b) for b in manifest})
         old_paths = sorted({manifest[str(b)] for b in touched if str(b) in manifest})
         merged = new
         if old_paths:
             old = self._read_paths(old_paths).withColumn(_BUCKET, self.bucket)
             merged = latest_versions(old.unionByName(new.select(*old.columns)),
                                      self.keys, self.order_col)
+        self._write(merged, version, manifest)
+
+    def _write(self, merged: DataFrame, version: int, manifest: dict[str, str]) -> None:
+        """Write whole buckets as ``version`` and commit it with its manifest."""
         out = self._version_path(version)
         # Rebalancing on the bucket gathers each bucket into few files; adaptive
         # execution still splits a hot bucket (the newest rounds) over tasks.
         (merged.hint("rebalance", _BUCKET)
          .write.mode("overwrite").option("partitionOverwriteMode", "static")
          .partitionBy(_BUCKET, *self.partition_by).parquet(out))
+        touched = [int(d.split("=", 1)[1]) for d in list_dirs(self.spark, out)
+                   if d.startswith(f"{_BUCKET}=")]
         for b in touched:
             manifest[str(b)] = f"{out}/{_BUCKET}={b}"
         if self.check_unique and touched:
@@ -141,6 +139,14 @@ class KeyedTable:
         write_text(self.spark, f"{out}/{_MANIFEST}", json.dumps(manifest, sort_keys=True))
         mark_committed(self.spark, out)
 
+    def compact(self, version: int) -> None:
+        """Write all current rows anew as ``version``, the next after the last.
+
+        Run it between streaming runs, with a number that no batch will use."""
+        now = self.read(before=version)
+        if now is not None:
+            self._write(now.withColumn(_BUCKET, self.bucket), version, {})
+
     def merge_batch(self, columns: Sequence[str]):
         """A ``foreachBatch`` function merging the given columns."""
         def _run(batch: DataFrame, epoch_id: int) -> None:

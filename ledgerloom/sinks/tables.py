@@ -8,15 +8,19 @@ are merged by (label, id).
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import time
+from collections.abc import Callable, Sequence
+from functools import wraps
 
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
+
+from ledgerloom.session import work_path
 
 
 def write_table(df: DataFrame, path: str, mode: str = "overwrite",
                 partition_by: Sequence[str] = (), fmt: str = "parquet") -> None:
-    writer = df.write.mode(mode).format(fmt)
+    # Static: partitions that the new result lacks go with the old one.
+    writer = df.write.mode(mode).option("partitionOverwriteMode", "static").format(fmt)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.save(path)
@@ -30,7 +34,27 @@ def overwrite_current(df: DataFrame, path: str, fmt: str = "parquet") -> None:
     write_table(df, path, "overwrite", fmt=fmt)
 
 
-def append_edges(edges: DataFrame, path: str, edge_type: str) -> None:
-    """Append one edge kind to the edge store (one part per edge type)."""
-    write_table(edges.withColumn("edge_type", F.lit(edge_type)), path, "append",
-                partition_by=["edge_type"])
+def write_edges(edges: DataFrame, path: str, edge_type: str) -> None:
+    """Put one edge kind into the edge store, in place of its edges so far."""
+    write_table(edges, f"{path}/edge_type={edge_type}")
+
+
+def record_run(rows: DataFrame, table: str) -> DataFrame:
+    """Add a result to a table of runs, and return it as stored.
+
+    The whole table is the result's history; the largest ``run`` is the current
+    result. Earlier runs are never touched."""
+    path = f"{table}/run={time.time_ns()}"
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def recorded(report: Callable[[SparkSession, str], DataFrame]):
+    """A report that also records each result, under its name in the shared work
+    folder (see ``record_run``)."""
+    @wraps(report)
+    def run(spark: SparkSession, base: str) -> DataFrame:
+        return record_run(report(spark, base),
+                          work_path(spark, "reports", report.__name__, unique=False))
+
+    return run

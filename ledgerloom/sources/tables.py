@@ -40,16 +40,17 @@ def read_change_stream(spark: SparkSession, base: str, table: str,
 
 def read_topic(spark: SparkSession, topic: str, servers: str,
                starting: str = "earliest", with_time: bool = True,
-               fmt: str = "kafka") -> DataFrame:
+               fmt: str = "kafka", fail_on_data_loss: bool = True) -> DataFrame:
     """Subscribe to a broker topic: key and value as text, record time.
 
-    Data loss (expired offsets) is tolerated, as for a monitoring feed.
+    The stream fails if records expired before it read them; a monitoring feed
+    may choose to go on without them.
     """
     raw = (spark.readStream.format(fmt)
            .option("kafka.bootstrap.servers", servers)
            .option("subscribe", topic)
            .option("startingOffsets", starting)
-           .option("failOnDataLoss", "false")
+           .option("failOnDataLoss", str(fail_on_data_loss).lower())
            .load())
     cols = [F.col("key").cast("string").alias("key"),
             F.col("value").cast("string").alias("value")]

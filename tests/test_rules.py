@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 
 from ledgerloom.functions import classify as C
 from ledgerloom.operators.changelog import current_rows
-from ledgerloom.operators.histograms import linear_histogram
+from ledgerloom.operators.histograms import linear_histogram, log_histogram
+from ledgerloom.functions.payload import parse_txn_payload
+from ledgerloom.sinks.tables import record_run, write_edges, write_table
 
 APP_ROWS = [  # (apan, apid, apap, apsu)
     (None, None, "p", "c"), (None, None, "p", None), (None, None, None, None),
@@ -96,3 +98,32 @@ def test_linear_histogram_matches_brute_force(spark, values, bins):
                 break
     assert [r["count"] for r in rows] == want
     assert [r["lo_edge"] for r in rows] == edges[:-1]
+
+
+def test_payloads_are_one_json_value_and_nothing_else(spark):
+    texts = ['{"rr": 1, "txn": {"fee": 7}}', '{"rr": 1} trailing', "{'rr': 1}", '{"rr": 1',
+             '{"rr": 1}, {"rr": 2}', "", None, '{"rr": "x", "txn": {"fee": 7}}']
+    rows = spark.createDataFrame(list(enumerate(texts)), "i int, txn string")
+    got = {r["i"]: r["p"] for r in rows.select("i", parse_txn_payload("txn").alias("p")).collect()}
+    assert [i for i in got if got[i] is not None] == [0, 7]
+    assert got[0]["rr"] == 1 and got[0]["txn"]["fee"] == got[7]["txn"]["fee"] == 7
+
+
+def test_log_edges_reach_past_equal_values_with_an_offset(spark):
+    same = spark.createDataFrame([(9,)] * 4, "x bigint")
+    bins = log_histogram(same, "x", 4, hi_offset=1.0).orderBy("bin").collect()
+    assert [r["count"] for r in bins] == [4, 0, 0]
+    assert abs(bins[0]["lo_edge"] - 9) < 1e-9 and abs(bins[-1]["hi_edge"] - 10) < 1e-9
+
+
+def test_table_writers_replace_or_add(spark, tmp_path):
+    rows = spark.createDataFrame([(1, "a"), (2, "b")], "x int, kind string")
+    out = str(tmp_path / "t")
+    write_table(rows, out, partition_by=["kind"])
+    write_table(rows.where("kind = 'a'"), out, partition_by=["kind"])
+    assert [r["x"] for r in spark.read.parquet(out).collect()] == [1]
+    for _ in range(2):
+        write_edges(rows, str(tmp_path / "edges"), "PAYMENT")
+        assert record_run(rows, str(tmp_path / "runs")).count() == 2
+    assert spark.read.parquet(str(tmp_path / "edges")).count() == 2
+    assert spark.read.parquet(str(tmp_path / "runs")).select("run").distinct().count() == 2

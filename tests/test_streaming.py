@@ -125,15 +125,15 @@ def test_merge_rewrites_only_touched_buckets(spark):
     assert len(live) == 11 and live[(2, 1)] == "b" and (2, 2) not in live
 
 
-def test_merge_folds_buckets_when_spread_over_many_versions(spark):
+def test_compaction_gathers_buckets_of_many_versions(spark):
     path = tempfile.mkdtemp(prefix="keyed-") + "/t"
     schema = "round bigint, intra int, v string, cdc_lsn bigint, cdc_op string"
-    keyed = KeyedTable(spark, path, ["round", "intra"], bucket=F.col("round").cast("int"),
-                       max_roots=3)
+    keyed = KeyedTable(spark, path, ["round", "intra"], bucket=F.col("round").cast("int"))
     for epoch in range(5):
         keyed.merge(spark.createDataFrame([(epoch, 0, "x", epoch, "c")], schema), epoch)
-    roots = {p.rsplit("/_bucket=", 1)[0] for p in keyed._manifest(4).values()}
-    assert len(roots) <= 3
+    keyed.compact(5)
+    roots = {p.rsplit("/_bucket=", 1)[0] for p in keyed._manifest(5).values()}
+    assert len(roots) == 1
     assert sorted(r["round"] for r in keyed.read_live().collect()) == [0, 1, 2, 3, 4]
 
 
