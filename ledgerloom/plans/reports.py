@@ -4,7 +4,7 @@ The change logs are reduced to current state once per run and written as
 silver tables (the flat transaction table partitioned by type number, so
 each edge kind reads only its own partition). Every gold report is then an
 operator over those tables: history reports append one stamped snapshot per
-run, current reports replace their table. Edge kinds are appended to one
+run, current reports replace their table. Edge kinds are written to one
 edge store partitioned by type and nodes are merged into a keyed node table.
 
 Run as ``python -m ledgerloom.plans.reports <base_dir> <out_dir>``.
@@ -98,12 +98,15 @@ def build_reports(spark: SparkSession, base: str, out: str) -> dict[str, DataFra
     return silver
 
 
-def build_graph(spark: SparkSession, flat: DataFrame, out: str, version: int) -> None:
-    """Append the six edge kinds and merge the nodes they touch."""
+def build_graph(spark: SparkSession, flat: DataFrame, out: str, version: int | None = None) -> None:
+    """Replace the six edge kinds and merge the nodes they touch, as the next
+    version of the node table unless one is given."""
     for edge_type, build in G.EDGE_BUILDERS.items():
         write_edges(build(flat), f"{out}/graph/edges", edge_type)
-    KeyedTable(spark, f"{out}/graph/nodes", ["label", "id"], order_col="label") \
-        .merge(G.graph_nodes(flat), version)
+    nodes = KeyedTable(spark, f"{out}/graph/nodes", ["label", "id"], order_col="label")
+    if version is None:
+        version = max(nodes.versions(), default=-1) + 1
+    nodes.merge(G.graph_nodes(flat), version)
 
 
 def main(argv: list[str]) -> None:
@@ -111,7 +114,7 @@ def main(argv: list[str]) -> None:
     base, out = argv[1], argv[2]
     spark = build_session("ledgerloom-reports")
     silver = build_reports(spark, base, out)
-    build_graph(spark, silver["flat_txns"], out, 0)
+    build_graph(spark, silver["flat_txns"], out)
     spark.stop()
 
 

@@ -67,7 +67,8 @@ def test_reports_write_history_and_current(spark, data_dir):
     silver = build_reports(spark, base, out)
     assert spark.read.parquet(f"{out}/history/total_balance").count() == 2
     assert spark.read.parquet(f"{out}/current/top_holders").count() <= 10
-    build_graph(spark, silver["flat_txns"], out, 0)
+    build_graph(spark, silver["flat_txns"], out)
+    build_graph(spark, silver["flat_txns"], out)
     kinds = {r["edge_type"] for r in spark.read.parquet(f"{out}/graph/edges")
              .select("edge_type").distinct().collect()}
     assert "PAYMENT" in kinds
