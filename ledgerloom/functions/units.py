@@ -7,9 +7,6 @@ from pyspark.sql import functions as F
 
 MICRO_PER_COIN = 1_000_000
 ROUND_BUCKET_SIZE = 10_000
-# Rounds per bucket of keyed tables: about four days of blocks, a few GB of
-# transactions at a busy network's rate, so a merge rewrites few, large files.
-KEYED_ROUND_BUCKET = 100_000
 
 
 def _c(col: str | Column) -> Column:
@@ -40,8 +37,3 @@ def base64_to_hex(col: str | Column) -> Column:
 def round_bucket(col: str | Column, size: int = ROUND_BUCKET_SIZE) -> Column:
     """Partition number: value / size rounded half up, as int."""
     return F.round(_c(col).cast("double") / size).cast("int")
-
-
-def round_range(col: str | Column, size: int = KEYED_ROUND_BUCKET) -> Column:
-    """Bucket of consecutive rounds: floor(value / size)."""
-    return F.floor(_c(col) / size).cast("int")

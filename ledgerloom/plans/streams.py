@@ -12,9 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.operators import graph as G
-from ledgerloom.functions.units import round_range
 from ledgerloom.operators.flatten import flatten_asset, flatten_block_header
-from ledgerloom.schemas import FLAT_TXN_COLUMNS, business_key, log_schema
+from ledgerloom.schemas import business_key, log_schema
 from ledgerloom.session import work_path
 from ledgerloom.sinks.keyed import KeyedTable, latest_by_epoch, read_epochs
 from ledgerloom.sources.tables import read_change_stream
@@ -42,9 +41,7 @@ def _stream(spark: SparkSession, base: str, table: str) -> DataFrame:
 
 def keyed_table(spark: SparkSession, table: str, path: str) -> KeyedTable:
     """The keyed table of one change log; round-keyed tables bucket by round."""
-    keys = business_key(table)
-    bucket = round_range("round") if keys[0] == "round" else None
-    return KeyedTable(spark, path, keys, bucket=bucket)
+    return KeyedTable(spark, path, business_key(table))
 
 
 def upsert_table(spark: SparkSession, base: str, table: str, path: str,
@@ -106,20 +103,21 @@ def block_upsert(spark: SparkSession, base: str) -> DataFrame:
 # Bronze landing -------------------------------------------------------------
 
 def bronze(spark: SparkSession, base: str, table: str, path: str, checkpoint: str,
-           trigger: dict | None = None) -> None:
-    """Land one change log in an append-only table partitioned by round bucket."""
+           trigger: dict | None = None) -> DataFrame:
+    """Land one change log in an append-only table partitioned by round bucket,
+    and return that table."""
     frame = J.bronze_frame(_stream(spark, base, table), J.BUCKET_SOURCE[table])
     if table == "ledger_asset":
         frame = flatten_asset(frame, keep=("cdc_op", "cdc_lsn", "t_kafka", "spark_partition"))
     q = J.run_append(frame, path, checkpoint, ["spark_partition"], trigger,
                      name=f"bronze_{table}")
     q.awaitTermination()
+    return spark.read.schema(frame.schema).parquet(path)
 
 
 def _bronze_plan(spark: SparkSession, base: str, table: str) -> DataFrame:
     work = work_path(spark, f"bronze_{table}")
-    bronze(spark, base, table, f"{work}/table", f"{work}/checkpoint")
-    return spark.read.parquet(f"{work}/table")
+    return bronze(spark, base, table, f"{work}/table", f"{work}/checkpoint")
 
 
 def bronze_txn(spark: SparkSession, base: str) -> DataFrame:
@@ -155,8 +153,7 @@ _COMMON = ["edge_type", "src", "dst", "blockNumber", "intraBlockTxNumber", "fee"
 def graph_stream(spark: SparkSession, base: str, builders=None,
                  intra_col: str = "intraBlockTxNumber", name: str = "transaction_graph"):
     work = work_path(spark, name)
-    edges = KeyedTable(spark, f"{work}/edges", ["round", "intra"],
-                       partition_by=["edge_type"], bucket=round_range("round"))
+    edges = KeyedTable(spark, f"{work}/edges", ["round", "intra"])
     nodes = KeyedTable(spark, f"{work}/nodes", ["label", "id"])
     q = J.run_graph_stream(_stream(spark, base, "ledger_txn"), edges, nodes,
                            f"{work}/checkpoint", builders, intra_col, name=name)
@@ -229,36 +226,35 @@ def application_call_edges_stream(spark: SparkSession, base: str) -> DataFrame:
 
 # Flat stream and monitors ---------------------------------------------------
 
+def _flat_changes(spark: SparkSession, base: str, table: str, flatten) -> DataFrame:
+    """Run the flat stream of one change log and return its table."""
+    work = work_path(spark, f"flat_{table}")
+    flat = KeyedTable(spark, f"{work}/table", ["cdc_lsn"])
+    q = J.run_flat_stream(_stream(spark, base, table), flat, f"{work}/checkpoint",
+                          name=f"flat_{table}", flatten=flatten)
+    q.awaitTermination()
+    rows = flat.read()
+    if rows is None:
+        rows = flatten(spark.createDataFrame([], log_schema(table)))
+    return rows.select("cdc_lsn", "cdc_op",
+                       *[c for c in rows.columns if c not in ("cdc_lsn", "cdc_op")])
+
+
 def stream_flatten_txn(spark: SparkSession, base: str) -> DataFrame:
     """Flat record of every distinct non-delete transaction change, from the stream."""
-    work = work_path(spark, "flat_txn_stream")
-    q = J.run_flat_stream(_stream(spark, base, "ledger_txn"), f"{work}/table",
-                          f"{work}/checkpoint", name="flat_txn_stream")
-    q.awaitTermination()
-    out = read_epochs(spark, f"{work}/table")
-    return out.select("cdc_lsn", "cdc_op", *FLAT_TXN_COLUMNS)
+    return _flat_changes(spark, base, "ledger_txn", J.flat_changes)
 
 
 def stream_flatten_block_header(spark: SparkSession, base: str) -> DataFrame:
     """Flat header record of every distinct non-delete block change, from the stream."""
-    work = work_path(spark, "flat_block_stream")
-    q = J.run_flat_stream(_stream(spark, base, "ledger_block"), f"{work}/table",
-                          f"{work}/checkpoint", name="flat_block_stream",
-                          flatten=lambda df: flatten_block_header(df, keep=("cdc_lsn", "cdc_op")))
-    q.awaitTermination()
-    return read_epochs(spark, f"{work}/table").drop("epoch")
+    return _flat_changes(spark, base, "ledger_block",
+                         lambda df: flatten_block_header(df, keep=("cdc_lsn", "cdc_op")))
 
 
 def stream_flatten_asset(spark: SparkSession, base: str) -> DataFrame:
     """Typed parameters of every distinct non-delete asset change, from the stream."""
-    work = work_path(spark, "flat_asset_stream")
-    q = J.run_flat_stream(_stream(spark, base, "ledger_asset"), f"{work}/table",
-                          f"{work}/checkpoint", name="flat_asset_stream",
-                          flatten=lambda df: flatten_asset(df, keep=("cdc_lsn", "cdc_op")))
-    q.awaitTermination()
-    out = read_epochs(spark, f"{work}/table").drop("epoch")
-    return out.select("cdc_lsn", "cdc_op", *[c for c in out.columns
-                                            if c not in ("cdc_lsn", "cdc_op")])
+    return _flat_changes(spark, base, "ledger_asset",
+                         lambda df: flatten_asset(df, keep=("cdc_lsn", "cdc_op")))
 
 
 def stream_round_counts(spark: SparkSession, base: str) -> DataFrame:

@@ -1,151 +1,105 @@
-"""Keyed tables merged batch by batch, without a table-format dependency.
-
-A keyed table keeps, per business key, the newest version seen so far,
-delete markers included: a delete that arrived before an older, late
-version of the same key must keep hiding it.
-
-Rows are grouped into buckets (by default a hash of the key; for tables keyed
-by round, the round bucket, so new changes land in the newest buckets). A
-merge reads only the buckets the batch touches, re-picks the newest version
-per key there, and writes those buckets into a new version folder
-``v=<n>``. The version's manifest names, for every bucket, the folder that
-holds its current rows, so untouched buckets are neither read nor copied:
-the cost of a merge follows the batch, not the table. A version counts once
-its ``_COMMITTED`` marker is written (after the data, the manifest and the
-key check). ``compact`` is a job of its own that gathers all buckets in one
-version, so that reads stay a union of a few scans. Version numbers are streaming epoch ids, so a replayed epoch
-rewrites its own folder from the same predecessor: the merge is idempotent.
-Folders are never rewritten while readable, and old versions stay until
-removed by whoever owns the table.
+"""Keyed tables fed batch by batch, without a table-format dependency.
+
+A keyed table holds, per business key, the newest version seen so far, delete
+markers included: a delete that arrived before an older, late version of the
+same key must keep hiding it.
+
+``merge`` writes the newest versions of a batch into a folder ``v=<n>`` of
+their own and looks at nothing else, so a batch costs what the batch holds,
+however large the table is. Readers pick the newest version per key over the
+folders. ``compact`` is a job of its own: it writes the table as of version n
+into ``full=<n>``; readers then start from there and need no version pick until
+the next batch arrives.
+
+A folder counts once its ``_COMMITTED`` marker is written. Version numbers are
+streaming epoch ids, so a replayed epoch rewrites its own folder with the same
+rows. A table belongs to one checkpoint: a job that starts over with a new
+checkpoint needs a new table. Old folders stay until whoever owns the table
+removes them; all before the newest ``full=<n>`` are unused.
 
 Where a transactional table format with MERGE is available it can replace
-this class; the semantics (newest version per key by change sequence
-number, deletes kept as markers) stay the same.
+this class; the semantics (newest version per key by change sequence number,
+deletes kept as markers) stay the same.
 """
 
 from __future__ import annotations
 
-import json
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from ledgerloom.operators.changelog import duplicate_keys, latest_versions, live_rows
-from ledgerloom.sinks.storage import (
-    exists, is_committed, list_dirs, mark_committed, read_text, write_text,
-)
+from ledgerloom.sinks.storage import is_committed, list_dirs, mark_committed
 
-_PREFIX = "v="
-_BUCKET = "_bucket"
-_MANIFEST = "_MANIFEST.json"
-DEFAULT_BUCKETS = 64
 
-
-def hash_bucket(keys: Sequence[str], buckets: int = DEFAULT_BUCKETS) -> Column:
-    return F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets)).cast("int")
+def _numbers(names: list[str], prefix: str) -> list[int]:
+    return sorted(int(n[len(prefix):]) for n in names if n.startswith(prefix))
 
 
 class KeyedTable:
     def __init__(self, spark: SparkSession, path: str, keys: Sequence[str],
-                 order_col: str = "cdc_lsn", partition_by: Sequence[str] = (),
-                 check_unique: bool = True, bucket: Column | None = None):
+                 order_col: str = "cdc_lsn"):
         self.spark = spark
         self.path = path.rstrip("/")
         self.keys = list(keys)
         self.order_col = order_col
-        self.partition_by = list(partition_by)
-        self.check_unique = check_unique
-        self.bucket = bucket if bucket is not None else hash_bucket(self.keys)
+
+    def _batch_path(self, version: int) -> str:
+        return f"{self.path}/v={version}"
+
+    def _full_path(self, version: int) -> str:
+        return f"{self.path}/full={version}"
 
     def versions(self) -> list[int]:
-        out = []
-        for name in list_dirs(self.spark, self.path):
-            if name.startswith(_PREFIX) and is_committed(self.spark, f"{self.path}/{name}"):
-                out.append(int(name[len(_PREFIX):]))
-        return sorted(out)
-
-    def _version_path(self, version: int) -> str:
-        return f"{self.path}/{_PREFIX}{version:012d}"
-
-    def _manifest(self, version: int) -> dict[str, str]:
-        return json.loads(read_text(self.spark, f"{self._version_path(version)}/{_MANIFEST}"))
-
-    def _read_paths(self, paths: list[str]) -> DataFrame:
-        """Union of bucket folders, read per version folder (their root)."""
-        by_root: dict[str, list[str]] = {}
-        for p in paths:
-            by_root.setdefault(p.rsplit(f"/{_BUCKET}=", 1)[0], []).append(p)
-        frames = [self.spark.read.option("basePath", root).parquet(*ps).drop(_BUCKET)
-                  for root, ps in sorted(by_root.items())]
-        out = frames[0]
-        for f in frames[1:]:
-            out = out.unionByName(f)
-        return out
+        """Committed batches, in order."""
+        return [v for v in _numbers(list_dirs(self.spark, self.path), "v=")
+                if is_committed(self.spark, self._batch_path(v))]
+
+    def _folders(self, before: int | None = None) -> tuple[list[str], list[str]]:
+        """The newest compacted folder (none or one) and the batches after it."""
+        names = list_dirs(self.spark, self.path)
+        start, full = -1, []
+        for n in reversed(_numbers(names, "full=")):
+            if (before is None or n < before) and is_committed(self.spark, self._full_path(n)):
+                start, full = n, [self._full_path(n)]
+                break
+        later = [self._batch_path(v) for v in _numbers(names, "v=")
+                 if v > start and (before is None or v < before)
+                 and is_committed(self.spark, self._batch_path(v))]
+        return full, later
 
     def read(self, before: int | None = None) -> DataFrame | None:
-        """Current rows of the newest committed version (older than ``before``)."""
-        vs = [v for v in self.versions() if before is None or v < before]
-        if not vs:
+        """Newest version of every key, over the batches older than ``before``.
+
+        None if nothing has been written yet."""
+        full, later = self._folders(before)
+        if not full + later:
             return None
-        paths = sorted(set(self._manifest(vs[-1]).values()))
-        return self._read_paths(paths) if paths else None
+        rows = self.spark.read.parquet(*full, *later)
+        one_row_per_key = len(full + later) == 1
+        return rows if one_row_per_key else latest_versions(rows, self.keys, self.order_col)
 
     def read_live(self) -> DataFrame | None:
+        """Current rows: ``read`` without the keys whose newest version is a delete."""
         df = self.read()
         return None if df is None else live_rows(df)
 
     def merge(self, changes: DataFrame, version: int) -> None:
-        """Merge a batch of change rows and commit it as ``version``."""
-        # The batch's newest versions are used three times (touched buckets,
-        # merge, write); they are batch-sized, so they are kept in memory.
-        new = (latest_versions(changes, self.keys, self.order_col)
-               .withColumn(_BUCKET, self.bucket).persist())
-        try:
-            self._merge(new, version)
-        finally:
-            new.unpersist()
-
-    def _merge(self, new: DataFrame, version: int) -> None:
-        touched = sorted(r[0] for r in new.select(_BUCKET).distinct().collect())
-        earlier = [v for v in self.versions() if v < version]
-        manifest = self._manifest(earlier[-1]) if earlier else {}
-        old_paths = sorted({manifest[str(b)] for b in touched if str(b) in manifest})
-        merged = new
-        if old_paths:
-            old = self._read_paths(old_paths).withColumn(_BUCKET, self.bucket)
-            merged = latest_versions(old.unionByName(new.select(*old.columns)),
-                                     self.keys, self.order_col)
-        self._write(merged, version, manifest)
-
-    def _write(self, merged: DataFrame, version: int, manifest: dict[str, str]) -> None:
-        """Write whole buckets as ``version`` and commit it with its manifest."""
-        out = self._version_path(version)
-        # Rebalancing on the bucket gathers each bucket into few files; adaptive
-        # execution still splits a hot bucket (the newest rounds) over tasks.
-        (merged.hint("rebalance", _BUCKET)
-         .write.mode("overwrite").option("partitionOverwriteMode", "static")
-         .partitionBy(_BUCKET, *self.partition_by).parquet(out))
-        touched = [int(d.split("=", 1)[1]) for d in list_dirs(self.spark, out)
-                   if d.startswith(f"{_BUCKET}=")]
-        for b in touched:
-            manifest[str(b)] = f"{out}/{_BUCKET}={b}"
-        if self.check_unique and touched:
-            written = self._read_paths([f"{out}/{_BUCKET}={b}" for b in touched])
-            if duplicate_keys(written, self.keys).limit(1).count():
-                raise RuntimeError(f"duplicate keys after merge into {self.path}")
-        if not exists(self.spark, out):
-            self.spark.createDataFrame([], merged.schema).write.mode("overwrite").parquet(out)
-        write_text(self.spark, f"{out}/{_MANIFEST}", json.dumps(manifest, sort_keys=True))
-        mark_committed(self.spark, out)
-
-    def compact(self, version: int) -> None:
-        """Write all current rows anew as ``version``, the next after the last.
-
-        Run it between streaming runs, with a number that no batch will use."""
-        now = self.read(before=version)
-        if now is not None:
-            self._write(now.withColumn(_BUCKET, self.bucket), version, {})
+        """Add a batch of change rows and commit it as ``version``."""
+        self._write(latest_versions(changes, self.keys, self.order_col),
+                    self._batch_path(version))
+
+    def compact(self) -> None:
+        """Write the table as of its last batch into one folder."""
+        versions = self.versions()
+        if versions and not is_committed(self.spark, self._full_path(versions[-1])):
+            self._write(self.read(before=versions[-1] + 1), self._full_path(versions[-1]))
+
+    def _write(self, rows: DataFrame, path: str) -> None:
+        rows.write.mode("overwrite").parquet(path)
+        if duplicate_keys(self.spark.read.parquet(path), self.keys).limit(1).count():
+            raise RuntimeError(f"duplicate keys in {path}")
+        mark_committed(self.spark, path)
 
     def merge_batch(self, columns: Sequence[str]):
         """A ``foreachBatch`` function merging the given columns."""
@@ -154,25 +108,11 @@ class KeyedTable:
         return _run
 
 
-def epoch_append(spark: SparkSession, path: str, rows: DataFrame, epoch_id: int,
-                 dedupe_on: Sequence[str] = ()) -> None:
-    """Append a batch as folder ``epoch=<id>``, idempotent under replay.
-
-    With ``dedupe_on``, rows whose key already occurs in an earlier epoch, or
-    twice in this batch, are left out; only the key columns of the earlier
-    epochs are read.
-    """
-    base = path.rstrip("/")
-    if dedupe_on:
-        rows = rows.dropDuplicates(list(dedupe_on))
-        done = [d for d in list_dirs(spark, base)
-                if d.startswith("epoch=") and int(d[6:]) < epoch_id
-                and is_committed(spark, f"{base}/{d}")]
-        if done:
-            seen = spark.read.parquet(*[f"{base}/{d}" for d in done]).select(*dedupe_on)
-            rows = rows.join(seen, list(dedupe_on), "left_anti")
-    rows.write.mode("overwrite").parquet(f"{base}/epoch={epoch_id}")
-    mark_committed(spark, f"{base}/epoch={epoch_id}")
+def epoch_append(spark: SparkSession, path: str, rows: DataFrame, epoch_id: int) -> None:
+    """Append a batch as folder ``epoch=<id>``, idempotent under replay."""
+    folder = f"{path.rstrip('/')}/epoch={epoch_id}"
+    rows.write.mode("overwrite").parquet(folder)
+    mark_committed(spark, folder)
 
 
 def read_epochs(spark: SparkSession, path: str) -> DataFrame | None:

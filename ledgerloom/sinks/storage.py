@@ -40,23 +40,3 @@ def mark_committed(spark: SparkSession, path: str) -> None:
 
 def is_committed(spark: SparkSession, path: str) -> bool:
     return exists(spark, f"{path.rstrip('/')}/{COMMIT_MARKER}")
-
-
-def write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Write a small text file (manifests, markers) in one piece."""
-    p, fs = _fs(spark, path)
-    out = fs.create(p, True)
-    try:
-        out.write(bytearray(text.encode("utf-8")))
-    finally:
-        out.close()
-
-
-def read_text(spark: SparkSession, path: str) -> str:
-    p, fs = _fs(spark, path)
-    stream = fs.open(p)
-    try:
-        scanner = spark.sparkContext._jvm.java.util.Scanner(stream, "UTF-8").useDelimiter("\\A")
-        return scanner.next() if scanner.hasNext() else ""
-    finally:
-        stream.close()

@@ -18,7 +18,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ledgerloom.functions.units import round_bucket
 from ledgerloom.operators import graph as G
-from ledgerloom.operators.changelog import latest_versions, live_rows
+from ledgerloom.operators.changelog import latest_versions
 from ledgerloom.operators.flatten import flatten_txn
 from ledgerloom.sinks.keyed import KeyedTable, epoch_append
 
@@ -69,24 +69,28 @@ def flat_changes(changes: DataFrame) -> DataFrame:
     return flatten_txn(changes, keep=("cdc_lsn", "cdc_op"))
 
 
-def run_flat_stream(stream: DataFrame, path: str, checkpoint: str,
+def run_flat_stream(stream: DataFrame, table: KeyedTable, checkpoint: str,
                     trigger: dict | None = None, name: str | None = None,
                     flatten: Callable[[DataFrame], DataFrame] | None = None) -> StreamingQuery:
     """One flat record per distinct non-delete change (copies once).
 
+    The table is keyed by cdc_lsn, which redelivered copies share.
     ``flatten`` turns change rows into flat rows that keep cdc_lsn and
     cdc_op; it defaults to the transaction flattening.
     """
     flatten = flatten or flat_changes
 
     def _batch(batch: DataFrame, epoch_id: int) -> None:
-        rows = flatten(batch.where(F.col("cdc_op") != "d"))
-        epoch_append(batch.sparkSession, path, rows, epoch_id, dedupe_on=("cdc_lsn",))
+        table.merge(flatten(batch.where(F.col("cdc_op") != "d")), epoch_id)
     return _start(stream.writeStream.foreachBatch(_batch), checkpoint, trigger, name)
 
 
 EdgeBuilder = Callable[[DataFrame], DataFrame]
 
+# Columns of the edge table that the graph stream keeps.
+EDGE_ROWS = ("round bigint, intra bigint, cdc_lsn bigint, cdc_op string, edge_type string, "
+             "src string, dst string, fee bigint, properties string")
+
 
 def _edge_versions(flat: DataFrame, builders: dict[str, EdgeBuilder],
                    intra_col: str) -> DataFrame:
@@ -141,8 +145,7 @@ def run_graph_stream(stream: DataFrame, edges: KeyedTable, nodes: KeyedTable,
     """Route each transaction change to its edge kind in one query.
 
     One ``foreachBatch`` merges the batch's edges into an edge table keyed by
-    (round, intra) and partitioned by edge type, then upserts the touched
-    nodes; one checkpoint serves the whole job.
+    (round, intra), then upserts the touched nodes; one checkpoint serves the whole job.
     """
     builders = builders or G.EDGE_BUILDERS
 
@@ -160,11 +163,11 @@ def run_graph_stream(stream: DataFrame, edges: KeyedTable, nodes: KeyedTable,
     return _start(stream.writeStream.foreachBatch(_batch), checkpoint, trigger, name)
 
 
-def live_edges(edges: KeyedTable) -> DataFrame | None:
-    df = edges.read()
-    if df is None:
-        return None
-    return live_rows(df).where(F.col("edge_type") != "NONE")
+def live_edges(edges: KeyedTable) -> DataFrame:
+    rows = edges.read_live()
+    if rows is None:
+        rows = edges.spark.createDataFrame([], EDGE_ROWS)
+    return rows.where(F.col("edge_type") != "NONE")
 
 
 def run_update_monitor(aggregated: DataFrame, path: str, checkpoint: str, name: str,

@@ -14,7 +14,7 @@ from ledgerloom.operators.changelog import current_rows
 from ledgerloom.operators.flatten import flatten_txn
 from ledgerloom.plans.streams import UPSERT_COLUMNS, keyed_table
 from ledgerloom.schemas import log_schema
-from ledgerloom.sinks.keyed import KeyedTable, read_epochs
+from ledgerloom.sinks.keyed import KeyedTable
 from ledgerloom.sources.tables import read_change_log, read_change_stream
 from ledgerloom.streaming import jobs as J
 
@@ -86,20 +86,20 @@ def test_bronze_restart_adds_nothing(spark, data_dir):
 def test_flat_stream_one_row_per_change(spark, data_dir):
     base = split_copy(spark, data_dir, "ledger_txn", pieces=4)
     work = tempfile.mkdtemp(prefix="flat-")
+    table = KeyedTable(spark, f"{work}/t", ["cdc_lsn"])
     for _ in range(2):
-        J.run_flat_stream(read_change_stream(spark, base, "ledger_txn", 1), f"{work}/t",
+        J.run_flat_stream(read_change_stream(spark, base, "ledger_txn", 1), table,
                           f"{work}/c").awaitTermination()
-    got = read_epochs(spark, f"{work}/t")
     log = read_change_log(spark, base, "ledger_txn")
-    want = log.where("cdc_op <> 'd'").dropDuplicates(["cdc_lsn"])
-    assert got.count() == want.count()
-    assert got.select("cdc_lsn").distinct().count() == got.count()
+    want = J.flat_changes(log.where("cdc_op <> 'd'").dropDuplicates(["cdc_lsn"]))
+    ok, difference = same_rows(table.read().select(*want.columns).collect(), want.collect())
+    assert ok, difference
 
 
 def test_graph_stream_equals_batch_edges(spark, data_dir):
     base = split_copy(spark, data_dir, "ledger_txn", pieces=4)
     work = tempfile.mkdtemp(prefix="graph-")
-    edges = KeyedTable(spark, f"{work}/e", ["round", "intra"], partition_by=["edge_type"])
+    edges = KeyedTable(spark, f"{work}/e", ["round", "intra"])
     nodes = KeyedTable(spark, f"{work}/n", ["label", "id"])
     J.run_graph_stream(read_change_stream(spark, base, "ledger_txn", 1), edges, nodes,
                        f"{work}/c").awaitTermination()
@@ -112,29 +112,36 @@ def test_graph_stream_equals_batch_edges(spark, data_dir):
     assert same_rows(got_nodes.collect(), want_nodes.collect())[0]
 
 
-def test_merge_rewrites_only_touched_buckets(spark):
+CHANGES = "round bigint, intra int, v string, cdc_lsn bigint, cdc_op string"
+
+
+def test_small_batch_on_a_large_table_writes_only_itself(spark):
     path = tempfile.mkdtemp(prefix="keyed-") + "/t"
-    schema = "round bigint, intra int, v string, cdc_lsn bigint, cdc_op string"
-    keyed = KeyedTable(spark, path, ["round", "intra"], bucket=F.col("round").cast("int"))
-    first = [(r, i, "a", 10 * r + i, "c") for r in range(4) for i in range(3)]
-    keyed.merge(spark.createDataFrame(first, schema), 0)
-    keyed.merge(spark.createDataFrame([(2, 1, "b", 100, "u"), (2, 2, None, 101, "d")], schema), 1)
-    v1 = path.replace("file:", "") + "/v=000000000001"
-    assert sorted(d for d in os.listdir(v1) if d.startswith("_bucket=")) == ["_bucket=2"]
-    live = {(r["round"], r["intra"]): r["v"] for r in keyed.read_live().collect()}
-    assert len(live) == 11 and live[(2, 1)] == "b" and (2, 2) not in live
-
-
-def test_compaction_gathers_buckets_of_many_versions(spark):
+    keyed = KeyedTable(spark, path, ["round", "intra"])
+    keyed.merge(spark.range(20_000).selectExpr(
+        "id AS round", "0 AS intra", "'a' AS v", "id AS cdc_lsn", "'c' AS cdc_op"), 0)
+    before = set(os.listdir(path))
+    keyed.merge(spark.createDataFrame([(2, 0, "b", 30_000, "u"), (3, 0, None, 30_001, "d")],
+                                      CHANGES), 1)
+    assert set(os.listdir(path)) - before == {"v=1"}
+    assert spark.read.parquet(f"{path}/v=1").count() == 2
+    live = {r["round"]: r["v"] for r in keyed.read_live().collect()}
+    assert len(live) == 19_999 and live[2] == "b" and 3 not in live
+
+
+def test_compaction_keeps_the_table_and_its_delete_markers(spark):
     path = tempfile.mkdtemp(prefix="keyed-") + "/t"
-    schema = "round bigint, intra int, v string, cdc_lsn bigint, cdc_op string"
-    keyed = KeyedTable(spark, path, ["round", "intra"], bucket=F.col("round").cast("int"))
+    keyed = KeyedTable(spark, path, ["round", "intra"])
     for epoch in range(5):
-        keyed.merge(spark.createDataFrame([(epoch, 0, "x", epoch, "c")], schema), epoch)
-    keyed.compact(5)
-    roots = {p.rsplit("/_bucket=", 1)[0] for p in keyed._manifest(5).values()}
-    assert len(roots) == 1
+        keyed.merge(spark.createDataFrame([(epoch, 0, "x", epoch, "c"),
+                                           (9, 0, "x", 10 + epoch, "d")], CHANGES), epoch)
+    keyed.compact()
+    assert keyed._folders() == ([f"{path}/full=4"], [])
     assert sorted(r["round"] for r in keyed.read_live().collect()) == [0, 1, 2, 3, 4]
+    # a version older than the delete arrives after the compaction
+    keyed.merge(spark.createDataFrame([(9, 0, "late", 7, "u"), (0, 0, "y", 20, "u")], CHANGES), 5)
+    live = {r["round"]: r["v"] for r in keyed.read_live().collect()}
+    assert live == {0: "y", 1: "x", 2: "x", 3: "x", 4: "x"}
 
 
 def test_connector_edge_streams_equal_batch_rules(spark, data_dir):
