@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.operators import graph as G
 from ledgerloom.operators import graph_algorithms as GA
+from ledgerloom.operators import money_trail as M
 from ledgerloom.operators import patterns as P
 from ledgerloom.plans.inputs import account_nodes, flat_txns, payments, txns
 from ledgerloom.sinks.tables import recorded
@@ -172,3 +173,12 @@ def community_sizes(spark: SparkSession, base: str) -> DataFrame:
 def community_members(spark: SparkSession, base: str) -> DataFrame:
     """Sorted member list of each community."""
     return GA.community_members(label_propagation(spark, base))
+
+
+def money_trail(spark: SparkSession, base: str, source: str | None = None) -> DataFrame:
+    """Accounts that money of ``source`` can have reached, by default that of the
+    largest payment's sender."""
+    edges = payments(spark, base)
+    start = (M.largest_sender(edges) if source is None
+             else spark.createDataFrame([(source,)], "account string"))
+    return M.money_trail(edges, start)

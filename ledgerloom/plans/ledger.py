@@ -7,9 +7,11 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerloom.operators import audit as A
 from ledgerloom.operators import flatten as FL
 from ledgerloom.operators import quality as Q
-from ledgerloom.plans.inputs import blocks, current, flat_txns, txns
+from ledgerloom.operators.history import headline_history
+from ledgerloom.plans.inputs import accounts, apps, blocks, current, flat_txns, txns
 from ledgerloom.sinks.tables import recorded
 from ledgerloom.schemas import CHANGE_LOGS
 from ledgerloom.sources.tables import read_change_log
@@ -70,3 +72,21 @@ def sent_by(spark: SparkSession, base: str, addr: str | None = None) -> DataFram
                .agg(F.count(F.lit(1)).alias("n"))
                .orderBy(F.col("n").desc(), F.col("txn_snd")).limit(1))
     return busiest.select(F.col("txn_snd").alias("addr"), "n")
+
+
+def ledger_audit(spark: SparkSession, base: str) -> DataFrame:
+    """Keys that other rows refer to but that have no row, and gaps within blocks."""
+    missing = A.missing_keys(
+        flat_txns(spark, base), blocks(spark, base), accounts(spark, base),
+        current(spark, base, "ledger_asset"), current(spark, base, "ledger_holding"),
+        apps(spark, base), current(spark, base, "ledger_app_optin"))
+    return missing.unionByName(A.position_gaps(txns(spark, base)))
+
+
+@recorded
+def ledger_history(spark: SparkSession, base: str) -> DataFrame:
+    """Headline figures at the end of every day, rebuilt from the change logs."""
+    assets = FL.flatten_asset(read_change_log(spark, base, "ledger_asset"),
+                              keep=("cdc_op", "cdc_lsn", "cdc_ts"))
+    return headline_history(read_change_log(spark, base, "ledger_account"), assets,
+                            read_change_log(spark, base, "ledger_app"))

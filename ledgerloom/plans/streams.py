@@ -18,6 +18,7 @@ from ledgerloom.session import work_path
 from ledgerloom.sinks.keyed import KeyedTable, latest_by_epoch, read_epochs
 from ledgerloom.sources.tables import read_change_stream
 from ledgerloom.streaming import jobs as J
+from ledgerloom.streaming.account_flows import read_account_flows, run_account_flows
 
 MAX_FILES_PER_TRIGGER = 16
 
@@ -295,3 +296,11 @@ def account_day_segments(spark: SparkSession, base: str) -> DataFrame:
     return spark.read.parquet(f"{work}/table").select(
         "event_time", "day", "addr", "microalgos", "rewardsbase", "rewards_total",
         "deleted", "created_at", "closed_at", "keytype", "account_data")
+
+
+def account_flows(spark: SparkSession, base: str) -> DataFrame:
+    """Coins sent, received and paid in fees per account, kept by a stream of changes."""
+    work = work_path(spark, "account_flows")
+    run_account_flows(_stream(spark, base, "ledger_txn"), f"{work}/table",
+                      f"{work}/checkpoint").awaitTermination()
+    return read_account_flows(spark, f"{work}/table")

@@ -196,3 +196,28 @@ def test_payment_patterns(spark):
     assert deg["b"] == (4, 2) and deg["e"] == (2, 1)
     pairs = {(r["snd"], r["rcv"]): r["rel_count"] for r in P.pair_transfer_count(e).collect()}
     assert pairs[("a", "b")] == 3
+
+
+def test_staking_periods_do_not_depend_on_the_parts(spark):
+    from ledgerloom.operators.staking import staking_periods
+    schema = ("txn_snd string, applicationRound bigint, intra bigint, status string, "
+              "participationRound bigint, realtime bigint")
+    moves = ["offline", "online", "online", "offline", "offline", "online", "online", "online"]
+    rows = [("A", r, 0, s, r + 320, 1000 + r) for r, s in enumerate(moves)]
+    rows += [("B", 5, 0, "offline", 325, 1005), (None, 6, 0, "online", 326, 1006)]
+    timed = spark.createDataFrame(rows, schema)
+    for chunk in (1, 3, 100):
+        got = sorted(tuple(r) for r in staking_periods(timed, chunk).collect())
+        assert got == [("A", 321, 0, 1001, 323, 1003, 1), ("A", 325, 0, 1005, None, None, 2)]
+
+
+def test_history_ignores_versions_older_than_an_earlier_days(spark):
+    import datetime as dt
+    from ledgerloom.operators.history import daily_changes
+    day = [dt.datetime(2024, 1, d, 12) for d in (1, 2, 3)]
+    log = spark.createDataFrame(
+        [("A", 10, 1, "c", day[0]), ("A", 30, 3, "u", day[0]), ("A", 20, 2, "u", day[1]),
+         ("A", 0, 4, "d", day[2])],
+        "addr string, coins bigint, cdc_lsn bigint, cdc_op string, cdc_ts timestamp")
+    got = daily_changes(log, "addr", {"coins": F.col("coins")}).orderBy("day").collect()
+    assert [int(r["coins"]) for r in got] == [30, 0, -30]

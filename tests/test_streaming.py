@@ -155,3 +155,16 @@ def test_connector_edge_streams_equal_batch_rules(spark, data_dir):
         got = plan(spark, base)
         want = rule(flat).select(*got.columns)
         assert same_rows(got.collect(), want.collect())[0], plan.__name__
+
+
+def test_account_flows_over_small_batches_and_a_restart(spark, data_dir):
+    from ledgerloom.plans import streams
+    from ledgerloom.streaming.account_flows import read_account_flows, run_account_flows
+    base = split_copy(spark, data_dir, "ledger_txn", pieces=5)
+    work = tempfile.mkdtemp(prefix="flows-")
+    for _ in range(2):
+        run_account_flows(read_change_stream(spark, base, "ledger_txn", 1), f"{work}/t",
+                          f"{work}/c").awaitTermination()
+    got = read_account_flows(spark, f"{work}/t").collect()
+    assert same_rows(got, streams.account_flows(spark, f"{data_dir}/sf0.001").collect())[0]
+    assert sum(r["sent"] for r in got) == sum(r["received"] for r in got) > 0
