@@ -11,8 +11,9 @@ import importlib
 import inspect
 
 PLAN_MODULES = ["balances", "staking", "assets", "usage", "holdings", "ledger", "graph",
-                "streams", "lake"]
-HELPERS = {"upsert_table", "keyed_table", "bronze", "graph_stream", "dump_table"}
+                "streams", "lake",
+                "dashboard"]
+HELPERS = {"upsert_table", "keyed_table", "bronze", "graph_stream", "dump_table", "refresh"}
 
 
 def reports() -> dict:

@@ -17,7 +17,7 @@ from ledgerloom.schemas import (
 )
 
 
-def _strict_json(text: str | Column, schema: T.DataType) -> Column:
+def strict_json(text: str | Column, schema: T.DataType) -> Column:
     """The value of a text that is one JSON value and nothing else, or null.
 
     Read as the only element of a list: a lone value may be followed by anything."""
@@ -29,7 +29,7 @@ def _strict_json(text: str | Column, schema: T.DataType) -> Column:
 
 def parse_txn_payload(col: str | Column = "txn") -> Column:
     """Struct of the signed-transaction payload (rr, sig, txn.*)."""
-    return _strict_json(col, TXN_PAYLOAD)
+    return strict_json(col, TXN_PAYLOAD)
 
 
 def txn_payload_columns(parsed: str = "_payload") -> list[Column]:
@@ -44,7 +44,7 @@ _BLOCK_HEADER = T.StructType([T.StructField(n, t) for n, t in BLOCK_HEADER_FIELD
 
 
 def parse_block_header(col: str | Column = "header") -> Column:
-    return _strict_json(col, _BLOCK_HEADER)
+    return strict_json(col, _BLOCK_HEADER)
 
 
 # The total is read as JSON text and converted exactly; a decimal field in
@@ -56,7 +56,7 @@ _ASSET_PARAMS = T.StructType([
 
 
 def parse_asset_params(col: str | Column = "params") -> Column:
-    return _strict_json(col, _ASSET_PARAMS)
+    return strict_json(col, _ASSET_PARAMS)
 
 
 def asset_param_columns(parsed: str = "_params") -> list[Column]:
@@ -71,4 +71,4 @@ def asset_param_columns(parsed: str = "_params") -> list[Column]:
 
 def json_object_or_null(col: str | Column) -> Column:
     """Map of the top-level members when the text is a JSON object."""
-    return _strict_json(col, T.MapType(T.StringType(), T.StringType()))
+    return strict_json(col, T.MapType(T.StringType(), T.StringType()))
