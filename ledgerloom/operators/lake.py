@@ -6,48 +6,42 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-
-
-def _partition_columns(file_path: str, root: str) -> list[str]:
-    rel = file_path[file_path.index(root.rstrip("/")) + len(root.rstrip("/")):]
-    return [seg.split("=", 1)[0] for seg in rel.strip("/").split("/")[:-1] if "=" in seg]
+from pyspark.sql.types import StructType
 
 
 def table_detail(spark: SparkSession, path: str) -> DataFrame:
     """One row: data files, their bytes, partition column names and partitions.
 
-    File names and sizes come from the scan's ``_metadata`` column, so the
-    description is computed by the executors; only one file path is brought
-    to the driver to name the partition columns.
+    Only the table's file listing is read, no data, so files without rows count
+    too. Partition columns are those that Spark finds in the folder names.
     """
-    df = spark.read.parquet(path)
-    files = df.select(F.col("_metadata.file_path").alias("f"),
-                      F.col("_metadata.file_size").alias("s")).distinct()
-    first = files.select("f").limit(1).collect()
-    root = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path).toUri().getPath()
-    parts = _partition_columns(first[0]["f"], root) if first else []
-    n_parts = (df.select(*parts).distinct().agg(F.count(F.lit(1)).alias("n"))
-               if parts else spark.range(1).select(F.lit(0).cast("bigint").alias("n")))
-    stats = files.agg(F.count(F.lit(1)).alias("num_files"),
-                      F.coalesce(F.sum("s"), F.lit(0)).cast("bigint").alias("size_in_bytes"))
-    return stats.crossJoin(n_parts).select(
-        "num_files", "size_in_bytes",
+    files = spark.read.format("binaryFile").load(path).drop("modificationTime", "content")
+    parts = [c for c in files.columns if c not in ("path", "length")]
+    # One row per partition first, so a table of many files stays spread out.
+    per_part = files.groupBy(*parts).agg(F.count(F.lit(1)).alias("n"), F.sum("length").alias("s"))
+    return per_part.agg(
+        F.coalesce(F.sum("n"), F.lit(0)).alias("num_files"),
+        F.coalesce(F.sum("s"), F.lit(0)).alias("size_in_bytes"),
         F.array(*[F.lit(p) for p in parts]).cast("array<string>").alias("partition_columns"),
-        F.col("n").cast("bigint").alias("num_partitions"))
+        (F.count(F.lit(1)) if parts else F.lit(0).cast("long")).alias("num_partitions"))
 
 
 def compact_table(spark: SparkSession, src: str, dst: str,
                   partition_by: Sequence[str] = ("spark_partition",),
-                  files_per_partition: int = 1) -> DataFrame:
+                  files_per_partition: int = 1, schema: StructType | None = None) -> DataFrame:
     """Rewrite a partitioned table to a new location ``dst`` with at most n
     files per partition.
 
     Rows are shuffled on the partition columns (plus a hash salt in
     0..n-1 when n > 1), so every partition value, or every (value, salt)
     slice, is written by exactly one task. ``dst`` must not exist yet: the
-    source stays as it is and nothing is replaced. Returns the new table.
+    source stays as it is and nothing is replaced. Returns the new table. A
+    table that may be empty needs its ``schema``.
     """
-    df = spark.read.parquet(src)
+    def read(path: str) -> DataFrame:
+        return (spark.read.schema(schema) if schema else spark.read).parquet(path)
+
+    df = read(src)
     cols = [F.col(c) for c in partition_by]
     if files_per_partition > 1:
         salt = F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(files_per_partition))
@@ -55,7 +49,7 @@ def compact_table(spark: SparkSession, src: str, dst: str,
     else:
         df = df.repartition(*cols)
     df.write.mode("errorifexists").partitionBy(*partition_by).parquet(dst)
-    return spark.read.parquet(dst)
+    return read(dst)
 
 
 def register_table(spark: SparkSession, name: str, path: str, fmt: str = "parquet") -> None:

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerloom.operators import accounts as A
 from ledgerloom.plans.inputs import accounts
-from ledgerloom.sinks.tables import recorded
+from ledgerloom.session import work_path
+from ledgerloom.sinks.tables import record_run, recorded
 
 
 @recorded
@@ -38,8 +39,14 @@ def top_holders(spark: SparkSession, base: str) -> DataFrame:
 
 
 def account_class_counts(spark: SparkSession, base: str) -> DataFrame:
-    """Counts of reward earners, plain users, closed accounts, stakers and zero balances."""
-    return A.account_class_counts(accounts(spark, base))
+    """Counts of reward earners, plain users, closed accounts, stakers and zero balances.
+
+    The open reward earners and plain users are also recorded as lists."""
+    found = accounts(spark, base)
+    for name, members in {"active_miners": A.active_miners(found),
+                          "active_users": A.active_users(found)}.items():
+        record_run(members, work_path(spark, "reports", name, unique=False))
+    return A.account_class_counts(found)
 
 
 def avg_miner_reward(spark: SparkSession, base: str) -> DataFrame:

@@ -10,12 +10,19 @@ from ledgerloom.operators import graph_algorithms as GA
 from ledgerloom.operators import money_trail as M
 from ledgerloom.operators import patterns as P
 from ledgerloom.plans.inputs import account_nodes, flat_txns, payments, txns
-from ledgerloom.sinks.tables import recorded
+from ledgerloom.session import work_path
+from ledgerloom.sinks.tables import record_nodes, record_run, recorded
 
 
 def payment_edges(spark: SparkSession, base: str) -> DataFrame:
-    """PAYMENT edges: one per payment with sender and receiver."""
-    return payments(spark, base)
+    """PAYMENT edges: one per payment with sender and receiver.
+
+    The edges go to the graph's edge table, as this run's part, and the accounts at
+    their ends to its node table."""
+    edges = record_run(payments(spark, base), work_path(
+        spark, "graph", "edges", f"edge_type={G.PAYMENT}", unique=False))
+    record_nodes(G.endpoints(edges).select(F.lit("Account").alias("label"), "id"))
+    return edges
 
 
 def payment_edges_close(spark: SparkSession, base: str) -> DataFrame:
@@ -49,8 +56,8 @@ def application_call_edges(spark: SparkSession, base: str) -> DataFrame:
 
 
 def graph_nodes(spark: SparkSession, base: str) -> DataFrame:
-    """Distinct nodes of the transaction graph by label."""
-    return G.graph_nodes(flat_txns(spark, base))
+    """Distinct nodes of the transaction graph by label, merged into its node table."""
+    return record_nodes(G.graph_nodes(flat_txns(spark, base)))
 
 
 def edge_type_counts(spark: SparkSession, base: str) -> DataFrame:

@@ -289,11 +289,11 @@ def stream_rounds_above(spark: SparkSession, base: str, r: int = 6_000_000) -> D
 def account_day_segments(spark: SparkSession, base: str) -> DataFrame:
     """Account changes as day-partitioned segments with a constant event time."""
     work = work_path(spark, "account_segments")
-    q = J.run_append(J.account_day_rows(_stream(spark, base, "ledger_account")),
-                     f"{work}/table", f"{work}/checkpoint", partition_by=["day"],
+    rows = J.account_day_rows(_stream(spark, base, "ledger_account"))
+    q = J.run_append(rows, f"{work}/table", f"{work}/checkpoint", partition_by=["day"],
                      name="account_segments", max_records_per_file=J.SEGMENT_MAX_ROWS)
     q.awaitTermination()
-    return spark.read.parquet(f"{work}/table").select(
+    return spark.read.schema(rows.schema).parquet(f"{work}/table").select(
         "event_time", "day", "addr", "microalgos", "rewardsbase", "rewards_total",
         "deleted", "created_at", "closed_at", "keytype", "account_data")
 

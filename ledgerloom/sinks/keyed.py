@@ -84,10 +84,10 @@ class KeyedTable:
         df = self.read()
         return None if df is None else live_rows(df)
 
-    def merge(self, changes: DataFrame, version: int) -> None:
-        """Add a batch of change rows and commit it as ``version``."""
-        self._write(latest_versions(changes, self.keys, self.order_col),
-                    self._batch_path(version))
+    def merge(self, changes: DataFrame, version: int) -> DataFrame:
+        """Add a batch of change rows, commit it as ``version`` and return it as stored."""
+        return self._write(latest_versions(changes, self.keys, self.order_col),
+                           self._batch_path(version))
 
     def compact(self) -> None:
         """Write the table as of its last batch into one folder."""
@@ -95,11 +95,13 @@ class KeyedTable:
         if versions and not is_committed(self.spark, self._full_path(versions[-1])):
             self._write(self.read(before=versions[-1] + 1), self._full_path(versions[-1]))
 
-    def _write(self, rows: DataFrame, path: str) -> None:
+    def _write(self, rows: DataFrame, path: str) -> DataFrame:
         rows.write.mode("overwrite").parquet(path)
-        if duplicate_keys(self.spark.read.parquet(path), self.keys).limit(1).count():
+        stored = self.spark.read.schema(rows.schema).parquet(path)
+        if not duplicate_keys(stored, self.keys).isEmpty():
             raise RuntimeError(f"duplicate keys in {path}")
         mark_committed(self.spark, path)
+        return stored
 
     def merge_batch(self, columns: Sequence[str]):
         """A ``foreachBatch`` function merging the given columns."""

@@ -15,6 +15,7 @@ from functools import wraps
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerloom.session import work_path
+from ledgerloom.sinks.keyed import KeyedTable
 
 
 def write_table(df: DataFrame, path: str, mode: str = "overwrite",
@@ -49,6 +50,14 @@ def record_run(rows: DataFrame, table: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def record_nodes(nodes: DataFrame) -> DataFrame:
+    """Merge (label, id) nodes into the graph's node table, and return them as stored."""
+    spark = nodes.sparkSession
+    table = KeyedTable(spark, work_path(spark, "graph", "nodes", unique=False), ["label", "id"],
+                       order_col="label")
+    return table.merge(nodes, time.time_ns())
+
+
 def recorded(report: Callable[[SparkSession, str], DataFrame]):
     """A report that also records each result, under its name in the shared work
     folder (see ``record_run``)."""

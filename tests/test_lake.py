@@ -72,3 +72,12 @@ def test_reports_write_history_and_current(spark, data_dir):
     kinds = {r["edge_type"] for r in spark.read.parquet(f"{out}/graph/edges")
              .select("edge_type").distinct().collect()}
     assert "PAYMENT" in kinds
+
+
+def test_table_detail_counts_files_without_rows(spark):
+    path = tempfile.mkdtemp(prefix="lake-")
+    for rows in (3, 0):
+        spark.range(rows).coalesce(1).write.mode("append").parquet(path)
+    row = table_detail(spark, path).first()
+    assert row["num_files"] == len(data_files(path)) == 2
+    assert row["partition_columns"] == [] and row["num_partitions"] == 0

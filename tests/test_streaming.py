@@ -168,3 +168,34 @@ def test_account_flows_over_small_batches_and_a_restart(spark, data_dir):
     got = read_account_flows(spark, f"{work}/t").collect()
     assert same_rows(got, streams.account_flows(spark, f"{data_dir}/sf0.001").collect())[0]
     assert sum(r["sent"] for r in got) == sum(r["received"] for r in got) > 0
+
+
+def test_streams_over_empty_logs(spark):
+    from ledgerloom.plans import lake, streams
+    from ledgerloom.schemas import CHANGE_LOGS
+    base = tempfile.mkdtemp(prefix="empty-")
+    for table in CHANGE_LOGS:
+        spark.createDataFrame([], log_schema(table)).write.parquet(f"{base}/{table}.parquet")
+    for plan in (streams.txn_upsert, streams.transaction_graph_stream,
+                 streams.key_registration_edges_stream, streams.stream_flatten_txn,
+                 streams.bronze_asset, streams.account_day_segments, streams.account_flows):
+        assert plan(spark, base).count() == 0, plan.__name__
+    assert lake.lake_table_detail(spark, base).first()["num_partitions"] == 0
+
+
+def test_account_segments_and_landed_assets(spark, data_dir):
+    import datetime as dt
+    from ledgerloom.operators.flatten import flatten_asset
+    from ledgerloom.plans import streams
+    base = f"{data_dir}/sf0.001"
+    log = read_change_log(spark, base, "ledger_account")
+    got = streams.account_day_segments(spark, base)
+    same = ["addr", "microalgos", "rewardsbase", "rewards_total", "created_at", "closed_at",
+            "keytype", "account_data"]
+    assert same_rows(got.select(*same).collect(), log.select(*same).collect())[0]
+    assert [r["day"] for r in got.select("day").distinct().collect()] == [dt.date(2010, 1, 1)]
+    assert got.where("deleted = 'true'").count() == log.where("deleted").count()
+
+    assets = streams.bronze_asset(spark, base)
+    want = flatten_asset(read_change_log(spark, base, "ledger_asset"), keep=("cdc_op", "cdc_lsn"))
+    assert same_rows(assets.select(*want.columns).collect(), want.collect())[0]
