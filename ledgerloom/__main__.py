@@ -13,7 +13,8 @@ import inspect
 PLAN_MODULES = ["balances", "staking", "assets", "usage", "holdings", "ledger", "graph",
                 "streams", "lake",
                 "dashboard"]
-HELPERS = {"upsert_table", "keyed_table", "bronze", "graph_stream", "dump_table", "refresh"}
+HELPERS = {"upsert_table", "keyed_table", "bronze", "graph_stream", "dump_table", "refresh",
+           "payment_pairs"}
 
 
 def reports() -> dict:

@@ -26,22 +26,49 @@ def _cut(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def _stored_on(df: DataFrame, col: str, name: str) -> DataFrame:
-    """Write ``df`` under the shared work folder as a table bucketed on ``col``.
-
-    A bucketed scan reports hash partitioning on ``col`` with as many buckets
-    as shuffle partitions, which is also how a grouped result keyed on the
-    same values is laid out, so a join of the two on ``col`` moves neither
-    side; a checkpointed frame does not keep its partitioning, and the edge
-    side would be shuffled again in every step.
+# Edges of one vertex that a task takes on in a step; a vertex with more is split.
+EDGES_PER_PART = 1_000_000
+
+
+class _StoredEdges:
+    """Edges written once for repeated joins with vertex state on ``col``.
+
+    They are a table under the shared work folder, bucketed on ``col``. A bucketed
+    scan reports hash partitioning on ``col`` with as many buckets as shuffle
+    partitions, which is also how a grouped result keyed on the same values is laid
+    out, so the join moves neither side; a checkpointed frame does not keep its
+    partitioning, and the edges would be shuffled again in every step.
+
+    A vertex with more than ``per_part`` edges has them split over several buckets,
+    and its state goes to each of them. The list of such vertices is broadcast: it
+    has at most one row for every ``per_part`` edges.
     """
-    spark = df.sparkSession
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    table = f"ledgerloom_{name}_{uuid.uuid4().hex}"
-    # Rows are first laid out by bucket, so each write task writes one file.
-    (df.repartition(parts, col).write.bucketBy(parts, col)
-     .option("path", work_path(spark, name)).saveAsTable(table))
-    return spark.table(table)
+
+    def __init__(self, edges: DataFrame, col: str, name: str, per_part: int):
+        self.col, self.keys = col, [col]
+        n_parts = F.ceil(F.count(F.lit(1)) / per_part).cast("int")
+        self.hubs = _cut(edges.groupBy(col).agg(n_parts.alias("_parts")).where("_parts > 1"))
+        self.split = not self.hubs.isEmpty()
+        if self.split:
+            part = F.pmod(F.xxhash64("src", "dst"), F.coalesce("_parts", F.lit(1))).cast("int")
+            edges = (edges.join(F.broadcast(self.hubs), col, "left")
+                     .withColumn("_part", part).drop("_parts"))
+            self.keys = [col, "_part"]
+        spark = edges.sparkSession
+        buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        table = f"ledgerloom_{name}_{uuid.uuid4().hex}"
+        # Rows are first laid out by bucket, so each write task writes one file.
+        (edges.repartition(buckets, *self.keys).write.bucketBy(buckets, *self.keys)
+         .option("path", work_path(spark, name)).saveAsTable(table))
+        self.rows = spark.table(table)
+
+    def join(self, state: DataFrame, how: str = "inner") -> DataFrame:
+        """Edges with the state (one row per vertex) of the vertex in ``col``."""
+        if self.split:
+            last = F.coalesce("_parts", F.lit(1)) - 1
+            state = (state.join(F.broadcast(self.hubs), self.col, "left")
+                     .withColumn("_part", F.explode(F.sequence(F.lit(0), last))).drop("_parts"))
+        return self.rows.join(state, self.keys, how)
 
 
 def edge_multiplicity(edges: DataFrame) -> DataFrame:
@@ -50,7 +77,8 @@ def edge_multiplicity(edges: DataFrame) -> DataFrame:
 
 
 def pagerank(vertices: DataFrame, edges: DataFrame, reset: float = 0.15,
-             tol: float = 1e-9, max_iter: int = 400, check_every: int = 10) -> DataFrame:
+             tol: float = 1e-9, max_iter: int = 400, check_every: int = 10,
+             per_part: int = EDGES_PER_PART) -> DataFrame:
     """PageRank with dangling mass spread evenly; scores sum to 1.
 
     The fixed point of p(v) = reset/N + d * (sum_{u->v} p(u) k(u,v)/out(u)
@@ -73,33 +101,33 @@ def pagerank(vertices: DataFrame, edges: DataFrame, reset: float = 0.15,
     if vertices.limit(1).count() == 0:
         return vertices.select("id", F.lit(None).cast("double").alias("pagerank"))
     damp = 1.0 - reset
-    mult = edge_multiplicity(edges)
+    mult = _cut(edge_multiplicity(edges))
     out = mult.groupBy("src").agg(F.sum("k").alias("_out"))
     # Edge weights are stored bucketed on the source, the side of the
     # per-step join that does not change; the step's one shuffle is the
     # grouped sum on the target.
-    weights = _stored_on(mult.join(out, "src")
-                         .select("src", "dst", (damp * F.col("k") / F.col("_out")).alias("w")),
-                         "src", "pagerank_weights")
+    weights = _StoredEdges(mult.join(out, "src")
+                           .select("src", "dst", (damp * F.col("k") / F.col("_out")).alias("w")),
+                           "src", "pagerank_weights", per_part)
     ids = vertices.select("id")
-    targets = weights.select("dst").distinct().count()
+    targets = weights.rows.select("dst").distinct().count()
 
     def as_source(state: DataFrame) -> DataFrame:
         return state.select(F.col("id").alias("src"), "a")
 
     def step(state: DataFrame) -> DataFrame:
-        return (weights.join(as_source(state), "src", "left")
+        return (weights.join(as_source(state), "left")
                 .groupBy(F.col("dst").alias("id"))
                 .agg((1.0 + F.sum(F.col("w") * F.coalesce("a", F.lit(1.0)))).alias("a")))
 
     def next_total(state: DataFrame) -> float:
-        inflow = (weights.join(as_source(state), "src", "left")
+        inflow = (weights.join(as_source(state), "left")
                   .agg(F.sum(F.col("w") * F.coalesce("a", F.lit(1.0)))).first()[0])
         return targets + (inflow or 0.0)
 
     # State holds a(v) of vertices with in-edges only; any other vertex has
     # a = 1 in every step, so the step needs no join with the vertex list.
-    a = weights.select(F.col("dst").alias("id"), F.lit(1.0).alias("a")).limit(0)
+    a = weights.rows.select(F.col("dst").alias("id"), F.lit(1.0).alias("a")).limit(0)
     done = 0
     while done < max_iter:
         for _ in range(check_every - 1):
@@ -121,7 +149,8 @@ def pagerank(vertices: DataFrame, edges: DataFrame, reset: float = 0.15,
         "id", (F.col("a") / F.col("_total")).alias("pagerank"))
 
 
-def label_propagation(vertices: DataFrame, edges: DataFrame, rounds: int = 5) -> DataFrame:
+def label_propagation(vertices: DataFrame, edges: DataFrame, rounds: int = 5,
+                      per_part: int = EDGES_PER_PART) -> DataFrame:
     """Synchronous label propagation on the undirected, weighted graph.
 
     Self-loops are ignored; k parallel edges count k times. Each vertex takes
@@ -129,17 +158,17 @@ def label_propagation(vertices: DataFrame, edges: DataFrame, rounds: int = 5) ->
     vertices without neighbours keep their own.
     """
     both = edges.where(F.col("src") != F.col("dst")).select(F.explode(F.array(
-        F.struct(F.col("src").alias("a"), F.col("dst").alias("b")),
-        F.struct(F.col("dst").alias("a"), F.col("src").alias("b")))).alias("e"))
-    nbrs = _stored_on(both.groupBy("e.a", "e.b").agg(F.count(F.lit(1)).alias("k")),
-                      "b", "label_neighbours")
+        F.struct("src", "dst"),
+        F.struct(F.col("dst").alias("src"), F.col("src").alias("dst")))).alias("e"))
+    nbrs = _StoredEdges(_cut(edge_multiplicity(both.select("e.*"))), "src", "label_neighbours",
+                        per_part)
     labels = _cut(vertices.select("id", F.col("id").alias("label")))
     for _ in range(rounds):
-        votes = (nbrs.join(labels.select(F.col("id").alias("b"), "label"), "b")
-                 .groupBy("a", "label").agg(F.sum("k").alias("w")))
-        best = (votes.groupBy("a")
+        votes = (nbrs.join(labels.select(F.col("id").alias("src"), "label"))
+                 .groupBy("dst", "label").agg(F.sum("k").alias("w")))
+        best = (votes.groupBy("dst")
                 .agg(F.min(F.struct((-F.col("w")).alias("nw"), F.col("label"))).alias("m"))
-                .select(F.col("a").alias("_id"), F.col("m.label").alias("_new")))
+                .select(F.col("dst").alias("_id"), F.col("m.label").alias("_new")))
         labels = _cut(labels.join(best, labels["id"] == best["_id"], "left")
                       .select("id", F.coalesce("_new", "label").alias("label")))
     return labels
@@ -161,7 +190,7 @@ def community_members(labels: DataFrame) -> DataFrame:
 
 
 def eigenvector_centrality(vertices: DataFrame, edges: DataFrame, max_iter: int = 20,
-                           tol: float = 1e-7) -> DataFrame:
+                           tol: float = 1e-7, per_part: int = EDGES_PER_PART) -> DataFrame:
     """x <- (x + A^T x) / ||x + A^T x||_2 from x = 1/N; (id, score).
 
     Stops after ``max_iter`` steps or after the first step in which no score
@@ -171,10 +200,10 @@ def eigenvector_centrality(vertices: DataFrame, edges: DataFrame, max_iter: int
     n = vertices.count()
     if n == 0:
         return vertices.select("id", F.lit(None).cast("double").alias("score"))
-    mult = _stored_on(edge_multiplicity(edges), "src", "eigenvector_edges")
+    mult = _StoredEdges(_cut(edge_multiplicity(edges)), "src", "eigenvector_edges", per_part)
     x = _cut(vertices.select("id", F.lit(1.0 / n).alias("x")))
     for _ in range(max_iter):
-        inflow = (mult.join(x.select(F.col("id").alias("src"), "x"), "src")
+        inflow = (mult.join(x.select(F.col("id").alias("src"), "x"))
                   .groupBy("dst").agg(F.sum(F.col("k") * F.col("x")).alias("_in")))
         y = (x.join(inflow, x["id"] == inflow["dst"], "left")
              .select("id", F.col("x").alias("_prev"),

@@ -160,15 +160,22 @@ def eigenvector_centrality(spark: SparkSession, base: str, top: int = 10) -> Dat
             .select(F.col("id").alias("account"), F.col("score").alias("eigenVectorScore")))
 
 
+def payment_pairs(spark: SparkSession, base: str) -> DataFrame:
+    """Sender and receiver of every payment, stored so that the change log is read once."""
+    path = work_path(spark, "payment_pairs")
+    payments(spark, base).select("src", "dst").write.parquet(path)
+    return spark.read.schema("src string, dst string").parquet(path)
+
+
 def pagerank(spark: SparkSession, base: str) -> DataFrame:
     """PageRank of accounts in the payment graph."""
-    edges = payments(spark, base)
+    edges = payment_pairs(spark, base)
     return GA.pagerank(G.endpoints(edges), edges)
 
 
 def label_propagation(spark: SparkSession, base: str) -> DataFrame:
     """Account communities after five rounds of label propagation."""
-    edges = payments(spark, base)
+    edges = payment_pairs(spark, base)
     return GA.label_propagation(G.endpoints(edges), edges)
 
 

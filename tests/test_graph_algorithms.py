@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from ledgerloom.operators import graph_algorithms as GA
 
@@ -39,9 +40,10 @@ def brute_pagerank(edges, verts, reset=0.15):
     return dict(zip(verts, p))
 
 
-def test_pagerank_matches_fixed_point(spark):
+@pytest.mark.parametrize("per_part", [GA.EDGES_PER_PART, 1])
+def test_pagerank_matches_fixed_point(spark, per_part):
     v, e = frames(spark)
-    got = {r["id"]: r["pagerank"] for r in GA.pagerank(v, e).collect()}
+    got = {r["id"]: r["pagerank"] for r in GA.pagerank(v, e, per_part=per_part).collect()}
     want = brute_pagerank(EDGES, VERTS)
     assert set(got) == set(want)
     for k in want:
@@ -49,6 +51,17 @@ def test_pagerank_matches_fixed_point(spark):
     assert sum(got.values()) == pytest.approx(1.0, abs=1e-9)
 
 
+def test_edges_of_a_hub_are_split_over_tasks(spark):
+    rows = spark.range(2_000).selectExpr("'hub' AS src", "string(id) AS dst").union(
+        spark.range(50).selectExpr("string(id) AS src", "'hub' AS dst"))
+    stored = GA._StoredEdges(rows, "src", "hub_test", per_part=100)
+    state = spark.createDataFrame([("hub", 1.0)], "src string, a double")
+    joined = stored.join(state)
+    assert joined.count() == 2_000
+    tasks = stored.rows.where("src = 'hub'").groupBy(F.spark_partition_id()).count().collect()
+    assert len(tasks) > 2 and max(r["count"] for r in tasks) < 1_000
+
+
 def test_pagerank_empty_graph(spark):
     v = spark.createDataFrame([], "id string")
     e = spark.createDataFrame([], "src string, dst string")
@@ -72,9 +85,10 @@ def brute_eigenvector(edges, verts, steps=20, tol=1e-7):
     return dict(zip(verts, x))
 
 
-def test_eigenvector_matches_brute_force(spark):
+@pytest.mark.parametrize("per_part", [GA.EDGES_PER_PART, 1])
+def test_eigenvector_matches_brute_force(spark, per_part):
     v, e = frames(spark)
-    got = {r["id"]: r["score"] for r in GA.eigenvector_centrality(v, e).collect()}
+    got = {r["id"]: r["score"] for r in GA.eigenvector_centrality(v, e, per_part=per_part).collect()}
     want = brute_eigenvector(EDGES, VERTS)
     for k in want:
         assert got[k] == pytest.approx(want[k], rel=1e-9, abs=1e-12)
@@ -103,11 +117,12 @@ def brute_lpa(edges, verts, rounds=5):
     return labels
 
 
-def test_label_propagation_matches_brute_force(spark):
+@pytest.mark.parametrize("per_part", [GA.EDGES_PER_PART, 1])
+def test_label_propagation_matches_brute_force(spark, per_part):
     edges = EDGES + [("h", "h")]
     verts = sorted({x for e in edges for x in e})
     v, e = frames(spark, edges, verts)
-    got = {r["id"]: r["label"] for r in GA.label_propagation(v, e).collect()}
+    got = {r["id"]: r["label"] for r in GA.label_propagation(v, e, per_part=per_part).collect()}
     assert got == brute_lpa(edges, verts)
 
 
