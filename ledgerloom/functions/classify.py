@@ -16,9 +16,6 @@ from pyspark.sql import functions as F
 TX_USE_CASES = {1: "payment", 2: "keyreg", 3: "assetconfig",
                 4: "assettransfer", 5: "assetfreeze", 6: "application"}
 
-# Transaction type number -> payload type name.
-TX_TYPE_NAMES = {1: "pay", 2: "keyreg", 3: "acfg", 4: "axfer", 5: "afrz", 6: "appl"}
-
 # On-completion code of an application call -> dashboard use-case name.
 APP_CALL_USE_CASES = {1: "opt_in", 2: "close_out", 3: "clear_state",
                       4: "updateSC", 5: "deleteSC"}

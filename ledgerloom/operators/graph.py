@@ -180,8 +180,9 @@ def edge_type_counts(flat: DataFrame) -> DataFrame:
     return (all_edges(flat).groupBy("edge_type").agg(F.count(F.lit(1)).alias("n")))
 
 
-def graph_nodes(flat: DataFrame) -> DataFrame:
-    """Distinct (label, id) nodes that the six edge kinds touch."""
+def _touched_nodes(flat: DataFrame) -> DataFrame:
+    """(label, id) of each node that an edge touches, repeats kept; ``pays`` marks the
+    sender of a payment."""
     t = F.col("typeenum")
     snd_ok = F.col("txn_snd").isNotNull()
     pay = (t == 1) & snd_ok & F.col("txn_rcv").isNotNull()
@@ -200,11 +201,22 @@ def graph_nodes(flat: DataFrame) -> DataFrame:
         F.when(snd_ok & (t == 2),
                node("ParticipationNode", F.lit(PARTICIPATION_NODE_ID))),
     )
+    # The sender is the first node of the list.
     return (flat.where(edge_row)
-            .select(F.explode(nodes).alias("n"))
+            .select(F.posexplode(nodes).alias("i", "n"), pay.alias("payment"))
             .where(F.col("n").isNotNull() & F.col("n.id").isNotNull())
-            .select(F.col("n.label").alias("label"), F.col("n.id").alias("id"))
-            .distinct())
+            .select("n.label", "n.id", ((F.col("i") == 0) & F.col("payment")).alias("pays")))
+
+
+def graph_nodes(flat: DataFrame) -> DataFrame:
+    """Distinct (label, id) nodes that the six edge kinds touch."""
+    return _touched_nodes(flat).select("label", "id").distinct()
+
+
+def account_payments(flat: DataFrame) -> DataFrame:
+    """Every account node with the number of payments that it sends, in one pass."""
+    return (_touched_nodes(flat).where("label = 'Account'")
+            .groupBy("id").agg(F.count_if("pays").alias("n_payments")))
 
 
 def endpoints(edges: DataFrame) -> DataFrame:

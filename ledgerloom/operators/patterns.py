@@ -74,18 +74,16 @@ def pair_transfer_count(payments: DataFrame) -> DataFrame:
                     F.col("dst").alias("rcv"), "rel_count")
 
 
-def payment_projection_counts(account_nodes: DataFrame, payments: DataFrame) -> DataFrame:
-    nodes = account_nodes.agg(F.count(F.lit(1)).alias("nodeCount"))
-    rels = payments.agg(F.count(F.lit(1)).alias("relationshipCount"))
-    return nodes.crossJoin(rels)
-
-
-def degree_centrality(account_nodes: DataFrame, payments: DataFrame, top: int = 50) -> DataFrame:
-    """Out-degree of every account node, zero-degree nodes included; top k."""
-    out = payments.groupBy(F.col("src").alias("_id")).agg(F.count(F.lit(1)).alias("_deg"))
-    scored = (account_nodes.select(F.col("id").alias("account"))
-              .join(out, F.col("account") == F.col("_id"), "left")
-              .select("account", F.coalesce("_deg", F.lit(0)).cast("double").alias("degree")))
+def payment_projection_counts(accounts: DataFrame) -> DataFrame:
+    """Size of the payment graph, from accounts with the payments they send."""
+    return accounts.agg(F.count(F.lit(1)).alias("nodeCount"),
+                        F.coalesce(F.sum("n_payments"), F.lit(0)).alias("relationshipCount"))
+
+
+def degree_centrality(accounts: DataFrame, top: int = 50) -> DataFrame:
+    """The accounts that send most payments, from accounts with the payments they send."""
+    scored = accounts.select(F.col("id").alias("account"),
+                             F.col("n_payments").cast("double").alias("degree"))
     return top_k(scored, top, F.col("degree").desc(), F.col("account"))
 
 

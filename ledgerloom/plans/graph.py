@@ -140,15 +140,13 @@ def pair_transfer_count(spark: SparkSession, base: str) -> DataFrame:
 
 def payment_projection_counts(spark: SparkSession, base: str) -> DataFrame:
     """Account nodes and payment relationships of the payment graph."""
-    flat = flat_txns(spark, base)
-    return P.payment_projection_counts(account_nodes(flat), G.payment_edges(flat))
+    return P.payment_projection_counts(G.account_payments(flat_txns(spark, base)))
 
 
 @recorded
 def degree_centrality(spark: SparkSession, base: str, top: int = 50) -> DataFrame:
     """The 50 accounts with the most outgoing payments."""
-    flat = flat_txns(spark, base)
-    return P.degree_centrality(account_nodes(flat), G.payment_edges(flat), top)
+    return P.degree_centrality(G.account_payments(flat_txns(spark, base)), top)
 
 
 @recorded

@@ -55,7 +55,6 @@ def gold_reports(s: dict[str, DataFrame]) -> tuple[dict, dict]:
     acc, flat = s["accounts"], s["flat_txns"]
     timed = K.keyreg_with_time(flat, s["blocks"])
     pay = G.payment_edges(flat)
-    nodes = G.graph_nodes(flat).where("label = 'Account'").select("id")
     history = {
         "total_balance": A.total_balance(acc), "staker_count": A.staker_count(acc),
         "top_stakers": A.top_stakers(acc), "candidate_count": K.candidate_count(timed),
@@ -77,7 +76,7 @@ def gold_reports(s: dict[str, DataFrame]) -> tuple[dict, dict]:
         "asset_creators": P.asset_creators(G.asset_config_edges(flat)),
         "shared_updaters": P.shared_updaters(G.application_call_edges(flat)),
         "small_payment_pairs": P.small_payment_pairs(pay),
-        "degree_centrality": P.degree_centrality(nodes, pay),
+        "degree_centrality": P.degree_centrality(G.account_payments(flat)),
         "account_activity": U.account_activity(flat, s["blocks"]),
     }
     return history, current

@@ -2,10 +2,10 @@
 
 from ledgerloom.sources.envelope import decode_payload, unwrap_change_records
 from ledgerloom.sources.tables import (
-    read_change_log, read_change_stream, read_entity, read_jdbc, read_lake_stream,
-    read_lake_table, read_topic, read_topic_batch, table_path,
+    read_change_log, read_change_stream, read_entity, read_entity_stream, read_jdbc,
+    read_lake_stream, read_lake_table, read_topic, read_topic_batch, table_path,
 )
 
 __all__ = ["decode_payload", "unwrap_change_records", "read_change_log",
-           "read_change_stream", "read_entity", "read_jdbc", "read_lake_stream",
-           "read_lake_table", "read_topic", "read_topic_batch", "table_path"]
+           "read_change_stream", "read_entity", "read_entity_stream", "read_jdbc",
+           "read_lake_stream", "read_lake_table", "read_topic", "read_topic_batch", "table_path"]

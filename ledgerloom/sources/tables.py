@@ -96,6 +96,13 @@ def read_entity(spark: SparkSession, path: str, schema=None, fmt: str = "parquet
     return reader.load(path) if path else reader.load()
 
 
+def read_entity_stream(spark: SparkSession, path: str, schema, fmt: str = "parquet",
+                       options: dict[str, str] | None = None) -> DataFrame:
+    """One entity of a store as a stream of full documents, new and changed ones."""
+    reader = spark.readStream.format(fmt).options(**(options or {})).schema(schema)
+    return reader.load(path) if path else reader.load()
+
+
 def read_jdbc(spark: SparkSession, url: str, table: str, properties: dict[str, str] | None = None,
               partition_column: str | None = None, lower: int | None = None,
               upper: int | None = None, num_partitions: int | None = None) -> DataFrame:
