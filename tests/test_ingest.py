@@ -7,7 +7,7 @@ import tempfile
 
 from pyspark.sql import functions as F
 
-from ledgerloom.plans import balances, dashboard, usage
+from ledgerloom.plans import assets, balances, dashboard, staking, usage
 from ledgerloom.sinks.keyed import read_epochs
 from ledgerloom.sources.tables import read_change_log
 from ledgerloom.streaming.ingest import current_records, run_ingest
@@ -62,5 +62,12 @@ def test_dashboard_takes_in_new_changes_only(spark, data_dir):
             for r in getattr(usage, name)(spark, base).collect():
                 row = got[name, r["usecase"] or "other"]
                 assert (row["value"], row["CreationRound"]) == (r["count"], r["CreationRound"])
+        for plan, items in ((balances.staker_count, ["total"]), (staking.candidate_count, ["total"]),
+                            (staking.staker_tx_count, ["total"]), (usage.app_count, ["total"]),
+                            (assets.asset_overview, ["NFT", "FT", "deleted"])):
+            *values, stamp = plan(spark, base).first()
+            rows = [got[plan.__name__, item] for item in items]
+            assert [r["value"] for r in rows] == values, plan.__name__
+            assert {r["CreationRound"] for r in rows} == {stamp}, plan.__name__
     history = spark.read.parquet(f"{state}/history/total_balance")
     assert history.select("run").distinct().count() == 2
