@@ -48,6 +48,7 @@ def document_token_counts(spark: SparkSession, base_dir: str,
     """Words and greedy word pieces of every document, over the 32k piece vocabulary.
 
     Its entries that start with a word mark begin words; the others continue them.
+    The mark alone is an entry too, for words that no longer one begins.
     """
     model = sentencepiece.SentencePieceProcessor(
         model_file=_tokenizer_file("piece_bpe_32k.model", tokenizer_dir))

@@ -24,14 +24,17 @@ class PieceCounter:
     """Counts greedy pieces of single words.
 
     ``first`` are the entries that may begin a word, ``later`` those that may
-    continue it.
+    continue it. An empty entry in ``first`` is a piece before the word: a word
+    that no other one begins is spelled by it and ``later`` entries.
     """
 
     def __init__(self, first: Iterable[str], later: Iterable[str]):
         self.next: list[dict[str, int]] = [{}, {}]  # state 0 begins, state 1 continues a word
         whole = [False, False]
+        bare = False
         for start, entries in ((0, first), (1, later)):
             for entry in entries:
+                bare |= start == 0 and not entry
                 state = start
                 for c in entry:
                     if c not in self.next[state]:
@@ -43,6 +46,8 @@ class PieceCounter:
                     whole[state] = True
         self.fail: list[int] = [-1] * len(self.next)
         self.popped = [0] * len(self.next)
+        if bare:
+            self.fail[0], self.popped[0] = 1, 1
         queue = deque([0, 1])
         while queue:
             state = queue.popleft()

@@ -8,10 +8,11 @@ import unicodedata
 
 import numpy as np
 import pytest
+import sentencepiece
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from ledgerloom.llm import bpe_lexicon, packing, token_counts
+from ledgerloom.llm import bpe_lexicon, packing, queries, token_counts
 from ledgerloom.llm.byte_bpe import Splitter, Vocabulary, encode, merge
 
 # Made-up texts with what trips tokenizers: marks, long white space, special strings.
@@ -69,6 +70,26 @@ def test_token_counts_of_documents(documents):
     assert token_counts.token_counts(docs.limit(0), ["a"], []).count() == 0
 
 
+def test_words_that_only_the_bare_mark_begins(documents, tmp_path):
+    model = sentencepiece.SentencePieceProcessor(
+        model_file=os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    pieces = {model.id_to_piece(i) for i in range(model.get_piece_size())
+              if not (model.is_control(i) or model.is_unknown(i) or model.is_byte(i))}
+    rng = random.Random(8)
+    words = ["2024", "1", "3.14159", "7th", "état", "über", "the", "unbelievable", "½", "\U0001F9FF",
+             *("".join(rng.choices("0123456789aeéßтж.-", k=rng.randint(1, 9))) for _ in range(300))]
+    documents(*enumerate(words)).write.parquet(f"{tmp_path}/documents.parquet")
+    found = queries.document_token_counts(documents((0, "")).sparkSession, str(tmp_path)).collect()
+    later = {p for p in pieces if "▁" not in p}
+    for r in found:
+        word = "▁" + words[r["doc_id"]]
+        start = next(e for e in range(len(word), 0, -1) if word[:e] in pieces)
+        rest = greedy(word[start:], later, later)
+        spelled = start == len(word) or rest > 0
+        assert (r["n_tokens"], r["n_unknown"]) == ((1 + rest, 0) if spelled else (1, 1)), word
+    assert {r["doc_id"]: r["n_unknown"] for r in found}[0] == 0
+
+
 def test_words_are_cut_and_merged_as_the_library_does(vocabulary, tokenizer):
     encoding, splitter = vocabulary.encoding(), Splitter(vocabulary.special)
     letters = [chr(c) for c in [*range(0x3000), *range(0x3000, 0x110000, 997)]
