@@ -4,6 +4,8 @@ A document first has to pass two base rules on its length and its repeated
 three-word windows. Then two histograms of it are compared with those of its
 language by Jensen-Shannon distance: characters by class, and the language's
 most common words. The references come from all documents of the language.
+A document without a language is held against the large languages, and the
+nearest counts.
 Short texts give noisy histograms, so each comparison has a least length.
 """
 
@@ -36,8 +38,8 @@ class Limits:
     common_words: int = 20
     word_distance: float = 0.8
     word_min_words: int = 80
-    # Languages with a reference of their own, the largest first; documents in
-    # any other language are compared with the reference over all documents.
+    # The largest languages, whose references every task holds. Documents in
+    # other languages meet theirs in a join.
     languages: int = 200
 
 
@@ -105,44 +107,26 @@ def distance(p: Column, q: Column) -> Column:
 
 
 def references(docs: DataFrame, lang_col: str, text_col: str, limits: Limits) -> DataFrame:
-    """One row: ``known``, a map from language to its class shares, common
-    words and their shares. The key "" holds the reference for all languages.
-
-    It has at most ``languages + 1`` entries of ``common_words`` words.
-    """
+    """lang, docs and ``usual``: each language's class shares, common words and
+    their shares. Documents without a language count as the language ""."""
     text, lang = filled(text_col), F.coalesce(F.col(lang_col).cast("string"), F.lit(""))
     names = [f"c{i}" for i in range(len(CLASSES) + 2)]
     counts = let(marked(text), lambda m: class_counts(F.char_length(without_space(text)), m))
-    classes = stored(docs.select(lang.alias("lang"), counts.alias("c")).groupBy("lang")
-                     .agg(F.count("*").alias("docs"),
-                          *[F.sum(F.col("c")[i]).alias(c) for i, c in enumerate(names)]),
-                     "classes")
-    shares = _with_all(
-        classes.where("lang != ''").orderBy(F.desc("docs"), "lang").limit(limits.languages),
-        classes.agg(*[F.coalesce(F.sum(c), F.lit(0.0)).alias(c) for c in names]), names
-    ).select("lang", _shares(F.array(*names)).alias("classes"))
-
-    def top(words: DataFrame) -> DataFrame:
-        place = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("n"), "word"))
-        return words.withColumn("place", place).where(F.col("place") <= limits.common_words)
-
-    spoken = stored(top(docs.select(lang.alias("lang"), F.explode(words(text)).alias("word"))
-                        .groupBy("lang", "word").agg(F.count("*").alias("n"))), "common-words")
-    # The common words of all languages are among those of each.
-    either = _with_all(spoken.where("lang != ''"),
-                       spoken.groupBy("word").agg(F.sum("n").alias("n")), ["word", "n"])
-    common = (top(either).groupBy("lang")
+    classes = (docs.select(lang.alias("lang"), counts.alias("c")).groupBy("lang")
+               .agg(F.count("*").alias("docs"),
+                    *[F.sum(F.col("c")[i]).alias(c) for i, c in enumerate(names)])
+               .select("lang", "docs", _shares(F.array(*names)).alias("classes")))
+    place = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("n"), "word"))
+    common = (docs.select(lang.alias("lang"), F.explode(words(text)).alias("word"))
+              .groupBy("lang", "word").agg(F.count("*").alias("n"))
+              .withColumn("place", place).where(F.col("place") <= limits.common_words)
+              .groupBy("lang")
               .agg(F.array_sort(F.collect_list(F.struct("place", "word", "n"))).alias("top"))
               .select("lang", F.col("top.word").alias("common"),
-                      _shares(F.transform("top.n", lambda n: n.cast("double"))).alias("usual")))
-    return (shares.join(common, "lang", "left")
-            .agg(F.map_from_entries(F.collect_list(
-                F.struct("lang", F.struct("classes", "common", "usual")))).alias("known")))
-
-
-def _with_all(by_language: DataFrame, together: DataFrame, columns: list[str]) -> DataFrame:
-    return (by_language.select("lang", *columns)
-            .unionByName(together.select(F.lit("").alias("lang"), *columns)))
+                      _shares(F.transform("top.n", lambda n: n.cast("double"))).alias("shares")))
+    return stored(classes.join(common, "lang", "left").select(
+        "lang", "docs", F.struct("classes", "common", F.col("shares").alias("usual"))
+        .alias("usual")), "references")
 
 
 def _word_distance(tokens: Column, usual: Column) -> Column:
@@ -160,19 +144,31 @@ def _word_distance(tokens: Column, usual: Column) -> Column:
 def _judged(docs: DataFrame, carried: Column, text_col: str, lang_col: str,
             limits: Limits) -> DataFrame:
     """``carried`` of every row, with its counts, distances and verdict."""
-    known = F.broadcast(references(docs, lang_col, text_col, limits))
+    found = references(docs, lang_col, text_col, limits)
+    large = found.where("lang != ''").orderBy(F.desc("docs"), "lang").limit(limits.languages)
+    # Without any language, the documents are compared with each other.
+    known = F.broadcast(
+        large.agg(F.map_from_entries(F.collect_list(F.struct("lang", "usual"))).alias("known"))
+        .crossJoin(found.where("lang = ''").agg(F.collect_list("usual").alias("unnamed"))))
     lang = F.coalesce(F.col(lang_col).cast("string"), F.lit(""))
     text = F.col("text")
+    given = (docs.select(carried.alias("carried"), filled(text_col).alias("text"),
+                         lang.alias("lang")).crossJoin(known))
+    held = (F.col("lang") == "") | F.map_contains_key("known", F.col("lang"))
+    any_large = F.when(F.size("known") > 0, F.map_values("known")).otherwise(F.col("unnamed"))
     measured = (
-        docs.select(carried.alias("carried"), filled(text_col).alias("text"), lang.alias("lang"))
-        .crossJoin(known)
-        .withColumn("usual", F.coalesce(F.try_element_at("known", F.col("lang")),
-                                        F.try_element_at("known", F.lit(""))))
+        given.where(held).select("carried", "text", F.when(F.col("lang") == "", any_large)
+                                 .otherwise(F.array(F.try_element_at("known", F.col("lang"))))
+                                 .alias("usual"))
+        .unionByName(given.where(~held).select("carried", "text", "lang")
+                     .join(found.select("lang", F.array("usual").alias("usual")), "lang")
+                     .drop("lang"))
         .select("carried", "usual",
                 let(words(text), lambda t: F.struct(
                     F.size(t).cast("long").alias("n_words"),
                     repeated_words(t).cast("long").alias("n_repeat_words"),
-                    F.when(F.size(t) >= limits.word_min_words, _word_distance(t, F.col("usual")))
+                    F.when(F.size(t) >= limits.word_min_words, F.array_min(
+                        F.transform("usual", lambda u: _word_distance(t, u))))
                     .alias("distance"))).alias("w"),
                 let(marked(text), lambda m: F.struct(
                     (F.char_length(m) - F.char_length(without(m, SYMBOLS)))
@@ -186,7 +182,8 @@ def _judged(docs: DataFrame, carried: Column, text_col: str, lang_col: str,
         .select("carried", "w.n_words", "word_chars", "m.n_symbols", "n_dup_lines",
                 "w.n_repeat_words",
                 F.when(F.col("word_chars") >= limits.class_min_chars,
-                       distance(_shares(F.col("m.classes")), F.col("usual.classes")))
+                       let(_shares(F.col("m.classes")), lambda c: F.array_min(
+                           F.transform("usual", lambda u: distance(c, u["classes"])))))
                 .alias("class_distance"),
                 F.col("w.distance").alias("word_distance")))
     base_failed = ((F.col("n_words") < limits.min_words)
@@ -206,7 +203,8 @@ def quality(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     ``max_repeat_percent`` percent of them in repeated windows. kept: neither
     that nor a distance above its limit. A distance is null for a text below
     its least length, and then never rejects. A null text has no words; a
-    document without a language is compared with all documents.
+    document without a language gets its smallest distances to any of the
+    ``languages`` largest ones.
     """
     return (_judged(docs, F.col(id_col), text_col, lang_col, limits)
             .withColumnRenamed("carried", "doc_id"))

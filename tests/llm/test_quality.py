@@ -63,6 +63,28 @@ def test_counts_and_verdicts(documents):
     assert quality_rules.quality(docs.limit(0)).count() == 0
 
 
+def test_every_language_has_its_own_reference(documents):
+    rng = random.Random(21)
+    # Made-up languages, each with common words of its own.
+    usual = {name: [name + c for c in "abcde"] for name in ("qa", "qb", "qc", "qd")}
+
+    def text(name):
+        return " ".join(rng.choice(usual[name]) if rng.random() < 0.4 else
+                        "".join(rng.choices("abcdefghij", k=7)) for _ in range(150))
+
+    rows = [(name, text(name)) for name, n in zip(usual, (40, 20, 5, 3)) for _ in range(n)]
+    rows += [(None, text("qa")), (None, text("qb")), ("qa", text("qb"))]
+    docs = documents(*((i, t, name) for i, (name, t) in enumerate(rows)))
+    limits = quality_rules.Limits(languages=2, common_words=5)
+    found = {r["doc_id"]: r for r in quality_rules.quality(docs, limits=limits).collect()}
+    assert len(found) == len(rows)
+    assert [i for i, r in found.items() if not r["kept"]] == [len(rows) - 1]
+    assert all(r["word_distance"] < 0.5 for i, r in found.items() if i < len(rows) - 1)
+    assert quality_rules.drop_low_quality(docs, limits=limits).count() == len(rows) - 1
+    unnamed = docs.where("lang is null")
+    assert quality_rules.drop_low_quality(unnamed, limits=limits).count() == 2
+
+
 def test_distance(spark):
     p, q = [0.5, 0.5, 0.0], [0.1, 0.2, 0.7]
     middle = [(a + b) / 2 for a, b in zip(p, q)]
