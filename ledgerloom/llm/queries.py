@@ -78,11 +78,10 @@ def classified_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     docs = _table(spark, base_dir, "documents")
     labelled = site_quality.training_sample(docs.select("doc_id", "text"),
                                             _table(spark, base_dir, "labels"))
-    good, toxic = (
-        site_quality.classify(docs, site_quality.train(labelled, "text", label),
-                              ["source", "lang"])
-        .select("doc_id", F.col("probability").alias(label)) for label in ("quality", "toxic"))
-    return good.join(toxic, "doc_id").withColumn("kept", F.expr("quality >= 0.5 and toxic < 0.5"))
+    weights = {label: site_quality.train(labelled, "text", label) for label in ("quality", "toxic")}
+    return (site_quality.classify_labels(docs, weights, ["source", "lang"])
+            .select("doc_id", *[F.col(label)["probability"].alias(label) for label in weights])
+            .withColumn("kept", F.expr("quality >= 0.5 and toxic < 0.5")))
 
 
 def encoded_documents(spark: SparkSession, base_dir: str,

@@ -169,13 +169,28 @@ def classify(docs: DataFrame, weights: dict[str, float], levels: Sequence[str],
 
     A null or empty text has next to no evidence and follows its site.
     """
-    own = evidence(F.col(text_col), weights)
+    return classify_labels(docs, {"label": weights}, levels, id_col, text_col).select(
+        "doc_id", "label.*")
+
+
+def classify_labels(docs: DataFrame, weights: dict[str, dict[str, float]], levels: Sequence[str],
+                    id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """doc_id and, for each label with weights, a struct of its text_probability,
+    site_prior and probability. Every row has its own, whether or not ids repeat."""
     sites = [f"level_{i}" for i in range(len(levels))]
     scored = stored(
         docs.select(F.col(id_col).alias("doc_id"),
-                    *[F.col(c).alias(s) for c, s in zip(levels, sites)], own.alias("odds"))
-        .withColumn("p", 1 / (1 + F.exp(-(F.col("odds") + weights[""])))), "scores")
+                    *[F.col(c).alias(s) for c, s in zip(levels, sites)],
+                    *[evidence(F.col(text_col), w).alias(f"odds_{i}")
+                      for i, w in enumerate(weights.values())]), "scores")
     prior = F.least(F.greatest("prior", F.lit(1e-3)), F.lit(1 - 1e-3))
-    return site_posteriors(scored, sites).select(
-        "doc_id", F.col("p").alias("text_probability"), prior.alias("site_prior"),
-        (1 / (1 + F.exp(-(F.col("odds") + _logit(prior))))).alias("probability"))
+    for i, (label, known) in enumerate(weights.items()):
+        odds = F.col(f"odds_{i}")
+        p = 1 / (1 + F.exp(-(odds + known[""])))
+        scored = site_posteriors(scored.withColumn("p", p), sites).withColumn(
+            f"found_{i}", F.struct(
+                F.col("p").alias("text_probability"), prior.alias("site_prior"),
+                (1 / (1 + F.exp(-(odds + _logit(prior))))).alias("probability"))
+        ).drop("p", "prior")
+    return scored.select("doc_id", *[F.col(f"found_{i}").alias(label)
+                                     for i, label in enumerate(weights)])

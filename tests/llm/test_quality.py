@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from ledgerloom.llm import chat_format, quality_rules, sharding, site_quality
+from ledgerloom.llm import chat_format, quality_rules, queries, sharding, site_quality
 
 SPACE = " \t\n\x0b\x0c\r"
 
@@ -117,6 +117,23 @@ def test_classifier_on_unseen_documents(documents):
     assert site_quality.classify(docs.limit(0), weights, ["source"]).count() == 0
 
 
+def test_rows_without_or_with_equal_ids_are_classified_once(documents, tmp_path):
+    rng = random.Random(10)
+    # Made-up texts: every third is bad, every fifth toxic.
+    rows = [(i, prose(rng, 60) + (" badword" if i % 3 == 0 else " fine")
+             + (" venom" if i % 5 == 0 else " mild"), "en", f"site{i % 4}") for i in range(300)]
+    again = [(None, *rows[1][1:]), (None, *rows[2][1:]), rows[7], rows[7]]
+    docs = documents(*rows, *again)
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    docs.sparkSession.createDataFrame(
+        [(i, int(i % 3 > 0), int(i % 5 == 0)) for i in range(300)],
+        "doc_id long, quality int, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
+    found = queries.classified_documents(docs.sparkSession, str(tmp_path)).collect()
+    assert Counter(r["doc_id"] for r in found) == Counter(r[0] for r in [*rows, *again])
+    assert all(r["kept"] == (r["doc_id"] % 3 > 0 and r["doc_id"] % 5 > 0)
+               for r in found if r["doc_id"] is not None)
+
+
 def test_sparse_sites_follow_their_prior(spark):
     rows = ([("good", "a", 0.9)] * 200 + [("bad", "a", 0.1)] * 200
             + [("bad", "b", 0.9)] + [("lone", "a", 0.9)])
