@@ -15,7 +15,7 @@ import zlib
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
 from ledgerloom.llm.byte_bpe import Splitter, Vocabulary, encode
@@ -89,22 +89,30 @@ def token_pieces(docs: DataFrame, vocabulary: Vocabulary, capacity: int, end_id:
     schema = ("doc_id long, piece int, start long, length long, ids_crc32 long"
               + ", ids array<int>" * with_ids)
 
-    def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoding, splitter = shared.value.encoding(), Splitter(shared.value.special)
         for batch in batches:
-            rows = []
-            for doc_id, text in zip(batch["doc_id"], batch["text"]):
+            row, piece, start, length, crc, parts = [], [], [], [], [], []
+            for i, text in enumerate(batch.column("text").to_pylist()):
                 ids = np.array([*encode(encoding, splitter, text or ""), end_id], "<u4")
                 first = len(ids) % capacity or capacity
                 starts = [0, *range(first, len(ids), capacity)]
-                for piece, (start, end) in enumerate(zip(starts, [*starts[1:], len(ids)])):
-                    part = ids[start:end]
-                    rows.append((doc_id, piece, start, end - start, zlib.crc32(part.tobytes()))
-                                + (part.astype("int32"),) * with_ids)
-            yield pd.DataFrame(rows, columns=[c.split()[0] for c in schema.split(", ")])
+                for k, (begin, end) in enumerate(zip(starts, [*starts[1:], len(ids)])):
+                    part = ids[begin:end]
+                    row.append(i), piece.append(k), start.append(begin), length.append(end - begin)
+                    crc.append(zlib.crc32(part.tobytes()))
+                    if with_ids:
+                        parts.append(part.astype(np.int32))
+            columns = {"doc_id": batch.column("doc_id").take(pa.array(row, pa.int64())),
+                       "piece": pa.array(piece, pa.int32()), "start": pa.array(start, pa.int64()),
+                       "length": pa.array(length, pa.int64()),
+                       "ids_crc32": pa.array(crc, pa.int64())}
+            if with_ids:
+                columns["ids"] = pa.array(parts, pa.list_(pa.int32()))
+            yield pa.record_batch(columns)
 
     return docs.select(F.col(id_col).cast("long").alias("doc_id"),
-                       F.col(text_col).alias("text")).mapInPandas(cut, schema)
+                       F.col(text_col).alias("text")).mapInArrow(cut, schema)
 
 
 def pack(pieces: DataFrame, capacity: int, length_col: str = "length",
@@ -112,18 +120,25 @@ def pack(pieces: DataFrame, capacity: int, length_col: str = "length",
     """All rows and columns, plus sequence_id and offset (longs).
 
     Lengths lie between 1 and ``capacity``. Sequence ids are unique but not
-    consecutive. ``pieces`` should be a stored table, as it is read twice.
+    consecutive. ``pieces`` should be a stored table, as it is read twice. Rows are
+    dealt to groups by their place in it, so equal rows fill several groups too.
+    Values pass through unchanged, nulls included. No rows: no rows.
     """
     groups = max(1, -(-pieces.count() // group_pieces))
-    dealt = pieces.withColumn("group", F.pmod(F.xxhash64(*pieces.columns), F.lit(groups)))
-
-    def fill(group: pd.DataFrame) -> pd.DataFrame:
-        sequence, offset = best_fit_decreasing(group[length_col].to_numpy(), capacity)
-        first = int(group["group"].iloc[0]) << 32
-        return group.drop(columns="group").assign(sequence_id=first + sequence, offset=offset)
-
-    schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in pieces.schema)
-    return dealt.groupBy("group").applyInPandas(fill, f"{schema}, sequence_id long, offset long")
+    place = F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.lit(groups))
+    dealt = pieces.select(place.alias("group"), F.struct(*pieces.columns).alias("row"))
+    length = F.col("row")[length_col].cast("long")
+
+    def fill(group: pa.Table) -> pa.Table:
+        sequence, offset = best_fit_decreasing(group.column("length").to_numpy(), capacity)
+        first = group.column("group")[0].as_py() << 32
+        return pa.table({"row": group.column("row"), "sequence_id": first + sequence,
+                         "offset": offset})
+
+    row = dealt.schema["row"].dataType.simpleString()
+    return (dealt.select("group", length.alias("length"), "row").groupBy("group")
+            .applyInArrow(fill, f"row {row}, sequence_id long, offset long")
+            .select("row.*", "sequence_id", "offset"))
 
 
 def pack_documents(docs: DataFrame, vocabulary: Vocabulary, capacity: int = 2048,

@@ -13,8 +13,8 @@ import sentencepiece
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from ledgerloom.llm import (
-    bpe_lexicon, exact_dedup, packing, quality_rules, sharding, simhash_dedup, site_quality,
-    substring_dedup, token_counts,
+    bpe_lexicon, collocations, exact_dedup, language_model, packing, quality_rules, sharding,
+    simhash_dedup, site_quality, source_divergence, substring_dedup, token_counts,
 )
 from ledgerloom.llm.byte_bpe import Vocabulary
 
@@ -106,3 +106,20 @@ def packed_documents(spark: SparkSession, base_dir: str,
     vocabulary = Vocabulary.read(_tokenizer_file("byte_bpe_50k.json", tokenizer_dir))
     return packing.pack_documents(_table(spark, base_dir, "documents"), vocabulary,
                                   SEQUENCE_TOKENS)
+
+
+def source_differences(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How far each source's words differ from those of its language's other sources,
+    and the 50 terms that it overuses most."""
+    return source_divergence.source_divergence(_table(spark, base_dir, "documents"))
+
+
+def fixed_phrases(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each language's 2000 phrases whose words belong together most."""
+    return collocations.collocations(_table(spark, base_dir, "documents"))
+
+
+def scored_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every document's log-probability under a model learnt from six sevenths of them."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 7 == 2
+    return language_model.score_texts(_table(spark, base_dir, "documents"), ~held_out)

@@ -61,7 +61,9 @@ def train(labelled: DataFrame, text_col: str, label_col: str,
     """Log-odds weight of each telling feature; "" has the log odds of the base rate.
 
     All rows count whose label is 0 or 1. The ``limit`` features that differ most
-    surely between the two classes go into a logistic regression.
+    surely between the two classes go into a logistic regression. Without rows of both
+    classes no feature tells anything, and only the base rate is returned, with half a
+    document added to each class: even odds if there are no labels at all.
     """
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         seen: tuple[Counter, Counter] = (Counter(), Counter())
@@ -78,7 +80,8 @@ def train(labelled: DataFrame, text_col: str, label_col: str,
                 if len(seen[0]) + len(seen[1]) > COUNTED:
                     yield rows()
                     seen[0].clear(), seen[1].clear()
-        yield rows()
+        if seen[0] or seen[1]:  # pandas has no type for the columns of no rows
+            yield rows()
 
     label = F.col(label_col).cast("int")
     counts = (labelled.where(label.isin(0, 1))
@@ -87,9 +90,9 @@ def train(labelled: DataFrame, text_col: str, label_col: str,
               .groupBy("feature").agg(F.sum("bad").alias("bad"), F.sum("good").alias("good")))
     counts = stored(counts, "features")
     total = counts.where(F.col("feature") == "\n").first()
-    if total is None or not total["bad"] or not total["good"]:
-        raise ValueError("training needs documents of both classes")
-    bad, good = total["bad"], total["good"]
+    bad, good = (total["bad"], total["good"]) if total else (0, 0)
+    if not bad or not good:
+        return {"": math.log((good + 0.5) / (bad + 0.5))}
 
     share = (F.col("good") + 0.5) * (bad + 1) / ((F.col("bad") + 0.5) * (good + 1))
     sure = F.abs(F.log(share)) / F.sqrt(1 / (F.col("good") + 0.5) + 1 / (F.col("bad") + 0.5))

@@ -195,3 +195,22 @@ def test_chat_examples(spark):
         assert e["reply"].replace("<||", "<|") == convs[e["conv_id"]][e["position"]][1]
         assert e["context"].count(chat_format.TURN) == e["position"] + 1
     assert chat_format.training_examples(table.limit(0)).count() == 0
+
+
+@pytest.mark.parametrize("labels, odds", [([], 1.0), ([(1, 1), (2, 1)], 5.0), ([(1, 0)], 1 / 3)])
+def test_training_without_both_classes_gives_the_base_rate(spark, documents, labels, odds):
+    docs = documents((1, "a good text", "en", "a"), (2, "another one", "en", "b"), (3, None))
+    table = spark.createDataFrame(labels, "doc_id long, quality int")
+    weights = site_quality.train(site_quality.training_sample(docs, table), "text", "quality")
+    assert weights == {"": pytest.approx(math.log(odds))}
+    rows = site_quality.classify(docs, weights, ["source", "lang"]).collect()
+    assert all(r["probability"] == pytest.approx(odds / (1 + odds)) for r in rows)
+
+
+def test_training_with_tasks_without_labelled_rows(spark, documents):
+    rows = [(i, "bad spam spam" if i % 2 else "a calm text", i % 2 == 0) for i in range(40)]
+    few = spark.createDataFrame(rows, "doc_id long, text string, quality boolean").repartition(1)
+    labelled = few.union(few.limit(0).repartition(3)).withColumn("quality", F.expr(
+        "if(doc_id < 20, cast(quality as int), null)"))
+    weights = site_quality.train(labelled.repartitionByRange(4, "doc_id"), "text", "quality")
+    assert weights["spam"] < 0 < weights["calm"]

@@ -170,3 +170,19 @@ def test_packed_documents_hold_every_token_once(documents, vocabulary, tokenizer
         full[r["sequence_id"]] = r["offset"] + r["length"]
     assert max(full.values()) <= 64
     assert packing.pack_documents(docs.limit(0), vocabulary).count() == 0
+
+
+def test_packing_keeps_large_ids_beside_nulls(spark, vocabulary):
+    ids = [2 ** 60 + 1, None, 2 ** 60 + 3, -2 ** 63]
+    docs = spark.createDataFrame([(i, "some text") for i in ids], "doc_id long, text string")
+    rows = packing.pack_documents(docs.coalesce(1), vocabulary, capacity=64).collect()
+    assert sorted(str(r["doc_id"]) for r in rows) == sorted(map(str, ids))
+
+
+def test_equal_rows_fill_several_groups(spark):
+    pieces = spark.range(200_000).select(F.lit(7).alias("doc_id"), F.lit(30).alias("length"))
+    rows = packing.pack(pieces, capacity=100, group_pieces=20_000)
+    groups = rows.groupBy((F.col("sequence_id") / 2 ** 32).cast("long")).count().collect()
+    assert len(groups) == 10 and max(g["count"] for g in groups) < 22_000
+    places = rows.groupBy("sequence_id", "offset").count()
+    assert places.count() == 200_000
