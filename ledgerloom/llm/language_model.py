@@ -7,8 +7,11 @@ A text is scored in one walk from left to right that carries the state and adds
 
 The whole automaton grows with the corpus, so no task holds it. Documents are gathered
 in chunks of bounded size. A chunk needs only the arcs of its own word pairs, so it
-counts them, learns the total of those that other chunks have too, and builds the part
-of the automaton that its texts can reach.
+counts them, learns how often they occur in all chunks, and builds the part of the
+automaton that its texts can reach.
+
+Words and pairs travel as 64-bit keys. A range of keys from a chunk is one packed row,
+and what comes back has only the totals, in the order of the keys.
 """
 
 from __future__ import annotations
@@ -21,28 +24,33 @@ import numpy as np
 import pyarrow as pa
 import xxhash
 from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame, Window, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 
 from ledgerloom.llm.columns import stored
 from ledgerloom.llm.word_codes import WordCodes, slices, texts_of
 
 # Tokens of a chunk; a longer text makes a chunk of its own.
-CHUNK_TOKENS = 2_000_000
+CHUNK_TOKENS = 1_000_000
+# Keys from all chunks that are added up at a time, on average.
+RANGE_KEYS = 1_000_000
 # How many occurrences of a word the general word shares weigh as much as its own pairs.
 PRIOR = 20.0
 END = 0  # the code of the token that ends a text
 
-CHUNK = ("chunk long, ids array<{id}>, learnt array<boolean>, n_codes long, codes binary, "
-         "keys binary")
+CHUNK = ("chunk long, ids array<{id}>, learnt array<boolean>, n_codes long, n_learnt long, "
+         "codes binary, keys binary")
 
 
 def _packed(values: np.ndarray) -> bytes:
-    return pa.compress(values.tobytes(), codec="zstd", asbytes=True)
+    """The first bytes of all numbers, then the second ones and so on, compressed."""
+    planes = np.ascontiguousarray(values).view(np.uint8).reshape(len(values), values.itemsize).T
+    return pa.compress(planes.tobytes(), codec="zstd", asbytes=True)
 
 
 def _unpacked(data: bytes, size: int, kind: type) -> np.ndarray:
-    size *= np.dtype(kind).itemsize
-    return np.frombuffer(pa.decompress(data, size, codec="zstd"), kind)
+    width = np.dtype(kind).itemsize
+    planes = np.frombuffer(pa.decompress(data, size * width, codec="zstd"), np.uint8)
+    return np.ascontiguousarray(planes.reshape(width, size).T).view(kind).reshape(size)
 
 
 def chunks(docs: DataFrame) -> DataFrame:
@@ -59,11 +67,13 @@ def chunks(docs: DataFrame) -> DataFrame:
             tokens = np.concatenate(found).astype(np.int32)
             keys = np.array([xxhash.xxh64_intdigest(w) for w in codes.known], np.uint64)
             task = TaskContext.get().partitionId()
+            use = np.array([x for part in learnt for x in part], bool)
             return pa.record_batch({
                 "chunk": pa.array([task << 32 | made]), "ids": pa.concat_arrays(
                     [pa.ListArray.from_arrays([0, sum(map(len, ids))], pa.concat_arrays(ids))]),
-                "learnt": pa.array([[x for part in learnt for x in part]]),
-                "n_codes": pa.array([len(tokens)]), "codes": pa.array([_packed(tokens)]),
+                "learnt": pa.array([use.tolist()]), "n_codes": pa.array([len(tokens)]),
+                "n_learnt": pa.array([int(use[np.cumsum(tokens == END) - (tokens == END)].sum())]),
+                "codes": pa.array([_packed(tokens)]),
                 "keys": pa.array([keys.tobytes()])})
 
         for batch in batches:
@@ -114,28 +124,57 @@ class Chunk:
         pairs, group = np.unique(before << 32 | self.codes, return_inverse=True)
         return pairs, np.bincount(group, self._in_training(), len(pairs)).astype(np.int64)
 
-    def pair_keys(self, pairs: np.ndarray) -> np.ndarray:
-        """The same 64-bit key for a pair in every chunk."""
+    def counts(self) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """The pairs, and for words and then pairs: keys that are the same in every chunk,
+        odd for words and even for pairs, occurrences in training, and the keys' order."""
+        pairs, times = self.pairs()
         mixed = self.keys[pairs >> 32] * np.uint64(0x9E3779B97F4A7C15) + self.keys[pairs & 0xFFFFFFFF]
         mixed = (mixed ^ mixed >> np.uint64(32)) * np.uint64(0xD6E8FEB86659FD93)
-        return mixed ^ mixed >> np.uint64(32)
+        mixed ^= mixed >> np.uint64(32)
+        one = np.uint64(1)
+        keys = np.concatenate([self.keys | one, mixed & ~one])
+        return pairs, keys, np.concatenate([self.words(), times]), np.argsort(keys)
 
 
-def _counts(stored_chunks: DataFrame, pairs: bool) -> DataFrame:
-    """chunk, key and n: occurrences in training of the chunk's words, or those and pairs."""
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _key_ranges(texts: DataFrame, bits: int) -> DataFrame:
+    """chunk, range, size, keys and n: the keys of a chunk by their first ``bits`` bits."""
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in range(batch.num_rows):
-                chunk = Chunk.of(batch, row)
-                keys, n = chunk.keys, chunk.words()
-                if pairs:
-                    found, times = chunk.pairs()
-                    keys = np.concatenate([keys, chunk.pair_keys(found)])
-                    n = np.concatenate([n, times])
-                name = np.full(len(keys), batch.column("chunk")[row].as_py())
-                yield pa.record_batch({"chunk": name, "key": keys.view(np.int64), "n": n})
-
-    return stored_chunks.mapInArrow(count, "chunk long, key long, n long")
+                _, keys, n, order = Chunk.of(batch, row).counts()
+                keys, n = keys[order], n[order]
+                part = (keys >> np.uint64(1) >> np.uint64(63 - bits)).astype(np.int64)
+                starts = np.flatnonzero(np.diff(part, prepend=-1))
+                ends = np.append(starts[1:], len(keys))
+                steps = np.diff(keys, prepend=keys[:1])
+                steps[starts] = keys[starts]
+                yield pa.record_batch({
+                    "chunk": np.full(len(starts), batch.column("chunk")[row].as_py()),
+                    "range": part[starts], "size": ends - starts,
+                    "keys": [_packed(steps[a:b]) for a, b in zip(starts, ends)],
+                    "n": [_packed(n[a:b]) for a, b in zip(starts, ends)]})
+
+    return texts.mapInArrow(cut, "chunk long, range long, size long, keys binary, n binary")
+
+
+def _totals(rows: pa.Table) -> pa.Table:
+    """For one range of keys: each chunk's keys' occurrences in the whole corpus. The first
+    row also has the number of words among them that occur in training."""
+    rows = rows.combine_chunks()
+    sizes = rows.column("size").to_numpy()
+    column = lambda name, kind: [_unpacked(data, size, kind) for data, size in
+                                 zip(rows.column(name).to_pylist(), sizes.tolist())]
+    keys, group = np.unique(np.concatenate([np.cumsum(k, dtype=np.uint64)
+                                            for k in column("keys", np.uint64)]),
+                            return_inverse=True)
+    total = np.zeros(len(keys), np.int64)
+    np.add.at(total, group, np.concatenate(column("n", np.int64)))
+    known = np.zeros(len(sizes), np.int64)
+    known[0] = np.count_nonzero((keys & np.uint64(1) > 0) & (total > 0))
+    parts = np.split(total[group], np.cumsum(sizes)[:-1])
+    return pa.table({"chunk": rows.column("chunk"), "range": rows.column("range"),
+                     "size": rows.column("size"), "totals": [_packed(p) for p in parts],
+                     "known": known})
 
 
 class BackoffAutomaton:
@@ -180,31 +219,20 @@ def score_texts(docs: DataFrame, training: Column, id_col: str = "doc_id",
     texts = stored(chunks(docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"),
                                       F.coalesce(training, F.lit(False)).alias("learnt"))),
                    "chunks")
-    words = (_counts(texts, pairs=False).groupBy("key").agg(F.sum("n").alias("n")).where("n > 0")
-             .agg(F.count("*").alias("known"), F.sum("n").alias("tokens")).first())
-    known, tokens = words["known"], words["tokens"] or 0
-
-    # Chunks know the totals of what no other chunk has.
-    key = Window.partitionBy("key")
-    totals = (_counts(texts, pairs=True)
-              .withColumns({"chunks": F.count("*").over(key), "total": F.sum("n").over(key)})
-              .where("chunks > 1 and total > n").select("chunk", "key", "total"))
+    size = texts.agg(F.sum("n_codes")).first()[0] or 0
+    bits = max(0, size // RANGE_KEYS).bit_length()
+    totals = stored(_key_ranges(texts, bits).groupBy("range").applyInArrow(
+        _totals, "chunk long, range long, size long, totals binary, known long"), "totals")
+    known = totals.agg(F.sum("known")).first()[0] or 0
+    tokens = texts.select(F.sum("n_learnt")).first()[0] or 0
 
     def score(row: pa.Table, totals: pa.Table) -> pa.Table:
         chunk = Chunk.of(row.combine_chunks(), 0)
-        keys = totals.column("key").to_numpy().view(np.uint64)
-        order = np.argsort(keys)
-        keys, total = keys[order], totals.column("total").to_numpy()[order]
-
-        def whole(own: np.ndarray, n: np.ndarray) -> np.ndarray:
-            if not len(keys):
-                return n
-            at = np.minimum(np.searchsorted(keys, own), len(keys) - 1)
-            return np.where(keys[at] == own, total[at], n)
-
-        pairs, times = chunk.pairs()
-        n = whole(chunk.keys, chunk.words())
-        automaton = BackoffAutomaton(n, pairs, whole(chunk.pair_keys(pairs), times), tokens, known)
+        pairs, _, n, order = chunk.counts()
+        parts = sorted(zip(*[totals.column(c).to_pylist() for c in ("range", "size", "totals")]))
+        n[order] = np.concatenate([_unpacked(data, size, np.int64) for _, size, data in parts])
+        n, times = np.split(n, [len(chunk.keys)])
+        automaton = BackoffAutomaton(n, pairs, times, tokens, known)
         ends = np.flatnonzero(chunk.codes == END)
         starts = np.concatenate([[0], ends[:-1] + 1])
         base = np.log10(n + 1) - math.log10(tokens + known + 1)
