@@ -35,8 +35,8 @@ FILTER_BITS = 1 << 27
 SAMPLE_DOCS = 5_000
 TRIE_PHRASES = 50_000
 # Places and words that a task holds before it passes them on.
-HELD_PLACES = 2_000_000
-HELD_WORDS = 1_000_000
+HELD_PLACES = 1_000_000
+HELD_WORDS = 300_000
 
 
 @dataclass
