@@ -9,6 +9,7 @@ from ledgerloom.operators import graph as G
 from ledgerloom.operators import graph_algorithms as GA
 from ledgerloom.operators import money_trail as M
 from ledgerloom.operators import patterns as P
+from ledgerloom.operators.communities import communities
 from ledgerloom.plans.inputs import account_nodes, flat_txns, payments, txns
 from ledgerloom.session import work_path
 from ledgerloom.sinks.tables import record_nodes, record_run, recorded
@@ -187,6 +188,12 @@ def community_members(spark: SparkSession, base: str) -> DataFrame:
     return GA.community_members(label_propagation(spark, base))
 
 
+def modularity_communities(spark: SparkSession, base: str) -> DataFrame:
+    """Communities of accounts that pay each other more than chance would have it."""
+    edges = payment_pairs(spark, base)
+    return communities(G.endpoints(edges), edges)
+
+
 def money_trail(spark: SparkSession, base: str, source: str | None = None) -> DataFrame:
     """Accounts that money of ``source`` can have reached, by default that of the
     largest payment's sender."""

@@ -10,10 +10,13 @@ from pyspark.sql import functions as F
 from ledgerloom.operators import audit as A
 from ledgerloom.operators import flatten as FL
 from ledgerloom.operators import quality as Q
+from ledgerloom.operators import payload_drift as D
 from ledgerloom.operators.history import headline_history
 from ledgerloom.plans.inputs import accounts, apps, blocks, current, flat_txns, txns
 from ledgerloom.sinks.tables import recorded
-from ledgerloom.schemas import CHANGE_LOGS
+from ledgerloom.schemas import (
+    ASSET_PARAM_FIELDS, BLOCK_HEADER_FIELDS, CHANGE_LOGS, TXN_PAYLOAD_FIELDS,
+)
 from ledgerloom.sources.tables import read_change_log
 
 
@@ -90,3 +93,19 @@ def ledger_history(spark: SparkSession, base: str) -> DataFrame:
                               keep=("cdc_op", "cdc_lsn", "cdc_ts"))
     return headline_history(read_change_log(spark, base, "ledger_account"), assets,
                             read_change_log(spark, base, "ledger_app"))
+
+
+# The payload column of each change log, and the paths that become columns.
+PAYLOADS = {
+    "ledger_txn": ("txn", ["$.rr", "$.sig", *[f"$.txn.{n}" for n, _ in TXN_PAYLOAD_FIELDS]]),
+    "ledger_block": ("header", [f"$.{n}" for n, _ in BLOCK_HEADER_FIELDS]),
+    "ledger_asset": ("params", [f"$.{n}" for n, _ in ASSET_PARAM_FIELDS]),
+}
+
+
+def payload_drift(spark: SparkSession, base: str) -> DataFrame:
+    """Fields and types that the current payloads hold, and whether they are declared."""
+    return reduce(DataFrame.union, [
+        D.payload_drift(current(spark, base, table), col, declared)
+        .select(F.lit(table).alias("table_name"), "*")
+        for table, (col, declared) in PAYLOADS.items()])
