@@ -38,9 +38,9 @@ def without_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str)
 
 
 def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Token pieces and their places in sequences of 2048 tokens."""
+    """Token pieces with their ids and their places in sequences of 2048 tokens."""
     vocabulary = Vocabulary.read(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    return packing.pack_documents(docs, vocabulary, capacity=2048)
+    return packing.pack_documents(docs, vocabulary, capacity=2048, with_ids=True)
 
 
 STAGES = [
