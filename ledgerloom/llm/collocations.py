@@ -34,7 +34,9 @@ TO_MARK = bytes.maketrans(ENDS, MARK * len(ENDS))
 FILTER_BITS = 1 << 27
 SAMPLE_DOCS = 5_000
 TRIE_PHRASES = 50_000
-# Places and words that a task holds before it passes them on.
+# Bytes of text that a task looks at at a time; places and words that it holds before it
+# passes them on.
+SLICE_BYTES = 2 << 20
 HELD_PLACES = 1_000_000
 HELD_WORDS = 300_000
 
@@ -103,7 +105,9 @@ def phrase_counts(docs: DataFrame, length: int, frequent: np.ndarray | None = No
         in_trie = np.zeros(len(trie.array.base) if trie else 0, np.int64)
 
         def phrases(columns: np.ndarray) -> pa.Array:
-            words = pa.array(known, pa.binary())
+            used, place = np.unique(columns, return_inverse=True)
+            words = pa.array([known[c] for c in used.tolist()], pa.binary())
+            columns = place.reshape(columns.shape)
             return pc.binary_join_element_wise(*[words.take(pa.array(c)) for c in columns], b" ")
 
         def rows() -> pa.RecordBatch:
@@ -133,7 +137,7 @@ def phrase_counts(docs: DataFrame, length: int, frequent: np.ndarray | None = No
             texts = np.array(texts_of(batch.column("text")), object)
             for lang in dict.fromkeys(lang_col.tolist()):
                 own = codes.setdefault(lang, WordCodes(known))
-                for _, _, text in slices(texts[lang_col == lang].tolist()):
+                for _, _, text in slices(texts[lang_col == lang].tolist(), SLICE_BYTES):
                     found = own.of(text.lower().translate(TO_MARK).replace(MARK, b" \xff "))
                     langs += [lang] * (len(known) - len(langs))
                     at, columns = windows(found, length)
@@ -199,7 +203,9 @@ def collocations(docs: DataFrame, min_count: int = 10, max_words: int = 3,
     A null text counts as empty, a null lang as ``und``. No documents: no rows.
     """
     docs = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), filled("text").alias("text"))
-    total = lambda rows: rows.groupBy("lang", "phrase").agg(F.sum("n").alias("n"))
+    # Tasks have added up their rows already, so those go straight to their phrase.
+    total = lambda rows: (rows.repartition("lang", "phrase").groupBy("lang", "phrase")
+                          .agg(F.sum("n").alias("n")))
     words = stored(total(phrase_counts(docs, 1)), "words")
     by_length = [words.where(F.col("n") >= min_count)]
     bits = frequent_filter(by_length[0])
