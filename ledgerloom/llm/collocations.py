@@ -39,6 +39,8 @@ TRIE_PHRASES = 50_000
 SLICE_BYTES = 2 << 20
 HELD_PLACES = 1_000_000
 HELD_WORDS = 300_000
+# Parts in which a language's phrases are ranked before those that stay are ranked together.
+RANKED_PARTS = 256
 
 
 @dataclass
@@ -247,9 +249,12 @@ def collocations(docs: DataFrame, min_count: int = 10, max_words: int = 3,
         inner = inner.groupBy("lang", "phrase").agg(F.max("n").alias("longer"))
         scored = (scored.join(inner, ["lang", "phrase"], "left")
                   .where(F.expr(f"longer is null or 100 * longer < {covered_percent} * a")))
-    rank = F.row_number().over(Window.partitionBy("lang").orderBy(
-        F.desc("cut.score"), F.desc("a"), "phrase"))
+    # The best of each part of a language first, so that no task ranks a whole language.
+    order = [F.desc("cut.score"), F.desc("a"), "phrase"]
+    place = lambda *keys: F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+    scored = (scored.withColumn("part", F.pmod(F.xxhash64("phrase"), F.lit(RANKED_PARTS)))
+              .withColumn("place", place("lang", "part")).where(F.col("place") <= top))
     sizes = words.groupBy("lang").agg(F.sum("n").alias("n"))
-    return (scored.withColumn("rank", rank).where(F.col("rank") <= top).join(sizes, "lang")
+    return (scored.withColumn("rank", place("lang")).where(F.col("rank") <= top).join(sizes, "lang")
             .select("lang", F.col("rank").cast("long"), "phrase", "a", "cut.l", "cut.r", "n",
                     "cut.score"))
