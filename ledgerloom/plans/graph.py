@@ -8,11 +8,17 @@ from pyspark.sql import functions as F
 from ledgerloom.operators import graph as G
 from ledgerloom.operators import graph_algorithms as GA
 from ledgerloom.operators import money_trail as M
+from ledgerloom.operators import balance_times as B
+from ledgerloom.operators import money_circles as C
+from ledgerloom.operators import mutual_reach as R
 from ledgerloom.operators import patterns as P
+from ledgerloom.operators import payment_network as N
+from ledgerloom.operators import payment_sizes as S
 from ledgerloom.operators.communities import communities
-from ledgerloom.plans.inputs import account_nodes, flat_txns, payments, txns
+from ledgerloom.plans.inputs import account_nodes, blocks, flat_txns, payments, txns
 from ledgerloom.session import work_path
 from ledgerloom.sinks.tables import record_nodes, record_run, recorded
+from ledgerloom.sources.tables import read_change_log
 
 
 def payment_edges(spark: SparkSession, base: str) -> DataFrame:
@@ -201,3 +207,42 @@ def money_trail(spark: SparkSession, base: str, source: str | None = None) -> Da
     start = (M.largest_sender(edges) if source is None
              else spark.createDataFrame([(source,)], "account string"))
     return M.money_trail(edges, start)
+
+
+def mutual_reach(spark: SparkSession, base: str) -> DataFrame:
+    """Groups of accounts between which money can flow in both directions."""
+    edges = payment_pairs(spark, base)
+    return R.mutual_reach(G.endpoints(edges), edges)
+
+
+def payment_cores(spark: SparkSession, base: str) -> DataFrame:
+    """How deep each account lies among accounts that all deal with many others."""
+    edges = payment_pairs(spark, base)
+    return N.payment_cores(G.endpoints(edges), edges)
+
+
+def payment_reach(spark: SparkSession, base: str, max_hops: int = 4) -> DataFrame:
+    """Estimated number of accounts that each account's money reaches in a few payments."""
+    edges = payment_pairs(spark, base)
+    return N.payment_reach(G.endpoints(edges), edges, max_hops)
+
+
+def money_circles(spark: SparkSession, base: str) -> DataFrame:
+    """Three accounts that each pay the next, with the most that went all the way round."""
+    return C.money_circles(payments(spark, base))
+
+
+def payment_balances(spark: SparkSession, base: str) -> DataFrame:
+    """What sender and receiver owned when each payment was made."""
+    return B.payment_balances(payments(spark, base), blocks(spark, base),
+                              read_change_log(spark, base, "ledger_account"))
+
+
+def payment_size_quantiles(spark: SparkSession, base: str, length: int = 30) -> DataFrame:
+    """Payment sizes over the ``length`` days up to each day with payments.
+
+    The summaries per day stay in the work folder (``current_run`` reads them), where
+    ``sizes_between`` answers any other range of days from them."""
+    summaries = record_run(S.day_summaries(payments(spark, base), blocks(spark, base)),
+                           work_path(spark, "payment_sizes", unique=False))
+    return S.trailing_sizes(summaries, length)

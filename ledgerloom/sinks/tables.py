@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerloom.session import work_path
 from ledgerloom.sinks.keyed import KeyedTable
+from ledgerloom.sinks.storage import exists, list_dirs
 
 
 def write_table(df: DataFrame, path: str, mode: str = "overwrite",
@@ -50,6 +51,19 @@ def record_run(rows: DataFrame, table: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def current_run(spark: SparkSession, table: str) -> DataFrame | None:
+    """The newest finished result in a table of runs, None if there is none."""
+    for run in sorted(list_dirs(spark, table), reverse=True):
+        if run.startswith("run=") and exists(spark, f"{table}/{run}/_SUCCESS"):
+            return spark.read.parquet(f"{table}/{run}")
+    return None
+
+
+def current_report(spark: SparkSession, name: str) -> DataFrame | None:
+    """The newest result of a recorded report, None if it has not run yet."""
+    return current_run(spark, work_path(spark, "reports", name, unique=False))
+
+
 def record_nodes(nodes: DataFrame) -> DataFrame:
     """Merge (label, id) nodes into the graph's node table, and return them as stored."""
     spark = nodes.sparkSession
