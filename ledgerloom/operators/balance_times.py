@@ -35,9 +35,9 @@ def balances_at(times: DataFrame, versions: DataFrame) -> DataFrame:
             .agg(F.max("version").alias("version"), F.max("asked").alias("asked")))
     path = work_path(spark, "balance_times")
     # Stored, as the ranges of a second run could lie elsewhere.
-    (line.repartitionByRange("addr", "time").withColumn("part", F.spark_partition_id())
-     .write.parquet(path))
-    line = spark.read.schema(line.schema.add("part", "int")).parquet(path)
+    cut = line.repartitionByRange("addr", "time").withColumn("part", F.spark_partition_id())
+    cut.write.parquet(path)
+    line = spark.read.schema(cut.schema).parquet(path)
 
     earlier = Window.partitionBy("addr").orderBy("part").rowsBetween(
         Window.unboundedPreceding, -1)
@@ -56,10 +56,11 @@ def payment_balances(payments: DataFrame, blocks: DataFrame, versions: DataFrame
     Both balances are null for a payment whose block is missing."""
     spark = payments.sparkSession
     path = work_path(spark, "timed_payments")
-    (payments.select("blockNumber", "intraBlockTxNumber", "src", "dst", "amount")
-     .join(blocks.select(F.col("round").alias("blockNumber"), F.col("realtime").alias("time")),
-           "blockNumber", "left").write.parquet(path))
-    timed = spark.read.parquet(path)
+    times = blocks.select(F.col("round").alias("blockNumber"), F.col("realtime").alias("time"))
+    timed = (payments.select("blockNumber", "intraBlockTxNumber", "src", "dst", "amount")
+             .join(times, "blockNumber", "left"))
+    timed.write.parquet(path)
+    timed = spark.read.schema(timed.schema).parquet(path)
     ends = timed.select(F.explode(F.array("src", "dst")).alias("addr"), "time")
     found = balances_at(ends, versions)
 

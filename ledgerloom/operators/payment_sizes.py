@@ -25,10 +25,10 @@ def day_summaries(payments: DataFrame, blocks: DataFrame) -> DataFrame:
 
 
 def _quantiles(merged: DataFrame, key: list[str], percents: Sequence[int]) -> DataFrame:
-    rows = merged.select(*key, "sizes", F.explode(F.array(*map(F.lit, percents))).alias("percent"))
-    return rows.select(*key, "percent", F.kll_sketch_get_n_bigint("sizes").alias("n"),
-                       F.kll_sketch_get_quantile_bigint("sizes", F.col("percent") / 100.0)
-                       .alias("amount"))
+    sizes = [F.struct(F.lit(p).alias("percent"), F.kll_sketch_get_n_bigint("sizes").alias("n"),
+                      F.kll_sketch_get_quantile_bigint("sizes", F.lit(p / 100)).alias("amount"))
+             for p in percents]
+    return merged.select(*key, F.inline(F.array(*sizes)))
 
 
 def sizes_between(summaries: DataFrame, first: str, last: str,

@@ -19,6 +19,7 @@ from ledgerloom.sinks.keyed import KeyedTable, latest_by_epoch, read_epochs
 from ledgerloom.sources.tables import read_change_stream
 from ledgerloom.streaming import jobs as J
 from ledgerloom.streaming.account_flows import read_account_flows, run_account_flows
+from ledgerloom.streaming.key_watch import read_key_outcomes, run_key_watch
 
 MAX_FILES_PER_TRIGGER = 16
 
@@ -304,3 +305,11 @@ def account_flows(spark: SparkSession, base: str) -> DataFrame:
     run_account_flows(_stream(spark, base, "ledger_txn"), f"{work}/table",
                       f"{work}/checkpoint").awaitTermination()
     return read_account_flows(spark, f"{work}/table")
+
+
+def key_expiry_watch(spark: SparkSession, base: str) -> DataFrame:
+    """What became of every participation key, watched while transactions stream in."""
+    work = work_path(spark, "key_expiry_watch")
+    run_key_watch(_stream(spark, base, "ledger_txn"), f"{work}/table",
+                  f"{work}/checkpoint").awaitTermination()
+    return read_key_outcomes(spark, f"{work}/table")
