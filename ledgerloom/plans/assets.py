@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ledgerloom.operators import assets as S
 from ledgerloom.plans.inputs import blocks, flat_assets
-from ledgerloom.sinks.tables import recorded
+from ledgerloom.session import work_path
+from ledgerloom.sinks.tables import record_run, recorded
 
 
 @recorded
@@ -15,10 +17,16 @@ def asset_overview(spark: SparkSession, base: str) -> DataFrame:
     return S.asset_overview(flat_assets(spark, base))
 
 
-@recorded
 def token_creation_times(spark: SparkSession, base: str) -> DataFrame:
-    """Unique and fungible tokens with the block time of their creation round."""
-    return S.token_creation_times(flat_assets(spark, base), blocks(spark, base))
+    """Unique and fungible tokens with the block time of their creation round.
+
+    Each kind has a result table of its own, ``nft_creation_times`` and
+    ``ft_creation_times`` (see ``current_report``)."""
+    tokens = S.token_creation_times(flat_assets(spark, base), blocks(spark, base))
+    nfts, fts = (record_run(tokens.where(F.col("kind") == kind),
+                            work_path(spark, "reports", f"{kind.lower()}_creation_times",
+                                      unique=False)) for kind in ("NFT", "FT"))
+    return nfts.unionByName(fts)
 
 
 def token_round_range(spark: SparkSession, base: str) -> DataFrame:
