@@ -8,7 +8,9 @@ they come from.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.functions import classify as C
@@ -30,86 +32,109 @@ def of_type(flat: DataFrame, typeenum: int) -> DataFrame:
     return flat.where(F.col("typeenum") == typeenum)
 
 
+def edge_kind(rule: Callable[[], tuple[Column, list[Column]]]) -> Callable[[DataFrame], DataFrame]:
+    """A function from flat transactions to the edges of one kind.
+
+    ``rule`` gives the condition that a transaction has to meet and the edge's
+    columns. It stays reachable as ``.rule``, so that several kinds can be
+    built in one pass.
+    """
+    def edges(flat: DataFrame) -> DataFrame:
+        holds, columns = rule()
+        return flat.where(holds).select(*columns)
+
+    edges.__name__, edges.__doc__, edges.rule = rule.__name__, rule.__doc__, rule
+    return edges
+
+
+def _sent(typeenum: int) -> Column:
+    return (F.col("typeenum") == typeenum) & F.col("txn_snd").isNotNull()
+
+
 def _common(block: str = "intraBlockTxNumber") -> list:
     return [F.col("txn_fee").alias("fee"), F.col("round").alias("blockNumber"),
             F.col("intra").cast("bigint").alias(block)]
 
 
-def payment_edges(flat: DataFrame) -> DataFrame:
+@edge_kind
+def payment_edges() -> tuple[Column, list[Column]]:
     """PAYMENT sender -> receiver; close-outs without receiver drop out."""
-    return (of_type(flat, 1)
-            .where(F.col("txn_snd").isNotNull() & F.col("txn_rcv").isNotNull())
-            .select(F.col("txn_snd").alias("src"), F.col("txn_rcv").alias("dst"),
-                    F.col("txn_amt").alias("amount"), *_common(),
-                    F.col("txid").alias("txId"),
-                    F.col("txn_close").alias("closedSndAccountTx")))
+    return _sent(1) & F.col("txn_rcv").isNotNull(), [
+        F.col("txn_snd").alias("src"), F.col("txn_rcv").alias("dst"),
+        F.col("txn_amt").alias("amount"), *_common(),
+        F.col("txid").alias("txId"),
+        F.col("txn_close").alias("closedSndAccountTx")]
 
 
-def payment_edges_close(flat: DataFrame) -> DataFrame:
+@edge_kind
+def payment_edges_close() -> tuple[Column, list[Column]]:
     """Payment edges as the change-stream connector writes them."""
-    return (of_type(flat, 1)
-            .where(F.col("txn_snd").isNotNull()
-                   & (F.col("txn_rcv").isNotNull() | F.col("txn_close").isNotNull()))
-            .select(F.col("txn_snd").alias("src"),
-                    F.coalesce("txn_rcv", "txn_close").alias("dst"),
-                    "txid", F.col("txn_amt").alias("amount"),
-                    *_common("intraBlockNumber"),
-                    C.payment_type().alias("paymentType")))
+    return _sent(1) & (F.col("txn_rcv").isNotNull() | F.col("txn_close").isNotNull()), [
+        F.col("txn_snd").alias("src"),
+        F.coalesce("txn_rcv", "txn_close").alias("dst"),
+        F.col("txid"), F.col("txn_amt").alias("amount"),
+        *_common("intraBlockNumber"),
+        C.payment_type().alias("paymentType")]
 
 
-def key_registration_edges(flat: DataFrame) -> DataFrame:
-    return (of_type(flat, 2).where(F.col("txn_snd").isNotNull())
-            .select(F.col("txn_snd").alias("src"),
-                    F.lit(PARTICIPATION_NODE_ID).cast("bigint").alias("dst"),
-                    *_common(), F.col("txid").alias("txId"),
-                    C.keyreg_type().alias("keyRegistrationType")))
+@edge_kind
+def key_registration_edges() -> tuple[Column, list[Column]]:
+    return _sent(2), [
+        F.col("txn_snd").alias("src"),
+        F.lit(PARTICIPATION_NODE_ID).cast("bigint").alias("dst"),
+        *_common(), F.col("txid").alias("txId"),
+        C.keyreg_type().alias("keyRegistrationType")]
 
 
-def key_registration_edges_connector(flat: DataFrame) -> DataFrame:
+@edge_kind
+def key_registration_edges_connector() -> tuple[Column, list[Column]]:
     """Connector variant: online exactly when a selection key is given."""
-    return (of_type(flat, 2).where(F.col("txn_snd").isNotNull())
-            .select(F.col("txn_snd").alias("src"),
-                    F.lit(PARTICIPATION_NODE_ID).cast("bigint").alias("participationNodeId"),
-                    "txid", *_common("intraBlockNumber"),
-                    C.keyreg_type_selkey().alias("keyRegistrationType")))
-
-
-def asset_config_edges(flat: DataFrame) -> DataFrame:
-    return (of_type(flat, 3).where(F.col("txn_snd").isNotNull())
-            .select(F.col("txn_snd").alias("src"), F.col("asset").alias("dst"),
-                    *_common(), F.col("txid").alias("txId"),
-                    F.col("txn_caid").alias("assetId"),
-                    F.col("txn_apar").alias("configurationParameters"),
-                    C.asset_config_type().alias("configurationType")))
-
-
-def asset_transfer_edges(flat: DataFrame) -> DataFrame:
-    return (of_type(flat, 4)
-            .where(F.col("txn_snd").isNotNull() & F.col("txn_arcv").isNotNull())
-            .select(F.col("txn_snd").alias("src"), F.col("txn_arcv").alias("dst"),
-                    F.col("txn_aamt").alias("amount"), *_common(),
-                    F.col("txid").alias("txId"), F.col("txn_xaid").alias("assetId"),
-                    F.col("txn_asnd").alias("assetSenderInRevokingTx"),
-                    C.asset_transfer_type().alias("transferType")))
-
-
-def asset_freeze_edges(flat: DataFrame) -> DataFrame:
-    return (of_type(flat, 5).where(F.col("txn_snd").isNotNull())
-            .select(F.col("txn_snd").alias("src"), F.col("asset").alias("dst"),
-                    *_common(), F.col("txid").alias("txId"),
-                    F.col("txn_fadd").alias("frozenAssetAccountHolder"),
-                    F.col("txn_faid").alias("assetIdBeingFrozen"),
-                    C.asset_freeze_type().alias("freezeType")))
-
-
-def asset_freeze_edges_connector(flat: DataFrame) -> DataFrame:
+    return _sent(2), [
+        F.col("txn_snd").alias("src"),
+        F.lit(PARTICIPATION_NODE_ID).cast("bigint").alias("participationNodeId"),
+        F.col("txid"), *_common("intraBlockNumber"),
+        C.keyreg_type_selkey().alias("keyRegistrationType")]
+
+
+@edge_kind
+def asset_config_edges() -> tuple[Column, list[Column]]:
+    return _sent(3), [
+        F.col("txn_snd").alias("src"), F.col("asset").alias("dst"),
+        *_common(), F.col("txid").alias("txId"),
+        F.col("txn_caid").alias("assetId"),
+        F.col("txn_apar").alias("configurationParameters"),
+        C.asset_config_type().alias("configurationType")]
+
+
+@edge_kind
+def asset_transfer_edges() -> tuple[Column, list[Column]]:
+    return _sent(4) & F.col("txn_arcv").isNotNull(), [
+        F.col("txn_snd").alias("src"), F.col("txn_arcv").alias("dst"),
+        F.col("txn_aamt").alias("amount"), *_common(),
+        F.col("txid").alias("txId"), F.col("txn_xaid").alias("assetId"),
+        F.col("txn_asnd").alias("assetSenderInRevokingTx"),
+        C.asset_transfer_type().alias("transferType")]
+
+
+@edge_kind
+def asset_freeze_edges() -> tuple[Column, list[Column]]:
+    return _sent(5), [
+        F.col("txn_snd").alias("src"), F.col("asset").alias("dst"),
+        *_common(), F.col("txid").alias("txId"),
+        F.col("txn_fadd").alias("frozenAssetAccountHolder"),
+        F.col("txn_faid").alias("assetIdBeingFrozen"),
+        C.asset_freeze_type().alias("freezeType")]
+
+
+@edge_kind
+def asset_freeze_edges_connector() -> tuple[Column, list[Column]]:
     """Connector variant: freeze whenever the flag is present."""
-    return (of_type(flat, 5).where(F.col("txn_snd").isNotNull())
-            .select(F.col("txn_snd").alias("src"), F.col("asset").alias("dst"),
-                    "txid", *_common("intraBlockNumber"),
-                    F.col("txn_fadd").alias("frozenAssetAccountHolder"),
-                    F.col("txn_faid").alias("assetIdBeingFrozen"),
-                    C.asset_freeze_type_present().alias("freezeType")))
+    return _sent(5), [
+        F.col("txn_snd").alias("src"), F.col("asset").alias("dst"),
+        F.col("txid"), *_common("intraBlockNumber"),
+        F.col("txn_fadd").alias("frozenAssetAccountHolder"),
+        F.col("txn_faid").alias("assetIdBeingFrozen"),
+        C.asset_freeze_type_present().alias("freezeType")]
 
 
 # Program, argument and list properties of application-call edges.
@@ -125,21 +150,23 @@ def _app_props() -> list:
     return [F.col(c).alias(a) for c, a in _APP_PROP_NAMES]
 
 
-def application_call_edges(flat: DataFrame) -> DataFrame:
-    return (of_type(flat, 6).where(F.col("txn_snd").isNotNull())
-            .select(F.col("txn_snd").alias("src"), F.col("asset").alias("dst"),
-                    *_common(), F.col("txid").alias("txId"),
-                    C.app_call_type().alias("applicationCallType"), *_app_props()))
+@edge_kind
+def application_call_edges() -> tuple[Column, list[Column]]:
+    return _sent(6), [
+        F.col("txn_snd").alias("src"), F.col("asset").alias("dst"),
+        *_common(), F.col("txid").alias("txId"),
+        C.app_call_type().alias("applicationCallType"), *_app_props()]
 
 
-def application_call_edges_connector(flat: DataFrame) -> DataFrame:
+@edge_kind
+def application_call_edges_connector() -> tuple[Column, list[Column]]:
     """Connector variant: create needs only a missing code and id."""
-    return (of_type(flat, 6).where(F.col("txn_snd").isNotNull())
-            .select(F.col("txn_snd").alias("src"), F.col("asset").alias("dst"),
-                    "txid", *_common("intraBlockNumber"),
-                    *_app_props()[:2],
-                    C.app_call_type_short().alias("applicationCallType"),
-                    *_app_props()[2:]))
+    return _sent(6), [
+        F.col("txn_snd").alias("src"), F.col("asset").alias("dst"),
+        F.col("txid"), *_common("intraBlockNumber"),
+        *_app_props()[:2],
+        C.app_call_type_short().alias("applicationCallType"),
+        *_app_props()[2:]]
 
 
 EDGE_BUILDERS = {

@@ -48,12 +48,13 @@ def keyed_table(spark: SparkSession, table: str, path: str) -> KeyedTable:
 
 def upsert_table(spark: SparkSession, base: str, table: str, path: str,
                  checkpoint: str, trigger: dict | None = None) -> KeyedTable:
-    """Run (or resume) the keyed upsert of one change log; wait for it."""
+    """Run (or resume) the keyed upsert of one change log, wait for it and check the table."""
     keyed = keyed_table(spark, table, path)
     cols = UPSERT_COLUMNS[table] + ["cdc_lsn", "cdc_op"]
     q = J.run_upsert(_stream(spark, base, table), keyed, cols, checkpoint, trigger,
                      name=f"upsert_{table}")
     q.awaitTermination()
+    keyed.check_unique()
     return keyed
 
 

@@ -26,7 +26,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from ledgerloom.operators.changelog import duplicate_keys, latest_versions, live_rows
 from ledgerloom.sinks.storage import is_committed, list_dirs, mark_committed
@@ -84,6 +84,21 @@ class KeyedTable:
         df = self.read()
         return None if df is None else live_rows(df)
 
+    def check_unique(self) -> None:
+        """Raise if any folder in use holds a key more than once.
+
+        A merge only looks at its own batch. This reads the keys of the whole
+        table, so it also finds rows that files copied or written by others add.
+        """
+        full, later = self._folders()
+        if not full + later:
+            return
+        folder = F.regexp_extract("_metadata.file_path", "([^/]+)/[^/]+$", 1).alias("folder")
+        keys = self.spark.read.parquet(*full, *later).select(folder, *self.keys)
+        repeated = duplicate_keys(keys, ["folder", *self.keys]).first()
+        if repeated:
+            raise RuntimeError(f"repeated key in {self.path}: {repeated.asDict()}")
+
     def merge(self, changes: DataFrame, version: int) -> DataFrame:
         """Add a batch of change rows, commit it as ``version`` and return it as stored."""
         return self._write(latest_versions(changes, self.keys, self.order_col),

@@ -18,7 +18,6 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ledgerloom.functions.units import round_bucket
 from ledgerloom.operators import graph as G
-from ledgerloom.operators.changelog import latest_versions
 from ledgerloom.operators.flatten import flatten_txn
 from ledgerloom.sinks.keyed import KeyedTable, epoch_append
 
@@ -96,27 +95,26 @@ def _edge_versions(flat: DataFrame, builders: dict[str, EdgeBuilder],
                    intra_col: str) -> DataFrame:
     """The edge each transaction version gives, from flat version rows.
 
-    ``flat`` holds the newest version per transaction of a batch, flattened,
-    with cdc_lsn and cdc_op. Versions that give no edge (other type, missing
-    endpoint, delete) keep a row with edge_type 'NONE', which removes an
-    earlier edge of that transaction on merge.
+    Every row is routed to its edge kind in one projection: the first kind whose
+    rule holds. Versions that give no edge (other type, missing endpoint,
+    delete) keep a row with edge_type 'NONE', which removes an earlier edge of
+    that transaction on merge.
     """
-    edges = None
+    routes = []
     for edge_type, build in builders.items():
-        e = build(flat)
-        dst = "dst" if "dst" in e.columns else "participationNodeId"
-        props = [c for c in e.columns if c not in ("src", "dst", "blockNumber", intra_col, "fee")]
-        e = e.select(F.lit(edge_type).alias("edge_type"), "src",
-                     F.col(dst).cast("string").alias("dst"), "blockNumber",
-                     F.col(intra_col).alias("_intra"), "fee",
-                     F.to_json(F.struct(*props)).alias("properties"))
-        edges = e if edges is None else edges.unionByName(e)
-    keys = flat.select("round", "intra", "cdc_lsn", "cdc_op")
-    joined = keys.join(edges, (keys["round"] == edges["blockNumber"])
-                       & (keys["intra"] == edges["_intra"]), "left")
-    return joined.select("round", "intra", "cdc_lsn", "cdc_op",
-                         F.coalesce("edge_type", F.lit("NONE")).alias("edge_type"),
-                         "src", "dst", "fee", "properties")
+        holds, columns = build.rule()
+        named = dict(zip(flat.select(*columns).columns, columns))
+        props = [c for n, c in named.items()
+                 if n not in ("src", "dst", "blockNumber", intra_col, "fee")]
+        dst = named["dst"] if "dst" in named else named["participationNodeId"]
+        routes.append(F.when(holds, F.struct(
+            F.lit(edge_type).alias("edge_type"), named["src"].alias("src"),
+            dst.cast("string").alias("dst"), named["fee"].alias("fee"),
+            F.to_json(F.struct(*props)).alias("properties"))))
+    routed = flat.select("round", "intra", "cdc_lsn", "cdc_op", F.coalesce(*routes).alias("edge"))
+    return routed.select("round", "intra", "cdc_lsn", "cdc_op",
+                         F.coalesce("edge.edge_type", F.lit("NONE")).alias("edge_type"),
+                         "edge.src", "edge.dst", "edge.fee", "edge.properties")
 
 
 def _node_rows(edges: DataFrame) -> DataFrame:
@@ -150,16 +148,8 @@ def run_graph_stream(stream: DataFrame, edges: KeyedTable, nodes: KeyedTable,
     builders = builders or G.EDGE_BUILDERS
 
     def _batch(batch: DataFrame, epoch_id: int) -> None:
-        # The batch's flat versions feed six edge builders and the delete
-        # markers; they are batch-sized and parsed once, then kept in memory.
-        flat = flat_changes(latest_versions(batch, ["round", "intra"])).persist()
-        rows = _edge_versions(flat, builders, intra_col).persist()
-        try:
-            edges.merge(rows, epoch_id)
-            nodes.merge(_node_rows(rows), epoch_id)
-        finally:
-            rows.unpersist()
-            flat.unpersist()
+        rows = _edge_versions(flat_changes(batch), builders, intra_col)
+        nodes.merge(_node_rows(edges.merge(rows, epoch_id)), epoch_id)
     return _start(stream.writeStream.foreachBatch(_batch), checkpoint, trigger, name)
 
 

@@ -30,6 +30,8 @@ def test_nodes_and_edges_of_one_kind(spark):
     assert rows(G.nodes_by_label(nodes, "Asset")) == [("7",)]
     edges = spark.createDataFrame([("PAYMENT", 1), ("ASSET_FREEZE", 2)], "edge_type string, n int")
     assert rows(G.edges_of_type(edges, "PAYMENT")) == [("PAYMENT", 1)]
+    txns = spark.createDataFrame([(1, "a"), (4, "b"), (None, "c")], "typeenum int, txid string")
+    assert rows(G.of_type(txns, 4)) == [(4, "b")]
 
 
 def test_account_lists(spark):

@@ -6,6 +6,7 @@ from __future__ import annotations
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from compare import same_rows
@@ -129,6 +130,25 @@ def test_small_batch_on_a_large_table_writes_only_itself(spark):
     assert len(live) == 19_999 and live[2] == "b" and 3 not in live
 
 
+def test_a_key_added_from_outside_is_found(spark):
+    path = tempfile.mkdtemp(prefix="keyed-") + "/t"
+    keyed = KeyedTable(spark, path, ["round", "intra"])
+    keyed.check_unique()
+    for epoch in range(2):  # the same key in two batches is an update
+        keyed.merge(spark.createDataFrame([(1, 0, "x", epoch, "c")], CHANGES), epoch)
+    keyed.check_unique()
+    spark.read.parquet(f"{path}/v=0").write.mode("append").parquet(f"{path}/v=0")
+    with pytest.raises(RuntimeError, match="repeated key"):
+        keyed.check_unique()
+
+
+def test_a_batch_is_read_once_for_all_edge_kinds(spark, data_dir):
+    flat = J.flat_changes(read_change_log(spark, f"{data_dir}/sf0.001", "ledger_txn"))
+    rows = J._edge_versions(flat, G.EDGE_BUILDERS, "intraBlockTxNumber")
+    plan = rows._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("FileScan") == 1 and "Exchange" not in plan and "Join" not in plan
+
+
 def test_compaction_keeps_the_table_and_its_delete_markers(spark):
     path = tempfile.mkdtemp(prefix="keyed-") + "/t"
     keyed = KeyedTable(spark, path, ["round", "intra"])
