@@ -72,8 +72,10 @@ class _StoredEdges:
 
 
 def edge_multiplicity(edges: DataFrame) -> DataFrame:
-    """(src, dst, k): number of parallel edges per ordered pair."""
-    return edges.groupBy("src", "dst").agg(F.count(F.lit(1)).alias("k"))
+    """(src, dst, k): number of parallel edges per ordered pair. Edges that have a
+    column k stand for that many."""
+    k = F.sum("k") if "k" in edges.columns else F.count(F.lit(1))
+    return edges.groupBy("src", "dst").agg(k.alias("k"))
 
 
 def pagerank(vertices: DataFrame, edges: DataFrame, reset: float = 0.15,

@@ -14,8 +14,9 @@ from ledgerloom.operators import mutual_reach as R
 from ledgerloom.operators import patterns as P
 from ledgerloom.operators import payment_network as N
 from ledgerloom.operators import payment_sizes as S
+from ledgerloom.operators import projection as J
 from ledgerloom.operators.communities import communities
-from ledgerloom.plans.inputs import account_nodes, blocks, flat_txns, payments, txns
+from ledgerloom.plans.inputs import blocks, flat_txns, payments, txns
 from ledgerloom.session import work_path
 from ledgerloom.sinks.tables import record_nodes, record_run, recorded
 from ledgerloom.sources.tables import read_change_log
@@ -156,11 +157,25 @@ def degree_centrality(spark: SparkSession, base: str, top: int = 50) -> DataFram
     return P.degree_centrality(G.account_payments(flat_txns(spark, base)), top)
 
 
+def payment_projection(spark: SparkSession, base: str) -> DataFrame:
+    """Accounts and who paid whom how often, stored for the measures that read them.
+
+    ``current_run`` on the same folder returns the newest one later on."""
+    return record_run(J.payment_projection(flat_txns(spark, base)),
+                      work_path(spark, "graph", "payment_projection", unique=False))
+
+
+@recorded
+def account_importance(spark: SparkSession, base: str) -> DataFrame:
+    """Every account's payments, partners and eigenvector centrality, from one projection."""
+    return J.account_importance(payment_projection(spark, base))
+
+
 @recorded
 def eigenvector_centrality(spark: SparkSession, base: str, top: int = 10) -> DataFrame:
     """The 10 accounts with the highest eigenvector centrality."""
-    flat = flat_txns(spark, base)
-    scores = GA.eigenvector_centrality(account_nodes(flat), G.payment_edges(flat))
+    projection = payment_projection(spark, base)
+    scores = GA.eigenvector_centrality(J.accounts(projection), J.payers(projection))
     return (scores.orderBy(F.col("score").desc(), F.col("id")).limit(top)
             .select(F.col("id").alias("account"), F.col("score").alias("eigenVectorScore")))
 
