@@ -144,6 +144,15 @@ def pack(pieces: DataFrame, capacity: int, length_col: str = "length",
 def pack_documents(docs: DataFrame, vocabulary: Vocabulary, capacity: int = 2048,
                    end_id: int = 0, id_col: str = "doc_id", text_col: str = "text",
                    with_ids: bool = False) -> DataFrame:
-    """Every document's pieces with their place in a sequence."""
+    """Every document's pieces with their place in a sequence.
+
+    Token ids stay out of the groups: they join the packed pieces afterwards, by a
+    number that is stored with each piece.
+    """
     pieces = token_pieces(docs, vocabulary, capacity, end_id, id_col, text_col, with_ids)
-    return pack(stored(pieces, "pieces"), capacity)
+    if not with_ids:
+        return pack(stored(pieces, "pieces"), capacity)
+    numbered = stored(pieces.withColumn("number", F.monotonically_increasing_id()), "pieces")
+    packed = pack(numbered.drop("ids"), capacity)
+    return packed.join(numbered.select("number", "ids"), "number").select(
+        *pieces.columns, "sequence_id", "offset")
