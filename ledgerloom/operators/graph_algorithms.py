@@ -5,10 +5,10 @@ State is one narrow row per vertex; edges are collapsed once to weighted
 of edges with vertex state on the edge source and a grouped sum on the edge
 target (combined map-side, so hubs are pre-aggregated). The edge table is
 written once, bucketed on the join column, so the steps read it in place
-and only vertex state and the per-target sums move. Lineage is cut with a
-reliable ``checkpoint()`` into the shared checkpoint folder, so a lost
-executor never forces a replay of earlier iterations. Only scalars (vertex
-count, convergence measure) reach the driver.
+and only vertex state and the per-target sums move. What a round leaves is
+written to the shared work folder and read from there, so a lost executor
+never forces a replay of earlier iterations. Only scalars (vertex count,
+convergence measure) reach the driver.
 """
 
 from __future__ import annotations
@@ -18,12 +18,18 @@ import uuid
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerloom.session import checkpoint_root, work_path
+from ledgerloom.session import work_path
 
 
 def _cut(df: DataFrame) -> DataFrame:
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    """The rows as stored, without the steps that led to them.
+
+    Files have a size of their own. A checkpointed frame keeps the size estimated for its
+    plan, and joins multiply estimates: in a loop that joins its own results, the digits
+    of that number double every round until they fill the driver's memory."""
+    path = work_path(df.sparkSession, "graph_steps")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 # Edges of one vertex that a task takes on in a step; a vertex with more is split.
@@ -36,7 +42,7 @@ class _StoredEdges:
     They are a table under the shared work folder, bucketed on ``col``. A bucketed
     scan reports hash partitioning on ``col`` with as many buckets as shuffle
     partitions, which is also how a grouped result keyed on the same values is laid
-    out, so the join moves neither side; a checkpointed frame does not keep its
+    out, so the join moves neither side; rows stored by ``_cut`` do not keep their
     partitioning, and the edges would be shuffled again in every step.
 
     A vertex with more than ``per_part`` edges has them split over several buckets,
@@ -93,7 +99,7 @@ def pagerank(vertices: DataFrame, edges: DataFrame, reset: float = 0.15,
 
     Every step only raises a (the weights are not negative and a starts at
     1), so the L1 change of a step is the growth of sum(a), and the growth
-    from a checkpointed state a_k is sum over edges of w * a_k(src) plus the
+    from a stored state a_k is sum over edges of w * a_k(src) plus the
     number of in-edge vertices, minus sum(a_k). Edge weights and state are
     laid out by the source, so that check is a join that moves only the
     state, and one scalar sum, without a second stored state. Iteration
@@ -196,8 +202,8 @@ def eigenvector_centrality(vertices: DataFrame, edges: DataFrame, max_iter: int
     """x <- (x + A^T x) / ||x + A^T x||_2 from x = 1/N; (id, score).
 
     Stops after ``max_iter`` steps or after the first step in which no score
-    changes by more than ``tol``. Each step is checkpointed, so the state it
-    reads twice (propagation and previous value) is a stored leaf.
+    changes by more than ``tol``. Each step is stored, so the state that it reads twice (propagation and
+    previous value) is not computed twice.
     """
     n = vertices.count()
     if n == 0:

@@ -146,3 +146,10 @@ def test_no_payments(spark):
     none = frame(spark, [])
     for found in (mutual_reach, payment_cores, payment_reach):
         assert found(endpoints(none), none).count() == 0
+
+
+def test_size_estimate_of_long_chains_stays_small(spark):
+    """Spark's estimate of the result's size does not grow with the number of rounds."""
+    ring = frame(spark, [(f"a{i:03}", f"a{(i + 1) % 100:03}") for i in range(100)])
+    plan = mutual_reach(endpoints(ring), ring)._jdf.queryExecution().optimizedPlan()
+    assert plan.stats().sizeInBytes().bit_length() < 500
