@@ -8,7 +8,7 @@ import tempfile
 from pyspark.sql import functions as F
 
 from ledgerloom.plans import assets, balances, dashboard, staking, usage
-from ledgerloom.sinks.keyed import read_epochs
+from ledgerloom.sinks.keyed import KeyedTable, read_epochs
 from ledgerloom.sources.tables import read_change_log
 from ledgerloom.streaming.ingest import current_records, run_ingest
 
@@ -47,6 +47,18 @@ def test_ingest_over_two_runs(spark):
         == {'{"op": "c"', message("c", 9, index=None)}
 
 
+def test_changes_are_merged_from_the_landed_files(spark, monkeypatch):
+    """A batch is not held in memory: its changes are read from where it was landed."""
+    work, merge, files = tempfile.mkdtemp(prefix="ingest-"), KeyedTable.merge, []
+    (spark.createDataFrame([(message("c", 1),)], "value string")
+     .withColumn("timestamp", F.current_timestamp()).write.parquet(f"{work}/topic"))
+    stream = spark.readStream.schema("value string, timestamp timestamp").parquet(f"{work}/topic")
+    monkeypatch.setattr(KeyedTable, "merge", lambda table, changes, version: (
+        files.extend(changes.inputFiles()), merge(table, changes, version))[1])
+    run_ingest(stream, "ledger_app", f"{work}/t", f"{work}/c").awaitTermination()
+    assert files and all("/t/landed/ledger_app/" in f for f in files)
+
+
 def test_dashboard_takes_in_new_changes_only(spark, data_dir):
     base, state = tempfile.mkdtemp(prefix="logs-"), tempfile.mkdtemp(prefix="state-")
     for half in (0, 1):
