@@ -12,17 +12,11 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, functions as F
 
-from ledgerloom.session import work_path
+from ledgerloom.operators.graph_algorithms import _cut
 
 LEAST_GAIN = 1e-9
 
 
-def _cut(df: DataFrame) -> DataFrame:
-    path = work_path(df.sparkSession, "communities")
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def _coin(col: str, throw: int) -> Column:
     return F.xxhash64(F.col(col), F.lit(throw)).bitwiseAND(F.lit(1)) == 1
 
@@ -51,9 +45,8 @@ def _sizes(links: DataFrame) -> DataFrame:
     return ends.groupBy("col.community").agg(F.sum("col.o").alias("o"), F.sum("col.i").alias("i"))
 
 
-def modularity(pairs: DataFrame, members: DataFrame) -> float:
-    """Of a division (id, community) of the graph with the edges ``pairs``."""
-    links = _cut(_links(pairs, members))
+def modularity(links: DataFrame) -> float:
+    """Of a division with these edges between and within its communities."""
     inner = links.agg(F.sum("n").alias("m"), F.sum(F.expr("if(a = b, n, 0)")).alias("l")).first()
     if not inner["m"]:
         return 0.0
@@ -102,18 +95,19 @@ def _joining(links: DataFrame, m: int, throw: int) -> DataFrame | None:
         f"top.a = a or gain > (double(ao) * si + double(ai) * so) / {m}D / {m}D")).select("a", "b"))
 
 
-def _joined(pairs: DataFrame, members: DataFrame, m: int) -> DataFrame:
-    """The division after joining communities until no two gain by it."""
-    links, throw = _cut(_links(pairs, members)), 0
+def _joined(members: DataFrame, links: DataFrame, m: int) -> tuple[DataFrame, DataFrame]:
+    """The division after joining communities until no two gain by it, and its links."""
+    throw = 0
     while (moves := _joining(links, m, throw)) is not None:
         members = _cut(_relabelled(members, "community", moves))
         links = _cut(_relabelled(_relabelled(links, "a", moves), "b", moves)
                      .groupBy("a", "b").agg(F.sum("n").alias("n")))
         throw += 1
-    return members
+    return members, links
 
 
-def _moved(pairs: DataFrame, members: DataFrame, m: int, throw: int) -> DataFrame:
+def _moved(pairs: DataFrame, members: DataFrame, links: DataFrame, m: int,
+           throw: int) -> DataFrame:
     """The division after half of the vertices that gain by it moved to a neighbour's
     community."""
     single = pairs.select(F.col("src").alias("a"), F.col("dst").alias("b"), F.lit(1).alias("n"))
@@ -121,7 +115,7 @@ def _moved(pairs: DataFrame, members: DataFrame, m: int, throw: int) -> DataFram
            .withColumnsRenamed({"id": "a", "community": "own", "o": "vo", "i": "vi"}))
     near = (_relabelled(_both_ways(single), "b", members.toDF("a", "b"))
             .groupBy("a", "b").agg(F.sum("n").alias("n")))
-    sizes = _sizes(_links(pairs, members))
+    sizes = _sizes(links)
     near = _cut(near.join(own, "a").join(sizes.withColumnRenamed("community", "b"), "b"))
     here = near.where("b = own").select("a", F.col("n").alias("here"))
     left = sizes.select(F.col("community").alias("own"), F.col("o").alias("oo"), F.col("i").alias("oi"))
@@ -146,11 +140,17 @@ def communities(vertices: DataFrame, edges: DataFrame, sweeps: int = 2) -> DataF
     m = pairs.count()
     members = _cut(vertices.select("id", F.col("id").alias("community")))
     if m:
-        members = _joined(pairs, members, m)
-        reached = modularity(pairs, members)
+        # Each vertex is a community yet, so the edges are the links. Later links are counted
+        # once per division, since every edge travels twice for it.
+        single = pairs.select(F.col("src").alias("a"), F.col("dst").alias("b"),
+                              F.lit(1).cast("bigint").alias("n"))
+        members, links = _joined(members, single, m)
+        reached = modularity(links)
         for throw in range(sweeps):
-            tried = _moved(pairs, members, m, throw)
-            if (now := modularity(pairs, tried)) > reached:
-                members, reached = _joined(pairs, tried, m), now
+            tried = _moved(pairs, members, links, m, throw)
+            tried_links = _cut(_links(pairs, tried))
+            if (now := modularity(tried_links)) > reached:
+                members, links = _joined(tried, tried_links, m)
+                reached = now
     least = members.groupBy("community").agg(F.min("id").alias("_least"))
     return members.join(least, "community").select("id", F.col("_least").alias("community"))

@@ -6,6 +6,7 @@ import itertools
 import random
 from collections import Counter
 
+from ledgerloom.operators import communities as C
 from ledgerloom.operators.communities import communities
 from ledgerloom.plans import graph
 
@@ -73,3 +74,15 @@ def test_no_edges(spark):
     alone = spark.createDataFrame([("b",), ("a",)], "id string")
     assert {tuple(r) for r in communities(alone, none).collect()} == {("a", "a"), ("b", "b")}
     assert communities(alone.limit(0), none).count() == 0
+
+
+def test_links_are_counted_once_per_division(spark, monkeypatch):
+    """Every edge travels for a count of the links, so there is one per sweep only."""
+    rng = random.Random(1)
+    made = {(f"v{rng.randrange(20)}", f"v{rng.randrange(20)}") for _ in range(60)}
+    edges = spark.createDataFrame(sorted(made), "src string, dst string")
+    count, counted = C._links, []
+    monkeypatch.setattr(C, "_links", lambda *args: counted.append(1) or count(*args))
+    ends = edges.selectExpr("inline(array(struct(src as id), struct(dst as id)))").distinct()
+    assert communities(ends, edges, sweeps=2).count() == ends.count()
+    assert len(counted) == 2
