@@ -6,16 +6,18 @@ import math
 import pathlib
 import random
 import re
+import tracemalloc
 from collections import Counter
 
 import duckdb
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 import ledgerloom.llm
 from compare import same_rows
-from ledgerloom.llm.collocations import collocations
+from ledgerloom.llm.collocations import FILTER_BITS, collocations, count_in_texts
 from ledgerloom.llm.double_array import DEAD, ROOT, DoubleArray
 from ledgerloom.llm.language_model import BackoffAutomaton, score_texts
 from ledgerloom.llm.source_divergence import source_divergence
@@ -73,6 +75,18 @@ def test_phrases_outside_the_trie_count_as_well(odd_texts, monkeypatch):
     assert sorted(collocations(odd_texts).collect()) == sorted(whole)
 
 
+def test_phrases_are_counted_in_little_memory():
+    texts = [" ".join(f"w{(i * 7919 + j * j) % 50021}" for j in range(300)) for i in range(6000)]
+    batch = pa.record_batch([["en"] * len(texts), texts], names=["lang", "text"])
+    every = np.full(FILTER_BITS >> 3, 255, np.uint8)
+    tracemalloc.start()
+    counted = sum(pa.compute.sum(rows["n"]).as_py() for rows in count_in_texts([batch], 3, every))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert counted == 6000 * 298
+    assert peak < 150e6
+
+
 def test_no_documents(documents):
     empty = documents((1, "a", "en", "a")).limit(0)
     assert collocations(empty).count() == 0
