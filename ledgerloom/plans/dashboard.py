@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from functools import reduce
+from collections.abc import Callable
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,11 +12,12 @@ from ledgerloom.operators import accounts as A
 from ledgerloom.operators import assets as S
 from ledgerloom.operators import staking as K
 from ledgerloom.operators import usage as U
-from ledgerloom.operators.flatten import flatten_asset, flatten_txn
-from ledgerloom.plans.streams import UPSERT_COLUMNS, upsert_table
+from ledgerloom.operators.flatten import flatten_asset
+from ledgerloom.plans.streams import upsert_table
 from ledgerloom.schemas import log_schema
 from ledgerloom.session import work_path
 from ledgerloom.sinks.tables import record_run
+from ledgerloom.streaming.jobs import flat_changes
 
 TABLES = ["ledger_txn", "ledger_block", "ledger_account", "ledger_asset", "ledger_app"]
 
@@ -35,11 +37,16 @@ def _use_cases(report: DataFrame) -> DataFrame:
                          F.col("CreationRound").cast("long").alias("CreationRound"))
 
 
-def figures(current: dict[str, DataFrame]) -> dict[str, DataFrame]:
-    """Every report of the dashboard as (item, value, CreationRound), from current rows."""
-    accounts, apps = current["ledger_account"], current["ledger_app"]
-    flat = flatten_txn(current["ledger_txn"])
-    timed = K.keyreg_with_time(flat, current["ledger_block"])
+def figures(current: Callable[..., DataFrame]) -> dict[str, DataFrame]:
+    """Every report of the dashboard as (item, value, CreationRound).
+
+    ``current`` gives the current rows of a table, flattened by a function if one is given.
+    Payloads are flattened before the current versions are picked: the reports need a few
+    of their fields, and each report would move the whole payloads otherwise."""
+    accounts, apps = current("ledger_account"), current("ledger_app")
+    flat = current("ledger_txn", flat_changes)
+    assets = current("ledger_asset", partial(flatten_asset, keep=("cdc_lsn", "cdc_op")))
+    timed = K.keyreg_with_time(flat, current("ledger_block"))
     return {
         "staker_count": _items(A.staker_count(accounts), {"total": "NrOfAddresses"}),
         "candidate_count": _items(K.candidate_count(timed), {"total": "TotalCandidates"}),
@@ -47,10 +54,10 @@ def figures(current: dict[str, DataFrame]) -> dict[str, DataFrame]:
         "app_count": _items(U.app_count(apps), {"total": "AmountOfApplications"}),
         "total_balance": _items(A.total_balance(accounts), {
             "balance": "totalMicroAlgos", "accounts": "totalAccounts"}),
-        "asset_overview": _items(S.asset_overview(flatten_asset(current["ledger_asset"])), {
+        "asset_overview": _items(S.asset_overview(assets), {
             "NFT": "AmountOfNFT", "FT": "AmountOfFT", "deleted": "AmountOfDeletedAssets"}),
         "app_call_by_use_case": _use_cases(U.app_call_by_use_case(flat, apps)),
-        "tx_by_use_case": _use_cases(U.tx_by_use_case(current["ledger_txn"])),
+        "tx_by_use_case": _use_cases(U.tx_by_use_case(current("ledger_txn"))),
     }
 
 
@@ -59,14 +66,16 @@ def refresh(spark: SparkSession, base: str, state: str) -> DataFrame:
 
     The tables take in the changes that arrived since the last run, each once; then
     every report is computed from them and added to its history table."""
-    current = {}
-    for table in TABLES:
-        keyed = upsert_table(spark, base, table, f"{state}/tables/{table}",
-                             f"{state}/checkpoints/{table}")
-        rows = keyed.read_live()
-        current[table] = (rows if rows is not None else
-                          spark.createDataFrame([], log_schema(table))
-                          .select(*UPSERT_COLUMNS[table]))
+    keyed = {table: upsert_table(spark, base, table, f"{state}/tables/{table}",
+                                 f"{state}/checkpoints/{table}") for table in TABLES}
+
+    def current(table: str, shape: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
+        rows = keyed[table].read_live(shape)
+        if rows is None:
+            rows = spark.createDataFrame([], log_schema(table))
+            rows = shape(rows) if shape else rows
+        return rows
+
     recorded = [record_run(rows, f"{state}/history/{name}")
                 .select(F.lit(name).alias("report"), "item", "value", "CreationRound")
                 for name, rows in figures(current).items()]

@@ -24,7 +24,7 @@ deletes kept as markers) stay the same.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
@@ -68,20 +68,24 @@ class KeyedTable:
                  and is_committed(self.spark, self._batch_path(v))]
         return full, later
 
-    def read(self, before: int | None = None) -> DataFrame | None:
+    def read(self, before: int | None = None,
+             shape: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame | None:
         """Newest version of every key, over the batches older than ``before``.
 
-        None if nothing has been written yet."""
+        ``shape`` turns each stored row into the row that is wanted, with the keys and the
+        order column. It comes before the newest versions are picked, so what it leaves out
+        of a large column is never moved. None if nothing has been written yet."""
         full, later = self._folders(before)
         if not full + later:
             return None
         rows = self.spark.read.parquet(*full, *later)
+        rows = shape(rows) if shape else rows
         one_row_per_key = len(full + later) == 1
         return rows if one_row_per_key else latest_versions(rows, self.keys, self.order_col)
 
-    def read_live(self) -> DataFrame | None:
+    def read_live(self, shape: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame | None:
         """Current rows: ``read`` without the keys whose newest version is a delete."""
-        df = self.read()
+        df = self.read(shape=shape)
         return None if df is None else live_rows(df)
 
     def check_unique(self) -> None:

@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import json
+import re
 import tempfile
 
 from pyspark.sql import functions as F
 
 from ledgerloom.plans import assets, balances, dashboard, staking, usage
+from ledgerloom.plans.streams import keyed_table
 from ledgerloom.sinks.keyed import KeyedTable, read_epochs
 from ledgerloom.sources.tables import read_change_log
 from ledgerloom.streaming.ingest import current_records, run_ingest
@@ -83,3 +85,21 @@ def test_dashboard_takes_in_new_changes_only(spark, data_dir):
             assert {r["CreationRound"] for r in rows} == {stamp}, plan.__name__
     history = spark.read.parquet(f"{state}/history/total_balance")
     assert history.select("run").distinct().count() == 2
+
+
+def test_dashboard_figures_leave_payloads_where_they_are(spark, data_dir, tmp_path, capsys):
+    """Only fields of the payloads are shuffled when tables have several batches."""
+    def current(table, shape=None):
+        keyed = keyed_table(spark, table, f"{tmp_path}/{table}")
+        if not keyed.versions():
+            log = read_change_log(spark, f"{data_dir}/sf0.001", table)
+            for batch in (0, 1):
+                keyed.merge(log.where(F.pmod("cdc_lsn", F.lit(2)) == batch), batch)
+        return keyed.read_live(shape)
+
+    for name, report in dashboard.figures(current).items():
+        capsys.readouterr()
+        report.explain("formatted")
+        moved = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", capsys.readouterr().out)
+        assert moved, name
+        assert not re.search(r"\b(txn|params|header|account_data)#", " ".join(moved)), name
