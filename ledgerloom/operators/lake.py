@@ -8,6 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+# Bytes of the source's files for each task that writes a compacted table.
+TASK_BYTES = 64 << 20
+
 
 def table_detail(spark: SparkSession, path: str) -> DataFrame:
     """One row: data files, their bytes, partition column names and partitions.
@@ -34,20 +37,25 @@ def compact_table(spark: SparkSession, src: str, dst: str,
 
     Rows are shuffled on the partition columns (plus a hash salt in
     0..n-1 when n > 1), so every partition value, or every (value, salt)
-    slice, is written by exactly one task. ``dst`` must not exist yet: the
-    source stays as it is and nothing is replaced. Returns the new table. A
-    table that may be empty needs its ``schema``.
+    slice, is written by exactly one task. A larger table gets more tasks
+    than the session's number of shuffle partitions, so what one of them reads
+    doesn't grow with the table. ``dst`` must not exist yet: the source stays
+    as it is and nothing is replaced. Returns the new table. A table that may
+    be empty needs its ``schema``.
     """
     def read(path: str) -> DataFrame:
         return (spark.read.schema(schema) if schema else spark.read).parquet(path)
 
     df = read(src)
+    tasks = table_detail(spark, src).first()["size_in_bytes"] // TASK_BYTES
+    usual = int(spark.conf.get("spark.sql.shuffle.partitions"))
     cols = [F.col(c) for c in partition_by]
+    number = [tasks] if tasks > usual else []
     if files_per_partition > 1:
         salt = F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(files_per_partition))
-        df = df.withColumn("_salt", salt).repartition(*cols, F.col("_salt")).drop("_salt")
+        df = df.withColumn("_salt", salt).repartition(*number, *cols, F.col("_salt")).drop("_salt")
     else:
-        df = df.repartition(*cols)
+        df = df.repartition(*number, *cols)
     df.write.mode("errorifexists").partitionBy(*partition_by).parquet(dst)
     return read(dst)
 

@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 import os
+import re
 import tempfile
 
+from pyspark.sql import functions as F
+
 from compare import same_rows
 from ledgerloom.operators.lake import compact_table, table_detail
 from ledgerloom.plans.lake import dump_table
@@ -41,6 +44,20 @@ def test_compaction_round_trip(spark, data_dir):
         assert max(len(v) for v in per_part.values()) <= n
 
 
+def test_compaction_of_a_larger_table_takes_more_tasks(spark, tmp_path, monkeypatch):
+    src = f"{tmp_path}/small-files"
+    rows = spark.range(4000).select("id", (F.col("id") % 100).alias("part"))
+    rows.repartition(4).write.partitionBy("part").parquet(src)
+    monkeypatch.setattr("ledgerloom.operators.lake.TASK_BYTES",
+                        table_detail(spark, src).first()["size_in_bytes"] // 40)
+    out = compact_table(spark, src, f"{tmp_path}/compacted", ["part"])
+    assert same_rows(out.collect(), rows.collect())[0]
+    files = data_files(f"{tmp_path}/compacted")
+    tasks = {re.match(r"part-(\d+)", os.path.basename(f))[1] for f in files}
+    assert len(files) == 100
+    assert len(tasks) > int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def test_table_detail_counts_files_and_bytes(spark, data_dir):
     src, framed = small_files_table(spark, data_dir)
     row = table_detail(spark, src).first()
