@@ -11,6 +11,10 @@ from pyspark.sql.types import StructType
 # Bytes of the source's files for each task that writes a compacted table.
 TASK_BYTES = 64 << 20
 
+# Splits of a file listing for each task that reads it. A split holds few files, as Spark
+# sizes it for their content.
+LISTED_SPLITS = 32
+
 
 def table_detail(spark: SparkSession, path: str) -> DataFrame:
     """One row: data files, their bytes, partition column names and partitions.
@@ -20,6 +24,8 @@ def table_detail(spark: SparkSession, path: str) -> DataFrame:
     """
     files = spark.read.format("binaryFile").load(path).drop("modificationTime", "content")
     parts = [c for c in files.columns if c not in ("path", "length")]
+    files = files.coalesce(max(spark.sparkContext.defaultParallelism,
+                               files.rdd.getNumPartitions() // LISTED_SPLITS))
     # One row per partition first, so a table of many files stays spread out.
     per_part = files.groupBy(*parts).agg(F.count(F.lit(1)).alias("n"), F.sum("length").alias("s"))
     return per_part.agg(

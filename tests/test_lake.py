@@ -68,6 +68,26 @@ def test_table_detail_counts_files_and_bytes(spark, data_dir):
     assert row["num_partitions"] == framed.select("spark_partition").distinct().count()
 
 
+def test_table_detail_takes_few_tasks_for_many_small_files(spark, tmp_path):
+    (spark.range(300).withColumn("part", F.col("id") % 3).repartition(100, "id")
+     .write.partitionBy("part").parquet(f"{tmp_path}/t"))
+    files = data_files(f"{tmp_path}/t")
+    split = "spark.sql.files.maxPartitionBytes"
+    spark.conf.set(split, "4m")  # as much as a file counts at least: a split for each file
+    spark.sparkContext.setJobGroup("detail", "table_detail")
+    try:
+        row = table_detail(spark, f"{tmp_path}/t").first()
+    finally:
+        spark.conf.unset(split)
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert (row["num_files"], row["num_partitions"]) == (len(files), 3)
+    assert row["size_in_bytes"] == sum(os.path.getsize(f) for f in files)
+    seen = spark.sparkContext.statusTracker()
+    stages = [s for job in seen.getJobIdsForGroup("detail") for s in seen.getJobInfo(job).stageIds]
+    tasks = [info.numTasks for s in stages if (info := seen.getStageInfo(s))]
+    assert len(files) > 100 and tasks and max(tasks) <= 8
+
+
 def test_dump_replaces_previous_copy(spark, data_dir):
     log = read_change_log(spark, f"{data_dir}/sf0.001", "ledger_txn")
     path = tempfile.mkdtemp(prefix="dump-") + "/copy"
