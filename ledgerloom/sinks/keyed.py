dashboard_refresh: the check for repeated keys runs no pattern on each row

Symptom: After new changes are taken in, every table's keys are read once more to find repeated ones, and this took about half of the run's CPU time.
Evidence: On ten times the sf0.1 tables, reading the keys of 450,000 transactions took 33.0 s of JVM CPU. A regular expression looked for the folder's name in the file path, for every row.
Fix: The folder's name is cut out of the path with substring_index. The check still covers every key of every folder.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1301 -> 865 s, shuffle 2.41 -> 2.30 GB, spill 0.00 -> 0.00 GB, read 4.55 -> 3.48 GB, longest task 23 -> 11 s, peak JVM execution memory of a task 69 -> 69 MB; at 6 GB of input CPU 5634 -> 2551 s, shuffle 14.45 -> 13.78 GB, spill 0.00 -> 0.00 GB, read 27.29 -> 20.88 GB, longest task 34 -> 12 s, peak JVM execution memory of a task 302 -> 302 MB; with hot keys, at 1 GB of input CPU 1406 -> 641 s, shuffle 2.08 -> 1.99 GB, spill 0.00 -> 0.00 GB, read 4.00 -> 3.11 GB, longest task 28 -> 10 s, peak JVM execution memory of a task 69 -> 69 MB.

@@ -97,8 +97,9 @@ class KeyedTable:
         full, later = self._folders()
         if not full + later:
             return
-        folder = F.regexp_extract("_metadata.file_path", "([^/]+)/[^/]+$", 1).alias("folder")
-        keys = self.spark.read.parquet(*full, *later).select(folder, *self.keys)
+        # Every row needs its folder, so no regular expression looks for it in the path.
+        folder = F.substring_index(F.substring_index("_metadata.file_path", "/", -2), "/", 1)
+        keys = self.spark.read.parquet(*full, *later).select(folder.alias("folder"), *self.keys)
         repeated = duplicate_keys(keys, ["folder", *self.keys]).first()
         if repeated:
             raise RuntimeError(f"repeated key in {self.path}: {repeated.asDict()}")

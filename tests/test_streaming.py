@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from compare import same_rows
 from ledgerloom.operators import graph as G
-from ledgerloom.operators.changelog import current_rows
+from ledgerloom.operators.changelog import current_rows, duplicate_keys
 from ledgerloom.operators.flatten import flatten_txn
 from ledgerloom.plans.streams import UPSERT_COLUMNS, keyed_table
 from ledgerloom.schemas import log_schema
@@ -142,6 +142,19 @@ def test_a_key_added_from_outside_is_found(spark):
         keyed.check_unique()
 
 
+def test_keys_are_checked_per_folder_without_a_pattern_for_each_row(spark, monkeypatch):
+    keyed = KeyedTable(spark, tempfile.mkdtemp(prefix="keyed-") + "/t", ["round", "intra"])
+    for epoch in range(2):
+        keyed.merge(spark.createDataFrame([(1, None, "x", epoch, "c")], CHANGES), epoch)
+    checked = []
+    monkeypatch.setattr("ledgerloom.sinks.keyed.duplicate_keys", lambda keys, names: (
+        checked.append(keys), duplicate_keys(keys, names))[1])
+    keyed.check_unique()
+    rows = sorted(tuple(r) for r in checked[0].collect())
+    assert rows == [("v=0", 1, None), ("v=1", 1, None)]
+    assert "regexp" not in checked[0]._jdf.queryExecution().toString()
+
+
 def test_a_batch_is_read_once_for_all_edge_kinds(spark, data_dir):
     flat = J.flat_changes(read_change_log(spark, f"{data_dir}/sf0.001", "ledger_txn"))
     rows = J._edge_versions(flat, G.EDGE_BUILDERS, "intraBlockTxNumber")
