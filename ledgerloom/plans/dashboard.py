dashboard_refresh: key registrations are found once for both of their reports

Symptom: candidate_count and staker_tx_count each read all transactions, parsed their payloads and joined them with the blocks, for the same key registrations.
Evidence: On ten times the sf0.1 tables each of the two passes read 450,000 transactions and 100,000 blocks and took about 9 s of JVM CPU for the payloads.
Fix: The first report keeps the two columns that both need of the registrations, on disk, and the second one reads those. They are dropped when the reports are recorded.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1301 -> 865 s, shuffle 2.41 -> 2.30 GB, spill 0.00 -> 0.00 GB, read 4.55 -> 3.48 GB, longest task 23 -> 11 s, peak JVM execution memory of a task 69 -> 69 MB; at 6 GB of input CPU 5634 -> 2551 s, shuffle 14.45 -> 13.78 GB, spill 0.00 -> 0.00 GB, read 27.29 -> 20.88 GB, longest task 34 -> 12 s, peak JVM execution memory of a task 302 -> 302 MB; with hot keys, at 1 GB of input CPU 1406 -> 641 s, shuffle 2.08 -> 1.99 GB, spill 0.00 -> 0.00 GB, read 4.00 -> 3.11 GB, longest task 28 -> 10 s, peak JVM execution memory of a task 69 -> 69 MB.

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable
 from functools import partial, reduce
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -37,16 +38,19 @@ def _use_cases(report: DataFrame) -> DataFrame:
                          F.col("CreationRound").cast("long").alias("CreationRound"))
 
 
-def figures(current: Callable[..., DataFrame]) -> dict[str, DataFrame]:
+def figures(current: Callable[..., DataFrame],
+            share: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> dict[str, DataFrame]:
     """Every report of the dashboard as (item, value, CreationRound).
 
     ``current`` gives the current rows of a table, flattened by a function if one is given.
     Payloads are flattened before the current versions are picked: the reports need a few
-    of their fields, and each report would move the whole payloads otherwise."""
+    of their fields, and each report would move the whole payloads otherwise. ``share`` gets
+    the rows that several reports count, and may keep them so that they are found once."""
     accounts, apps = current("ledger_account"), current("ledger_app")
     flat = current("ledger_txn", flat_changes)
     assets = current("ledger_asset", partial(flatten_asset, keep=("cdc_lsn", "cdc_op")))
-    timed = K.keyreg_with_time(flat, current("ledger_block"))
+    timed = share(K.keyreg_with_time(flat, current("ledger_block"))
+                  .select("status", "applicationRound"))
     return {
         "staker_count": _items(A.staker_count(accounts), {"total": "NrOfAddresses"}),
         "candidate_count": _items(K.candidate_count(timed), {"total": "TotalCandidates"}),
@@ -76,9 +80,19 @@ def refresh(spark: SparkSession, base: str, state: str) -> DataFrame:
             rows = shape(rows) if shape else rows
         return rows
 
-    recorded = [record_run(rows, f"{state}/history/{name}")
-                .select(F.lit(name).alias("report"), "item", "value", "CreationRound")
-                for name, rows in figures(current).items()]
+    shared: list[DataFrame] = []
+
+    def share(rows: DataFrame) -> DataFrame:
+        shared.append(rows.persist(StorageLevel.DISK_ONLY))
+        return shared[-1]
+
+    try:
+        recorded = [record_run(rows, f"{state}/history/{name}")
+                    .select(F.lit(name).alias("report"), "item", "value", "CreationRound")
+                    for name, rows in figures(current, share).items()]
+    finally:
+        for rows in shared:
+            rows.unpersist()
     return reduce(DataFrame.unionByName, recorded)
 
 

@@ -103,3 +103,19 @@ def test_dashboard_figures_leave_payloads_where_they_are(spark, data_dir, tmp_pa
         moved = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", capsys.readouterr().out)
         assert moved, name
         assert not re.search(r"\b(txn|params|header|account_data)#", " ".join(moved)), name
+
+
+def test_dashboard_finds_key_registrations_once(spark, data_dir, tmp_path, monkeypatch):
+    """Both reports on them read the rows that the first one has kept, until the run ends."""
+    plans, record, kept = {}, dashboard.record_run, spark.sparkContext._jsc.getPersistentRDDs
+
+    def recorded(rows, table):
+        plans[table.rpartition("/")[2]] = rows._jdf.queryExecution().optimizedPlan().toString()
+        return record(rows, table)
+
+    before = set(kept())
+    monkeypatch.setattr(dashboard, "record_run", recorded)
+    dashboard.refresh(spark, f"{data_dir}/sf0.001", str(tmp_path))
+    assert {name for name, plan in plans.items() if "InMemoryRelation" in plan} == {
+        "candidate_count", "staker_tx_count"}
+    assert set(kept()) <= before
